@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.operators.joins import look_up_answers
 from tallywell.operators.relational import literal_rows
 from tallywell.schema import QUESTIONS
 
-# A cell of a contingency table is one long: the pair's number, then two answer codes this wide.
-_CODE_BITS = 28
+# A cell of a contingency table is one long, with the pair's number and two answer codes as digits
+# to this base. An odd base keeps the cells apart in the low bits that Spark's hash table looks at.
+_BASE = 100_000_007
+_NOT_STANDARD = 0
 
 
 def question_associations(
@@ -22,48 +25,53 @@ def question_associations(
     A pair uses the responses in which both answers are standard ones from the codebook. Its
     statistics are null unless each question shows at least two answers there.
     """
-    pairs = list(combinations(sorted(questions), 2))
+    ordered = sorted(questions)
+    pairs = list(combinations(range(len(ordered)), 2))
     names = literal_rows(
         fact.sparkSession,
-        [(number, *pair) for number, pair in enumerate(pairs)],
+        [(pair, ordered[i], ordered[j]) for pair, (i, j) in enumerate(pairs)],
         "pair bigint, question_a string, question_b string",
     )
-    statistics = _chi_squares(_cells(_coded(fact, codebook, questions), pairs))
+    statistics = _chi_squares(_cells(_coded(fact, codebook, ordered), pairs))
     return names.join(statistics, "pair", "left").fillna({"responses": 0}).drop("pair")
 
 
 def _coded(fact: DataFrame, codebook: DataFrame, questions: Sequence[str]) -> DataFrame:
-    code = F.dense_rank().over(Window.partitionBy("question").orderBy("answer")).cast("bigint")
-    entries = codebook.select("question", F.col("answer").alias("text"), code.alias("entry"))
-    return look_up_answers(fact, entries, questions=questions)
+    number = F.dense_rank().over(Window.partitionBy("question").orderBy("answer"))
+    entries = codebook.select("question", F.col("answer").alias("text"), number.alias("entry"))
+    codes = [F.coalesce(f"{question}_entry", F.lit(_NOT_STANDARD)) for question in questions]
+    return look_up_answers(fact, entries, questions=questions).select(F.array(codes).alias("codes"))
 
 
-def _cells(coded: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The `observed` count per `pair` and codes `a` and `b`; the codebook bounds their number."""
-    cells = ", ".join(
-        f"{number << 2 * _CODE_BITS}L | shiftleft({a}_entry, {_CODE_BITS}) | {b}_entry"
-        for number, (a, b) in enumerate(pairs)
-    )
-    mask = (1 << _CODE_BITS) - 1
+def _cells(coded: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """The `observed` count per `pair` and answer codes `a` and `b`.
+
+    A response is counted into its cells as it is read. The codebook bounds the number of cells,
+    and only their counts are shuffled.
+    """
+    firsts, seconds = (F.lit(np.array(side, np.int32)) for side in zip(*pairs, strict=True))
+    a, b = F.get("codes", "first"), F.get("codes", F.get(seconds, "pair"))
+    both_standard = (F.col("a") != _NOT_STANDARD) & (F.col("b") != _NOT_STANDARD)
     return (
-        coded.selectExpr(f"explode(array({cells})) AS cell")
-        .dropna()
-        .groupBy("cell")
-        .agg(F.count("*").alias("observed"))
-        .select(
-            F.shiftright("cell", 2 * _CODE_BITS).alias("pair"),
-            F.shiftright("cell", _CODE_BITS).bitwiseAND(mask).alias("a"),
-            F.col("cell").bitwiseAND(mask).alias("b"),
-            "observed",
+        coded.select("codes", F.posexplode(firsts).alias("pair", "first"))
+        .groupBy(((F.col("pair").cast("bigint") * _BASE + a) * _BASE + b).alias("cell"))
+        .count()
+        .selectExpr(
+            f"cell DIV {_BASE**2} AS pair",
+            f"cell DIV {_BASE} % {_BASE} AS a",
+            f"cell % {_BASE} AS b",
+            "count",
         )
+        .select("pair", "a", "b", F.when(both_standard, F.col("count")).alias("observed"))
+        .dropna()
     )
 
 
 def _chi_squares(cells: DataFrame) -> DataFrame:
-    def total(*keys: str):
+    def total(*keys: str) -> Column:
         return F.sum("observed").over(Window.partitionBy("pair", *keys)).cast("double")
 
-    def rank(key: str):
+    def rank(key: str) -> Column:
         return F.dense_rank().over(Window.partitionBy("pair").orderBy(key))
 
     margins = cells.repartition("pair").withColumns(

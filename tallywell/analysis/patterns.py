@@ -1,9 +1,9 @@
 """Frequent answer combinations among stressed respondents, and the treatment gap of each.
 
 The search goes level by level (Apriori): a pattern is counted only if all its parts are frequent.
-Each level is one pass in which tasks count on their own rows and shuffle nothing but counts.
-FP-growth would shuffle the rows by item, where `Yes` is a hot key, and would need a further pass
-for the untreated counts anyway.
+The rows are packed once into a bit per frequent answer. Each level is one pass over those bits, in
+which tasks shuffle nothing but counts. FP-growth would shuffle by item, where the commonest answers
+are hot keys, and would still need such a pass for the untreated counts.
 
 Only frequent patterns are ever fetched. Those over the same questions exclude each other, so
 there are at most 1 / `min_share` per set of questions, however large the table is.
@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import combinations, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,20 @@ from tallywell.functions.measures import gap_rate, totals
 from tallywell.operators.relational import literal_rows
 from tallywell.operators.vocabulary import answer_code, frequent_answers
 from tallywell.schema import questions_except
-from tallywell.scratch import stored_briefly
+from tallywell.scratch import cut_lineage
 
 PATTERN_QUESTIONS = questions_except("growing_stress", "treatment")
 
-Item = tuple[str, int]
-Pattern = tuple[Item, ...]
+# A pattern is an ascending tuple of indexes into the list of frequent items.
+Pattern = tuple[int, ...]
+
+
+class Item(NamedTuple):
+    """One question's answer, and that answer's code among the question's frequent ones."""
+
+    question: str
+    answer: str
+    code: int
 
 
 def untreated_patterns(
@@ -41,19 +50,23 @@ def untreated_patterns(
     """One row per set of answers, of any size, that `min_share` of the at-risk rows hold."""
     at_risk = fact.where(is_at_risk())
     min_rows = math.ceil(at_risk.count() * min_share)
-    answers = frequent_answers(at_risk, questions, min_rows)
-    codes = [F.coalesce(answer_code(q, answers[q]), F.lit(0)).alias(q) for q in questions]
+    answers = frequent_answers(at_risk, sorted(questions), min_rows)
+    items = [Item(q, answer, code) for q in answers for code, answer in enumerate(answers[q])]
+    coded = at_risk.select(
+        *(F.coalesce(answer_code(q, answers[q]), F.lit(-1)).alias(q) for q in answers),
+        is_untreated().alias("untreated"),
+    )
+    bitmaps = cut_lineage(coded.mapInArrow(partial(_pack, items), "bitmaps binary"))
 
     found: dict[Pattern, tuple[int, int]] = {}
-    with stored_briefly(at_risk.select(*codes, is_untreated().alias("untreated"))) as coded:
-        candidates = [((q, code + 1),) for q in questions for code in range(len(answers[q]))]
-        while candidates:
-            frequent = _frequent(coded, candidates, min_rows)
-            found |= frequent
-            candidates = _extensions(frequent)
+    candidates = [(index,) for index in range(len(items))]
+    while candidates:
+        frequent = _frequent(bitmaps, len(items), candidates, min_rows)
+        found |= frequent
+        candidates = _extensions(frequent)
 
     def text(pattern: Pattern) -> str:
-        return "; ".join(f"{q}={answers[q][code - 1]}" for q, code in pattern)
+        return "; ".join(f"{items[index].question}={items[index].answer}" for index in pattern)
 
     return literal_rows(
         fact.sparkSession,
@@ -63,10 +76,11 @@ def untreated_patterns(
 
 
 def _frequent(
-    coded: DataFrame, candidates: Sequence[Pattern], min_rows: int
+    bitmaps: DataFrame, item_count: int, candidates: Sequence[Pattern], min_rows: int
 ) -> dict[Pattern, tuple[int, int]]:
+    count = partial(_count, item_count, np.array(candidates))
     counts = (
-        coded.mapInArrow(partial(_count, candidates), "no bigint, at_risk bigint, untreated bigint")
+        bitmaps.mapInArrow(count, "no bigint, at_risk bigint, untreated bigint")
         .groupBy("no")
         .agg(*totals("at_risk", "untreated"))
         .where(F.col("at_risk") >= min_rows)
@@ -81,32 +95,30 @@ def _extensions(frequent: Iterable[Pattern]) -> list[Pattern]:
         first + second[-1:]
         for _, siblings in groupby(sorted(known), key=lambda pattern: pattern[:-1])
         for first, second in combinations(siblings, 2)
-        if first[-1][0] != second[-1][0]
     )
     return [p for p in longer if known.issuperset(combinations(p, len(p) - 1))]
 
 
+def _pack(items: Sequence[Item], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of rows into one value: a bitmap per item, and a last one for `untreated`."""
+    for batch in batches:
+        flags = [batch[item.question].to_numpy() == item.code for item in items]
+        flags.append(batch["untreated"].to_numpy(zero_copy_only=False))
+        whole_words = np.pad(np.stack(flags), [(0, 0), (0, -len(batch) % 64)])
+        yield pa.record_batch({"bitmaps": [np.packbits(whole_words).tobytes()]})
+
+
 def _count(
-    candidates: Sequence[Pattern], batches: Iterable[pa.RecordBatch]
+    item_count: int, candidates: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count one task's rows. An item is a bitmap over a batch, and a pattern is an AND of those."""
-    items = sorted({item for pattern in candidates for item in pattern})
-    position = {item: index for index, item in enumerate(items)}
-    members = np.array([[position[item] for item in pattern] for pattern in candidates])
+    """Count one task's rows for every candidate, which is the AND of its items' bitmaps."""
     at_risk, untreated = np.zeros((2, len(candidates)), np.int64)
-    for batch in batches:
-        bitmaps = np.stack([_bitmap(batch[q].to_numpy() == code) for q, code in items])
-        holders = bitmaps[members[:, 0]]
-        for further in members.T[1:]:
+    for packed in (value.as_py() for batch in batches for value in batch["bitmaps"]):
+        bitmaps = np.frombuffer(packed, np.uint64).reshape(item_count + 1, -1)
+        holders = bitmaps[candidates[:, 0]]
+        for further in candidates.T[1:]:
             holders &= bitmaps[further]
         at_risk += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
-        holders &= _bitmap(batch["untreated"].to_numpy(zero_copy_only=False))
-        untreated += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
-    yield pa.record_batch({"no": np.arange(len(members)), "at_risk": at_risk, "untreated": untreated})
-
-
-def _bitmap(flags: np.ndarray) -> np.ndarray:
-    words = np.zeros(-(-len(flags) // 64), np.uint64)
-    packed = np.packbits(flags)
-    words.view(np.uint8)[: len(packed)] = packed
-    return words
+        untreated += np.bitwise_count(holders & bitmaps[-1]).sum(axis=1, dtype=np.int64)
+    numbers = np.arange(len(candidates))
+    yield pa.record_batch({"no": numbers, "at_risk": at_risk, "untreated": untreated})

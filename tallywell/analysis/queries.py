@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.analysis import adjusted, associations, gaps, interventions, patterns, weighting
+from tallywell.analysis import (
+    adjusted,
+    associations,
+    gaps,
+    interventions,
+    patterns,
+    reliability,
+    weighting,
+)
 from tallywell.sources.dataset import read_fact, read_table
 
 
@@ -48,6 +56,17 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.raking_weights(read_fact(spark, data_dir), targets)
 
 
+def weighted_stress_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's stress rate after raking, with the precision that the weights leave."""
+    targets = read_table(spark, data_dir, "population_targets")
+    return weighting.weighted_stress(read_fact(spark, data_dir), targets)
+
+
+def symptom_scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each sign of the symptom score agrees with the others."""
+    return reliability.scale_reliability(read_fact(spark, data_dir))
+
+
 def intervention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervention that would close the most treatment gap in each country and occupation."""
     countries = read_table(spark, data_dir, "countries")

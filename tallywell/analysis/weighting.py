@@ -29,6 +29,30 @@ def raking_weights(
     )
 
 
+def weighted_stress(
+    fact: DataFrame, targets: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = SWEEPS
+) -> DataFrame:
+    """Each country's stress rate among those who take part, as sampled and as weighted.
+
+    Unequal weights cost precision. `effective_answers` is the size of an unweighted sample that
+    would be as precise (Kish), and the `standard_error` follows from it.
+    """
+    weight, answered, rate = F.col("weight"), F.col("answered"), F.col("weighted_rate")
+    weighted_answers = F.sum(weight * answered)
+    return (
+        _raked_cells(fact, targets, margins, sweeps)
+        .where(answered > 0)
+        .groupBy("country")
+        .agg(
+            F.sum(answered).alias("answered"),
+            (F.sum("stressed") / F.sum(answered)).alias("sample_rate"),
+            (F.sum(weight * F.col("stressed")) / weighted_answers).alias("weighted_rate"),
+            (weighted_answers**2 / F.sum(weight * weight * answered)).alias("effective_answers"),
+        )
+        .withColumn("standard_error", F.sqrt(rate * (1 - rate) / F.col("effective_answers")))
+    )
+
+
 def _raked_cells(
     fact: DataFrame, targets: DataFrame, margins: Sequence[str], sweeps: int
 ) -> DataFrame:

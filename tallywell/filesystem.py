@@ -6,10 +6,12 @@ Paths are Hadoop paths, so the same code serves a local disk, HDFS and object st
 import re
 import shutil
 import uuid
+from fnmatch import fnmatchcase
 from typing import BinaryIO
+from urllib.parse import unquote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -31,6 +33,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths of the files that `rows` reads. Spark reports them URL-encoded."""
+    return [unquote(uri) for uri in rows.inputFiles()]
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths of all files below a folder, markers and other hidden files aside."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return sorted(input_files(scan))
+
+
+def require_replaceable(rows: DataFrame, folder: str, extension: str) -> None:
+    """Raise `FileExistsError` unless `folder` holds nothing but an earlier output of this format.
+
+    Spark's overwrite mode empties a folder without looking, even one that the write has yet to
+    read. A mistyped path must not cost anyone their files.
+    """
+    if not exists(rows.sparkSession, folder):
+        return
+    inputs = set(input_files(rows))
+    for file in list_files(rows.sparkSession, folder):
+        if file in inputs:
+            raise FileExistsError(f"Will not replace {folder}: it holds the input {file}")
+        if not fnmatchcase(file.rpartition("/")[2], f"part-*.{extension}"):
+            raise FileExistsError(f"Will not replace {folder}: {file} is no earlier output")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     store, target = hadoop_path(spark, path)

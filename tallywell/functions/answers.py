@@ -52,8 +52,8 @@ def tidy_text(text: Column) -> Column:
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
     )
-    normal = F.when(F.octet_length(text) != F.length(text), composed).otherwise(text)
-    return F.btrim(normal, F.lit(_PADDING))
+    non_ascii = F.when(F.octet_length(text) != F.length(text), F.btrim(composed, F.lit(_PADDING)))
+    return non_ascii.otherwise(F.trim(text))
 
 
 def indoor_day_range(label: Column) -> Column:

@@ -10,8 +10,8 @@ _MAX_LOG_ODDS = 30.0
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """`value`, held between two bounds. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """A non-null `value`, held between two bounds."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def logistic(log_odds: Column) -> Column:
@@ -48,5 +48,5 @@ def binomial_quantile(trials: Column, share: Column, level: float) -> Column:
     z = NormalDist().inv_cdf(level)
     spread = F.sqrt(trials * share * (1 - share))
     estimate = trials * share + z * spread + (z * z - 1) * (1 - 2 * share) / 6
-    count = clamp(F.ceil(estimate - 0.5), F.lit(0), trials)
+    count = clamp(F.ceil(estimate - 0.5), 0, trials)
     return F.when(spread > 0, count).otherwise(F.ceil(trials * share))

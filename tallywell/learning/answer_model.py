@@ -1,7 +1,7 @@
 """Predict one answer from the others, by ridge logistic regression on one-hot answers.
 
-MLlib fits the model. What is kept is just a weight per answer, so a stored model is a small
-readable table and scoring is a plain column expression, the same in a batch and in a stream.
+MLlib fits the model. What is kept is just a weight per answer, so a stored model is a few
+kilobytes and scoring is a plain column expression, the same in a batch and in a stream.
 """
 
 import math
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,70 +18,76 @@ from tallywell.functions.statistics import logistic
 from tallywell.operators.relational import literal_rows
 from tallywell.operators.vocabulary import answer_code, frequent_answers
 from tallywell.schema import questions_except
+from tallywell.scratch import cut_lineage
 from tallywell.sources.lake import replace_parquet
 
 # An answer gets a weight of its own if this many rows, and this share of all rows, give it.
-# The share bounds the model's size. Rarer and unseen answers weigh nothing.
+# The share bounds the model's size. A question's rarer and unseen answers share one weight.
 MIN_ANSWER_ROWS = 20
 MIN_ANSWER_SHARE = 1 / 2000
 
 # The ridge penalty on the summed log loss: a prior that weights lie within about 0.3 of zero.
 _PENALTY = 10.0
-_INTERCEPT = "(intercept)"
-_STORED_SCHEMA = "question string, answer string, labels array<string>, weights array<double>"
+_TOLERANCE = 1e-3
+_STORED_SCHEMA = (
+    "labels array<string>, questions array<string>, answers array<array<string>>, "
+    "intercepts array<double>, weights array<array<double>>"
+)
 
-Weights = list[float]
+Vocabulary = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class AnswerModel:
-    """One weight per label for the intercept and for each question's answers, None included."""
+    """An intercept and a row of weights for each label.
+
+    There is one weight per slot. The slots run through the vocabulary's questions, and for each
+    are: any other text, its listed answers, null.
+    """
 
     labels: list[str]
-    intercepts: Weights
-    weights: dict[str, dict[str | None, Weights]]
-
-    def score(self, label: str) -> Column:
-        """A label's log probability, up to a constant that all labels share."""
-        index = self.labels.index(label)
-        total = F.lit(self.intercepts[index])
-        for question, weights in sorted(self.weights.items()):
-            answers = sorted(weights.keys() - {None})
-            by_code = [0.0, *(weights[answer][index] for answer in answers)]
-            given = F.get(F.lit(np.array(by_code)), answer_code(question, answers))
-            total += F.coalesce(given, F.lit(weights[None][index]))
-        return total
-
-    def probability(self, label: str) -> Column:
-        """The chance of a label: never null, and strictly between 0 and 1."""
-        others = sum(F.exp(self.score(other)) for other in self.labels if other != label)
-        return logistic(self.score(label) - F.log(others))
-
-    def prediction(self) -> Column:
-        """The likeliest label."""
-        scored = [
-            F.struct(self.score(label).alias("score"), F.lit(label).alias("label"))
-            for label in self.labels
+    vocabulary: Vocabulary
+    intercepts: list[float]
+    weights: list[list[float]]
+
+    def with_probability(self, responses: DataFrame, label: str, column: str) -> DataFrame:
+        """Add the chance of `label`, which is never null and lies strictly between 0 and 1."""
+        scores = self._scores()
+        log_odds = scores.pop(label) - F.log(sum(map(F.exp, scores.values())))
+        return self._with(responses, column, logistic(log_odds))
+
+    def with_prediction(self, responses: DataFrame, column: str) -> DataFrame:
+        """Add the likeliest label."""
+        ranked = [
+            F.struct(score.alias("score"), F.lit(label).alias("label"))
+            for label, score in self._scores().items()
         ]
-        return F.greatest(*scored)["label"]
+        return self._with(responses, column, F.greatest(*ranked)["label"])
+
+    def _scores(self) -> dict[str, Column]:
+        """Each label's log probability, up to a constant that all labels share."""
+
+        def score(intercept: float, weights: Column) -> Column:
+            return F.aggregate("_slots", F.lit(intercept), lambda sum_, slot: sum_ + weights[slot])
+
+        rows = zip(self.labels, self.intercepts, self.weights, strict=True)
+        return {label: score(start, F.lit(np.array(weights))) for label, start, weights in rows}
+
+    def _with(self, responses: DataFrame, column: str, value: Column) -> DataFrame:
+        slotted = responses.withColumn("_slots", _slots(self.vocabulary))
+        return slotted.withColumn(column, value).drop("_slots")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a Parquet table, in place of an earlier one."""
-        rows = [(_INTERCEPT, None, self.labels, self.intercepts)] + [
-            (question, answer, self.labels, weights)
-            for question, answers in self.weights.items()
-            for answer, weights in answers.items()
-        ]
-        replace_parquet(literal_rows(spark, rows, _STORED_SCHEMA).hint("rebalance"), path)
+        """Store the model as a Parquet table of one row, in place of an earlier model."""
+        questions, answers = list(self.vocabulary), list(self.vocabulary.values())
+        row = (self.labels, questions, answers, self.intercepts, self.weights)
+        replace_parquet(literal_rows(spark, [row], _STORED_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AnswerModel":
         """Read a model that `save` stored."""
-        rows = spark.read.schema(_STORED_SCHEMA).parquet(path).collect()
-        weights: dict[str, dict[str | None, Weights]] = {}
-        for row in rows:
-            weights.setdefault(row.question, {})[row.answer] = row.weights
-        return cls(rows[0].labels, weights.pop(_INTERCEPT)[None], weights)
+        row = spark.read.schema(_STORED_SCHEMA).parquet(path).first()
+        return cls(row.labels, dict(zip(row.questions, row.answers)), row.intercepts, row.weights)
 
 
 def fit_answer_model(responses: DataFrame, target: str, labels: Sequence[str]) -> AnswerModel:
@@ -93,54 +99,46 @@ def fit_answer_model(responses: DataFrame, target: str, labels: Sequence[str]) -
     labelled = responses.where(F.col(target).isin(*labels))
     counts = dict(labelled.groupBy(target).count().collect())
     rows = sum(counts.values())
-    smoothed = np.log([(counts.get(label, 0) + 1) / (rows + len(labels)) for label in labels])
-    if len(counts) < 2:
-        return AnswerModel(list(labels), smoothed.tolist(), {})
-
     min_rows = max(MIN_ANSWER_ROWS, math.ceil(rows * MIN_ANSWER_SHARE))
     vocabulary = frequent_answers(labelled, questions_except(target), min_rows)
+
+    intercepts = np.log([(counts.get(label, 0) + 1) / (rows + len(labels)) for label in labels])
+    weights = np.zeros((len(labels), _slot_count(vocabulary)))
     seen = [index for index, label in enumerate(labels) if label in counts]
-    fitted = LogisticRegression(
-        family="multinomial",
-        weightCol="count",
-        regParam=_PENALTY / rows,
-        standardization=False,
-        tol=1e-4,
-    ).fit(_examples(labelled, target, [labels[index] for index in seen], vocabulary))
-
-    intercepts, coefficients = smoothed, np.zeros((fitted.numFeatures, len(labels)))
-    intercepts[seen] = fitted.interceptVector.toArray()
-    coefficients[:, seen] = fitted.coefficientMatrix.toArray().T
-    features = iter(coefficients.tolist())
-    weights = {
-        question: {answer: next(features) for answer in (*answers, None)}
-        for question, answers in vocabulary.items()
-    }
-    return AnswerModel(list(labels), intercepts.tolist(), weights)
+    if len(seen) > 1:
+        fitted = LogisticRegression(
+            family="multinomial",
+            weightCol="count",
+            regParam=_PENALTY / rows,
+            standardization=False,
+            tol=_TOLERANCE,
+        ).fit(_examples(labelled, target, [labels[index] for index in seen], vocabulary))
+        intercepts[seen] = fitted.interceptVector.toArray()
+        weights[seen] = fitted.coefficientMatrix.toArray()
+    return AnswerModel(list(labels), vocabulary, intercepts.tolist(), weights.tolist())
 
 
 def _examples(
-    labelled: DataFrame, target: str, labels: Sequence[str], vocabulary: dict[str, list[str]]
+    labelled: DataFrame, target: str, labels: Sequence[str], vocabulary: Vocabulary
 ) -> DataFrame:
-    """One weighted example per distinct pattern, so copies cost nothing in the fitting passes.
-
-    A question's slots are its listed answers, null, and last all other text, which the encoder
-    drops.
-    """
-
-    def slot(question: str, answers: Sequence[str]) -> Column:
-        slots = len(answers) + 2
-        index = F.coalesce(F.pmod(answer_code(question, answers) - 1, slots), F.lit(len(answers)))
-        return index.alias(question, metadata={"ml_attr": {"type": "nominal", "num_vals": slots}})
-
-    patterns = labelled.groupBy(
-        (answer_code(target, labels) - 1).alias(
-            "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-        ),
-        *(slot(question, answers) for question, answers in vocabulary.items()),
-    ).count()
-    one_hot = [f"{question}_one_hot" for question in vocabulary]
-    encoder = OneHotEncoder(inputCols=list(vocabulary), outputCols=one_hot).fit(patterns)
-    return VectorAssembler(inputCols=one_hot, outputCol="features").transform(
-        encoder.transform(patterns)
-    )
+    """One weighted example per distinct pattern, so copies cost nothing in the fitting passes."""
+    label = answer_code(target, labels).alias("label")
+    patterns = cut_lineage(labelled.groupBy(label, _slots(vocabulary).alias("slots")).count())
+    slot_names = [str(slot) for slot in range(_slot_count(vocabulary))]
+    one_hot = CountVectorizerModel.from_vocabulary(slot_names, "slots", "features")
+    return one_hot.transform(patterns.withColumn("slots", F.col("slots").cast("array<string>")))
+
+
+def _slots(vocabulary: Vocabulary) -> Column:
+    """The slot that a response fills for each question."""
+    slots, other_slot = [], 0
+    for question, answers in vocabulary.items():
+        null_slot = other_slot + len(answers) + 1
+        unlisted = F.when(F.isnull(question), null_slot).otherwise(other_slot)
+        slots.append(F.coalesce(answer_code(question, answers, other_slot + 1), unlisted))
+        other_slot = null_slot + 1
+    return F.array(slots)
+
+
+def _slot_count(vocabulary: Vocabulary) -> int:
+    return sum(len(answers) + 2 for answers in vocabulary.values())

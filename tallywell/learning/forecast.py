@@ -26,9 +26,9 @@ def stress_forecast(
     # Week 0 is the latest one, so the backtest ends at 0 and the future starts at 1.
     history = weekly.withColumn("week", (F.datediff("week_start", latest) / 7).cast("int"))
 
-    backtest = _trends(history.where(F.col("week") <= -weeks), dimension)
-    backtest = backtest.where(F.col("answers") >= min_history)
-    future = _trends(history, dimension).join(backtest, dimension, "left_semi")
+    earlier = _lines(history.where(F.col("week") <= -weeks), dimension)
+    backtest = cut_lineage(earlier.where(F.col("answers") >= min_history))
+    future = cut_lineage(_lines(history.join(backtest, dimension, "left_semi"), dimension))
     forecasts = _extended(backtest, "backtest", range(1 - weeks, 1)).union(
         _extended(future, "future", range(1, weeks + 1))
     )
@@ -42,29 +42,38 @@ def stress_forecast(
     )
 
 
-def _trends(history: DataFrame, dimension: str) -> DataFrame:
+def _lines(history: DataFrame, dimension: str) -> DataFrame:
     """Per group, the least-squares line through its answers: `level` at week `middle`, `slope`.
 
-    The slope is scaled by t² / (1 + t²), where t is its ratio to its standard error. A clear trend
-    is kept whole, and one that may be noise fades to the group's plain average.
+    The slope's sampling variance is the `noise` of one answer over the `spread` of the weeks.
     """
     week, answered, stressed = F.col("week").cast("double"), F.col("answered"), F.col("stressed")
     answers = F.sum(answered)
     level, middle = F.sum(stressed) / answers, F.sum(answered * week) / answers
     spread = F.sum(answered * week * week) - answers * middle * middle
     slope = F.try_divide(F.sum(stressed * week) - answers * middle * level, spread)
-    signal = slope * slope * spread
-    damped = slope * F.try_divide(signal, signal + level * (1 - level))
     return history.groupBy(dimension).agg(
         answers.alias("answers"),
         level.alias("level"),
         middle.alias("middle"),
-        F.coalesce(F.when(F.count("*") > 1, damped), F.lit(0.0)).alias("slope"),
+        F.coalesce(slope, F.lit(0.0)).alias("slope"),
+        (level * (1 - level)).alias("noise"),
+        spread.alias("spread"),
     )
 
 
-def _extended(trends: DataFrame, phase: str, weeks: range) -> DataFrame:
-    line = F.col("level") + F.col("slope") * (F.col("week") - F.col("middle"))
-    return trends.withColumn("week", F.explode(F.lit(list(weeks)))).withColumns(
-        {"phase": F.lit(phase), "forecast_rate": clamp(line, 0.0, 1.0)}
+def _extended(lines: DataFrame, phase: str, weeks: range) -> DataFrame:
+    """Extend each line to the given weeks, keeping only the credible part of its slope.
+
+    What the slopes of all groups show beyond sampling noise tells how large real trends are
+    (empirical Bayes). A well-measured slope is kept whole. Where the groups show only noise,
+    the forecast is each group's plain average.
+    """
+    slope, spread, noise = F.col("slope"), F.col("spread"), F.col("noise")
+    beyond_noise = F.try_divide(F.sum(slope * slope * spread - noise), F.sum(spread))
+    signal = spread * lines.agg(F.greatest(beyond_noise, F.lit(0.0))).scalar()
+    credible = F.coalesce(F.try_divide(signal, signal + noise), F.lit(0.0))
+    rate = F.col("level") + credible * slope * (F.col("week") - F.col("middle"))
+    return lines.withColumn("week", F.explode(F.lit(list(weeks)))).withColumns(
+        {"phase": F.lit(phase), "forecast_rate": clamp(rate, 0.0, 1.0)}
     )

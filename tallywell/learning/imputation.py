@@ -21,7 +21,7 @@ def impute_answers(
     the same `anchor` answer". For an anchor answer where the rule is right more often, it is used.
     """
     model = fit_answer_model(fact, question, labels)
-    modelled = fact.withColumn("modelled", model.prediction())
+    modelled = model.with_prediction(fact, "modelled")
     answer = F.col(question)
     rule = F.greatest(
         *(F.struct(F.count_if(answer == x).alias("hits"), F.lit(x).alias("label")) for x in labels)

@@ -17,6 +17,11 @@ def treatment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return treatment.train_and_score(fact, TEST_FROM, scratch_folder(spark)).scored
 
 
+def treatment_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the treatment model's probabilities come true on responses that it never saw."""
+    return treatment.calibration(treatment_model(spark, data_dir))
+
+
 def treatment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer's effect on the odds of being treated, with the others held equal."""
     return effects.treatment_effects(read_fact(spark, data_dir))

@@ -37,8 +37,25 @@ def train_and_score(fact: DataFrame, test_from: datetime, model_path: str) -> Tr
     split = fact.withColumn("data_split", data_split(test_from))
     model = fit_treatment_model(split.where(F.col("data_split") == "train"))
     model.save(fact.sparkSession, model_path)
-    scored = split.withColumn("probability", model.probability("Yes"))
+    scored = model.with_probability(split, "Yes", "probability")
     loss = F.avg(log_loss(is_yes("treatment"), F.col("probability")))
     test_log_loss = scored.where(F.col("data_split") == "test").agg(loss).first()[0]
     log.info("Stored the treatment model at %s; test log loss %s", model_path, test_log_loss)
     return Training(scored, test_log_loss)
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """On the test rows, the predicted against the actual treatment rate per band of probability.
+
+    Outreach acts on a probability threshold, so the two should agree and not merely rank alike.
+    """
+    band = F.floor(F.col("probability") * bands)
+    return (
+        scored.where(F.col("data_split") == "test")
+        .groupBy((band / bands).alias("band_from"), ((band + 1) / bands).alias("band_to"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.avg("probability").alias("predicted_rate"),
+            F.avg(is_yes("treatment").cast("int")).alias("actual_rate"),
+        )
+    )

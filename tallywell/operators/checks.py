@@ -32,11 +32,27 @@ def check_accepted_values(responses: DataFrame, codebook: DataFrame) -> DataFram
 
     Nulls pass, and so does every answer to a question that the codebook does not cover.
     """
+    accepted = codebook.select("question", "answer", F.lit(True).alias("accepted")).distinct()
+    # Semi and anti joins would be moved below the count, and probe once per response and question.
     return (
         filter_not_null(answer_counts(responses), "answer")
-        .join(codebook.select("question").distinct(), "question", "left_semi")
-        .join(codebook, ["question", "answer"], "left_anti")
-        .toDF("question", "found_value", "n_records")
+        .join(codebook.select("question").distinct(), "question")
+        .join(accepted, ["question", "answer"], "left")
+        .where(F.col("accepted").isNull())
+        .selectExpr("question", "answer AS found_value", "responses AS n_records")
+    )
+
+
+def check_relationships(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """The non-null values of `column` that no parent row has: `orphan_value` and `n_records`."""
+    known = parents.select(F.col(column).alias("parent_value")).distinct()
+    return (
+        filter_not_null(rows, column)
+        .groupBy(F.col(column).alias("orphan_value"))
+        .agg(response_count("n_records"))
+        .join(known, F.col("orphan_value") == F.col("parent_value"), "left")
+        .where(F.col("parent_value").isNull())
+        .drop("parent_value")
     )
 
 

@@ -10,15 +10,21 @@ from tallywell.functions.times import on_days, utc_day
 from tallywell.operators.relational import labelled_union
 
 _FINGERPRINT_SEEDS = (1, 2)
+_PIECE_BITS = 16
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """Aggregate: 128 bits that tell whether two groups hold the same rows equally often.
+    """Aggregate: a value that tells whether two groups hold the same rows equally often.
 
-    Row hashes are summed without wrapping, so row order does not matter and copies do not cancel.
+    Each row is hashed to 128 bits and the hashes are summed, so order does not matter and copies
+    do not cancel. They are summed in pieces, which plain longs hold for up to 10^14 rows.
     """
-    sums = (F.sum(row_hash(columns, seed).cast("decimal(28,0)")) for seed in _FINGERPRINT_SEEDS)
-    return F.array(*sums)
+    pieces = (
+        F.shiftright(half, shift).bitwiseAND((1 << _PIECE_BITS) - 1)
+        for half in [row_hash(columns, seed) for seed in _FINGERPRINT_SEEDS]
+        for shift in range(0, 64, _PIECE_BITS)
+    )
+    return F.array(*map(F.sum, pieces))
 
 
 def compare_days(old: DataFrame, new: DataFrame, time_column: str) -> DataFrame:

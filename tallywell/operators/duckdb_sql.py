@@ -48,6 +48,11 @@ WHERE answer IS NOT NULL AND question IN (SELECT question FROM answer_codebook)
 GROUP BY ALL
 """
 
+CHECK_RELATIONSHIPS_SQL = """
+SELECT country AS orphan_value, count(*) AS n_records
+FROM survey_responses ANTI JOIN countries USING (country) WHERE country IS NOT NULL GROUP BY ALL
+"""
+
 SNAPSHOT_DIFF_SQL = f"""
 SELECT * FROM (
     SELECT * EXCLUDE (snapshot_name),

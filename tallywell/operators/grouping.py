@@ -22,22 +22,22 @@ def answer_counts(
     )
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last in `order`."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, lambda rest: F.max_by(rest, F.struct(*order)))
 
 
-def earliest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes first in `order`."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, lambda rest: F.min_by(rest, F.struct(*order)))
 
 
 def _one_per_key(
-    rows: DataFrame, key: str, order: Sequence[str], pick: Callable[[Column, Column], Column]
+    rows: DataFrame, key: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    rest = F.struct(*(column for column in rows.columns if column != key))
-    picked = rows.groupBy(key).agg(pick(rest, F.struct(*order)).alias("_row"))
-    return picked.select(key, "_row.*").select(*rows.columns)
+    rest = F.struct(*(column for column in rows.columns if column not in key))
+    picked = rows.groupBy(*key).agg(pick(rest).alias("_row"))
+    return picked.select(*key, "_row.*").select(*rows.columns)
 
 
 def top_per_group(

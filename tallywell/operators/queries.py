@@ -73,6 +73,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_accepted_values(read_fact(spark, data_dir), codebook)
 
 
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries of responses that the country list lacks and the map cannot place."""
+    countries = read_table(spark, data_dir, "countries")
+    return checks.check_relationships(read_fact(spark, data_dir), countries, "country")
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a reload of the current snapshot adds and removes."""
     previous = read_fact(spark, data_dir, "previous_responses")

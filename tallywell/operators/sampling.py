@@ -69,5 +69,6 @@ def _draw(
     contenders = top_per_group(lowest, group, ["_ticket", *lot], size, "_place")
     ranks = F.explode(F.sequence("_k", F.least("_rows", F.lit(size))))
     within_lot = Window.partitionBy(*dict.fromkeys([*group, *lot])).orderBy("_k")
-    tickets = contenders.withColumn("_k", ranks).withColumn("_ticket", F.sum(gap()).over(within_lot))
+    dealt = contenders.withColumn("_k", ranks)
+    tickets = dealt.withColumn("_ticket", F.sum(gap()).over(within_lot))
     return top_per_group(tickets, group, ["_ticket", *lot], size, "_place")

@@ -5,22 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywell.functions.literals import literal_map
 from tallywell.operators.grouping import answer_counts
 
 
 def frequent_answers(
     responses: DataFrame, questions: Sequence[str], min_rows: int
 ) -> dict[str, list[str]]:
-    """Per question, the sorted non-null answers that at least `min_rows` responses give.
+    """Per question, the non-null answers that `min_rows` or more responses give, commonest first.
 
     Choose `min_rows` as a share of the table: no question then has more than one over that share.
     """
     counts = answer_counts(responses, questions=questions)
     found = counts.where(F.col("answer").isNotNull() & (F.col("responses") >= min_rows)).collect()
-    return {q: sorted(row.answer for row in found if row.question == q) for q in questions}
+    found.sort(key=lambda row: (-row.responses, row.answer))
+    return {q: [row.answer for row in found if row.question == q] for q in questions}
 
 
-def answer_code(question: str, answers: Sequence[str]) -> Column:
-    """The answer's position in `answers`, from 1; 0 for any other text; null for null."""
-    listed = F.lit(list(answers)).cast("array<string>")
-    return F.array_position(listed, F.col(question)).cast("short")
+def answer_code(question: str, answers: Sequence[str], first: int = 0) -> Column:
+    """The answer's position in `answers`, counted from `first`; null for anything else."""
+    codes = {answer: code for code, answer in enumerate(answers, first)}
+    return literal_map(codes, "int")[F.col(question)]

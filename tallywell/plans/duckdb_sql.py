@@ -82,7 +82,9 @@ FROM copies GROUP BY 1
 
 FULL_REFRESH_SQL = f"SELECT {typed_row(FACT_COLUMNS)} FROM ({DATA_LINES})"
 
-_SHOWN = f"count(*) AS row_count, count(DISTINCT {DAY}) AS day_count, max(submitted_at) AS latest_at"
+_SHOWN = f"""
+count(*) AS row_count, count(DISTINCT {DAY}) AS day_count, max(submitted_at) AS latest_at
+"""
 REFRESH_RESTART_SQL = f"""
 WITH snapshots AS (
     SELECT 'old' AS shows, {_SHOWN} FROM previous_responses
@@ -144,3 +146,12 @@ FROM ({LONG_ANSWERS}) GROUP BY ALL
 FEED_UPSERT_SQL = f"""
 SELECT response_id, message_id, received_at, {FACT_ROW} FROM ({STANDING_MESSAGES})
 """
+
+RESPONSE_HISTORY_SQL = f"""
+SELECT response_id, message_id, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY response_id ORDER BY received_at, message_id)
+       AS valid_to,
+       {FACT_ROW}
+FROM (SELECT DISTINCT * FROM response_feed WHERE response_id IS NOT NULL)
+QUALIFY withdrawn IS NOT TRUE AND valid_to IS DISTINCT FROM valid_from
+"""

@@ -1,10 +1,10 @@
 """Keep a Parquet table of the standing message of every response in the feed.
 
-The later message always wins and withdrawals stay in the table, hidden from readers. So the
-table does not depend on how messages are batched, ordered or repeated.
+The later message always wins, and withdrawals stay in the table for `current_responses` to hide.
+So the table does not depend on how messages are batched, ordered or repeated.
 
 A merge rewrites only the buckets that its batch touches. Neighbouring ids share a bucket, which
-keeps a batch of recent responses to a few. The new buckets are written to `pending` in full
+keeps a batch of recent responses to a few. The new buckets are written aside in full
 before they replace the old ones, and the next merge completes a replacement that was cut short.
 """
 
@@ -19,7 +19,7 @@ from tallywell.operators.checks import check_not_null
 from tallywell.operators.grouping import latest_per_key
 from tallywell.operators.relational import filter_not_null
 from tallywell.schema import MESSAGE_ORDER
-from tallywell.sources.lake import replace_partitions
+from tallywell.sources.lake import replace_parquet, replace_partitions
 from tallywell.sources.message_log import append_new_messages
 
 BUCKET = "id_bucket"
@@ -28,6 +28,9 @@ BUCKET = "id_bucket"
 _IDS_PER_RANGE = 1 << 20
 _BUCKETS = 1024
 
+# Readers of the table pass over names that start with an underscore.
+_PENDING = "_merge/pending"
+
 
 def merge_feed(batch: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Merge a batch of messages, and set aside those that name no response."""
@@ -44,9 +47,9 @@ def merge_messages(batch: DataFrame, table_dir: str) -> list[int]:
     touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
     if touched:
         contenders = incoming.unionByName(_read(spark, table_dir, batch.schema, touched))
-        standing = latest_per_key(contenders, "response_id", MESSAGE_ORDER)
-        standing.hint("rebalance", BUCKET).write.mode("overwrite").parquet(f"{table_dir}/pending")
-        touch(spark, f"{table_dir}/pending/_COMPLETE")
+        standing = latest_per_key(contenders, ["response_id"], MESSAGE_ORDER)
+        replace_parquet(standing.hint("rebalance", BUCKET), f"{table_dir}/{_PENDING}")
+        touch(spark, f"{table_dir}/{_PENDING}/_COMPLETE")
         _apply_pending(spark, table_dir, batch.schema)
     return touched
 
@@ -65,16 +68,16 @@ def current_responses(
 def _read(
     spark: SparkSession, table_dir: str, schema: StructType, buckets: Sequence[int] | None
 ) -> DataFrame:
-    make_folder(spark, f"{table_dir}/rows")
-    rows = spark.read.schema(_with_bucket(schema)).parquet(f"{table_dir}/rows")
+    make_folder(spark, table_dir)
+    rows = spark.read.schema(_with_bucket(schema)).parquet(table_dir)
     return rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))
 
 
 def _apply_pending(spark: SparkSession, table_dir: str, schema: StructType) -> None:
-    pending = f"{table_dir}/pending"
+    pending = f"{table_dir}/{_PENDING}"
     if exists(spark, f"{pending}/_COMPLETE"):
         buckets = spark.read.schema(_with_bucket(schema)).parquet(pending)
-        replace_partitions(buckets, f"{table_dir}/rows", BUCKET)
+        replace_partitions(buckets, table_dir, BUCKET)
         rename(spark, f"{pending}/_COMPLETE", f"{pending}/_APPLIED")
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.functions.csv_text import column_names, split_fields
+from tallywell.functions.times import iso_timestamp
 from tallywell.operators.relational import preview
 from tallywell.quality.exports import classify_lines
-from tallywell.quality.files import PREVIEW_RECORDS, preview_files, profile_files
-from tallywell.schema import HEADER_NAMES, as_fact
+from tallywell.quality.files import PREVIEW_RECORDS, page_heads, preview_files, profile_files
+from tallywell.schema import FACT_COLUMNS, HEADER_NAMES, RAW_SCHEMA
+from tallywell.scratch import cut_lineage
 from tallywell.sources.archives import read_archives, require_csv, unpack_to_folder
-from tallywell.sources.exports import parse_lines, raw_columns, read_exports
+from tallywell.sources.exports import parse_lines, read_exports
 from tallywell.sources.lake import replace_parquet
 from tallywell.sources.landing import read_pages, survey_files
 
@@ -46,7 +48,7 @@ def verify_archives(
     manifest = unpack_to_folder(read_archives(spark, download_dir), landing_dir)
     require_csv(manifest)
     members = manifest.withColumnRenamed("file_path", "file_id")
-    pages = read_pages(spark, landing_dir)
+    pages = cut_lineage(page_heads(read_pages(spark, landing_dir)))
     shapes = members.join(profile_files(pages).drop("file_name"), "file_id", "left")
     previews = members.join(preview_files(pages), "file_id").drop("status")
     return IntakeReport(
@@ -66,7 +68,7 @@ def csv_to_lake(
 
     Missing input raises `FileNotFoundError` while the old lake is still intact.
     """
-    responses = read_exports(spark, csv_path, time_formats=time_formats, strict_header=strict_header)
+    responses = read_exports(spark, csv_path, RAW_SCHEMA, time_formats, strict_header)
     first_rows = preview(responses, PREVIEW_RECORDS).select(F.to_json(F.struct("*"))).collect()
     log.info("First rows read from %s:\n%s", csv_path, "\n".join(row[0] for row in first_rows))
     return replace_parquet(responses, lake_path)
@@ -99,5 +101,6 @@ def load_by_name(pages: DataFrame, lake_path: str) -> DataFrame:
         .where(F.col("record").isNotNull())
         .withColumn("fields", split_fields(F.col("record")))
     )
-    columns = raw_columns(F.col("fields"), [F.get("indexes", n) for n in range(len(HEADER_NAMES))])
-    return replace_parquet(as_fact(records.select("file_id", *columns)), lake_path)
+    time, *answers = (F.get("fields", F.get("indexes", n)) for n in range(len(HEADER_NAMES)))
+    rows = records.select("file_id", iso_timestamp(time), *(F.when(a != "", a) for a in answers))
+    return replace_parquet(rows.toDF("file_id", *FACT_COLUMNS), lake_path)

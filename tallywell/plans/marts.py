@@ -47,7 +47,7 @@ def publish_daily_summary(fact: DataFrame, database: str) -> DataFrame:
 
 
 def publish_monthly_gap(spark: SparkSession, database: str) -> DataFrame:
-    """Publish the treatment gap per UTC month as the view `monthly_gap` of the stored fact table."""
+    """Publish the treatment gap per UTC month as `monthly_gap`, a view of the fact table."""
     select = f"""
         WITH at_risk AS (
             SELECT date_from_unix_date(int(floor(unix_seconds(created_at) / 86400))) AS utc_day,

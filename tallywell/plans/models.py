@@ -6,7 +6,7 @@ night, that the tests can fail: the first one holds a null id on purpose.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.operators.checks import check_not_null, check_unique
 from tallywell.operators.relational import literal_rows
-from tallywell.schema import FACT_COLUMNS, as_fact, response_renames
+from tallywell.schema import FACT_COLUMNS, FACT_SCHEMA, as_fact, response_renames
+from tallywell.sources import warehouse
 from tallywell.sources.warehouse import materialize_table, materialize_view, quoted
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,20 @@ def read_model(spark: SparkSession, database: str, model: str) -> DataFrame:
     return spark.table(quoted(relation(database, model)))
 
 
+def open_database(spark: SparkSession, database: str) -> None:
+    """Create a database if it is absent, and attach the layers that an earlier session stored.
+
+    With a persistent metastore there is nothing to attach.
+    """
+    warehouse.create_database(spark, database)
+    if warehouse.is_detached(spark, raw_table(database)):
+        warehouse.create_partitioned_table(spark, raw_table(database))
+        build_staging(spark, database)
+    mart = relation(database, "mart")
+    if warehouse.is_detached(spark, mart):
+        warehouse.attach_parquet(spark, mart, warehouse.table_location(spark, mart), FACT_SCHEMA)
+
+
 def fact_projection(staging: DataFrame) -> DataFrame:
     """The fact table's 17 columns: one row out per row in, and nothing cleaned."""
     return as_fact(staging).select(*FACT_COLUMNS)
@@ -71,6 +86,8 @@ def fact_projection(staging: DataFrame) -> DataFrame:
 def build_staging(spark: SparkSession, database: str) -> DataFrame:
     """Publish the raw table's response columns as a view, hiding its partition columns."""
     source = quoted(raw_table(database))
+    if not spark.catalog.tableExists(source):
+        raise FileNotFoundError(f"There is no table {raw_table(database)} to build on")
     columns = ", ".join(map(quoted, response_renames(spark.table(source).columns, FACT_COLUMNS)))
     return materialize_view(spark, f"SELECT {columns} FROM {source}", relation(database, "staging"))
 
@@ -99,7 +116,9 @@ def build_models(
         materialize_view(spark, ones, relation(database, "starter_second"))
 
 
-def run_and_test(spark: SparkSession, database: str, tests=DATA_TESTS) -> DataFrame:
+def run_and_test(
+    spark: SparkSession, database: str, tests: Iterable[tuple[str, str, str]] = DATA_TESTS
+) -> DataFrame:
     """Build all models, then run every test, and report one row for each.
 
     `row_count` is a model's rows or a test's violations. A test's `status` is `pass`, `fail`, or
@@ -118,7 +137,8 @@ def run_and_test(spark: SparkSession, database: str, tests=DATA_TESTS) -> DataFr
             log.exception("The test %s of %s.%s could not run", check, model, column)
             violations, status = None, "error"
         outcomes.append((f"{check}_{model}", "test", violations, status))
-    return literal_rows(spark, outcomes, "node string, kind string, row_count bigint, status string")
+    columns = "node string, kind string, row_count bigint, status string"
+    return literal_rows(spark, outcomes, columns)
 
 
 def all_tests_passed(report: DataFrame) -> bool:

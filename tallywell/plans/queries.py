@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators.relational import labelled_union
-from tallywell.plans import feed_merge, intake, marts, models, refresh
+from tallywell.plans import feed_merge, history, intake, marts, models, refresh
 from tallywell.plans.validated_load import load_validated_files
 from tallywell.schema import SNAPSHOT_SCHEMA, as_raw
 from tallywell.scratch import scratch_folder
@@ -52,9 +52,9 @@ def validated_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the downloads through the lake into the day-partitioned raw table."""
-    work, downloads = scratch_folder(spark), _downloads(spark, data_dir)
-    table = _new_raw_table(spark)
-    return refresh.archives_to_warehouse(spark, downloads, f"{work}/lake", table, f"{work}/rejected")
+    lake, rejected = scratch_folder(spark), scratch_folder(spark)
+    downloads, table = _downloads(spark, data_dir), _new_raw_table(spark)
+    return refresh.archives_to_warehouse(spark, downloads, lake, table, rejected)
 
 
 def lake_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +150,20 @@ def daily_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's earlier half and then its later half, and return the current responses."""
     work, feed = scratch_folder(spark), read_fact(spark, data_dir, "response_feed")
-    received = F.unix_micros("received_at")
-    halfway = F.timestamp_micros(F.lit(feed.agg(F.percentile_approx(received, 0.5)).first()[0] or 0))
+    median = feed.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    halfway = F.timestamp_micros(F.lit(median or 0))
     for half in (F.col("received_at") <= halfway, F.col("received_at") > halfway):
         feed_merge.merge_feed(feed.where(half), f"{work}/responses", f"{work}/quarantine")
     current = feed_merge.current_responses(spark, f"{work}/responses", feed.schema)
     return current.select("response_id", *current.drop("response_id", feed_merge.BUCKET).columns)
 
 
+def response_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every response in the feed, with the time for which it stood."""
+    versions = history.response_history(read_fact(spark, data_dir, "response_feed"))
+    return warehouse.materialize_table(versions, f"{scratch_database(spark)}.response_history")
+
+
 def _exports(spark: SparkSession, data_dir: str) -> str:
     lines = read_table(spark, data_dir, "survey_csv_lines")
     return restore_exports(lines, f"{scratch_folder(spark)}/csv exports")

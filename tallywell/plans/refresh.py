@@ -53,15 +53,13 @@ def continue_refresh(
     """
     if not exists(spark, f"{lake_path}/{_LAKE_MARKER}"):
         raise FileNotFoundError(f"{lake_path} holds no complete snapshot: start the refresh anew")
-    table = models.raw_table(database)
     steps: dict[str, Callable[[], object]] = {
-        "raw": lambda: load_raw_table(spark, lake_path, table),
+        "raw": lambda: load_raw_table(spark, lake_path, models.raw_table(database)),
         "models": lambda: models.build_models(spark, database),
     }
     if stop_after not in steps:
         raise ValueError(f"Unknown step {stop_after!r}: choose from {list(steps)}")
-    warehouse.create_database(spark, database)
-    warehouse.create_partitioned_table(spark, table)
+    models.open_database(spark, database)
     for name, run in steps.items():
         marker = f"{lake_path}/_FINISHED_{database}.{name}"
         if not exists(spark, marker):
@@ -95,7 +93,8 @@ def archives_to_warehouse(
     Archives that are unreadable or hold no CSV are listed at `rejected_path`. If none holds a CSV,
     `FileNotFoundError` is raised before the lake or the table is touched.
     """
-    with stored_briefly(archives.unpack_text(archives.read_archives(spark, download_dir))) as blocks:
+    downloads = archives.read_archives(spark, download_dir)
+    with stored_briefly(archives.unpack_text(downloads)) as blocks:
         rejected = replace_parquet(archives.rejected_archives(blocks), rejected_path).count()
         if rejected:
             log.warning("%d archives gave no responses; see %s", rejected, rejected_path)

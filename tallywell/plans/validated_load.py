@@ -1,70 +1,56 @@
 """Load each landed survey file whole or not at all, and never twice.
 
-Runs are numbered. A run owns the partition `load_no = n` of the raw table and of the verdict
-folder, and leaves a marker when both are written. A run that stops early is repeated under the
-same number, which replaces whatever it had written. Files that an earlier run has judged are not
-parsed again, so a run costs what is new.
+Runs are numbered and have two phases. A run first writes its verdicts and its rows below a state
+folder, and leaves a marker. Then it moves the finished row files into the raw table. A run that
+stops before the marker is repeated under the same number, and the next run completes a move that
+was cut short. Files that have a verdict are not parsed again.
 """
 
-import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallywell.filesystem import exists, make_folder, touch
 from tallywell.operators.joins import broadcast_if_small
-from tallywell.quality.files import data_lines, judge_files, measure_files
-from tallywell.schema import RAW_SCHEMA
+from tallywell.quality.files import data_lines, file_verdicts, measure_files
 from tallywell.scratch import cut_lineage
 from tallywell.sources.exports import parse_lines
 from tallywell.sources.lake import replace_parquet
 from tallywell.sources.landing import survey_files
-from tallywell.sources.warehouse import (
-    DAY_COLUMN,
-    by_day,
-    create_partitioned_table,
-    replace_partition,
-)
+from tallywell.sources.warehouse import adopt_days, create_partitioned_table, prepare_days
 
-log = logging.getLogger(__name__)
 
-_LOAD_NO = StructField("load_no", IntegerType())
-
-
-def load_validated_files(files: DataFrame, table: str, verdict_dir: str) -> DataFrame:
-    """Judge the new survey files, add the passing ones to `table`, and return all verdicts."""
+def load_validated_files(files: DataFrame, table: str, state_dir: str) -> DataFrame:
+    """Check the new survey files, add the passing ones to `table`, and return all verdicts."""
     spark = files.sparkSession
-    create_partitioned_table(spark, table, StructType([*RAW_SCHEMA, _LOAD_NO]), within=["load_no"])
-    make_folder(spark, verdict_dir)
-    load_no = next(n for n in count(1) if not exists(spark, _marker(verdict_dir, n)))
-
-    judged = _read_verdicts(files, verdict_dir, load_no - 1)
-    new_files = survey_files(files).join(
-        broadcast_if_small(judged.select("file_id")), "file_id", "left_anti"
-    )
-    measured = cut_lineage(measure_files(new_files))
-    verdicts = replace_parquet(judge_files(measured, judged), f"{verdict_dir}/load_no={load_no}")
-
-    passing = verdicts.where(F.col("status") == "loaded").select("file_id")
-    lines = files.join(broadcast_if_small(passing), "file_id", "left_semi").select(
+    create_partitioned_table(spark, table)
+    make_folder(spark, f"{state_dir}/verdicts")
+    load_no = next(n for n in count(1) if not exists(spark, f"{state_dir}/_PREPARED_{n}"))
+    if load_no > 1:
+        adopt_days(spark, f"{state_dir}/rows/{load_no - 1}", table)
+
+    earlier = _read_verdicts(files, state_dir, load_no - 1)
+    known = broadcast_if_small(earlier.select("file_id"))
+    measured = cut_lineage(measure_files(survey_files(files).join(known, "file_id", "left_anti")))
+    verdicts = file_verdicts(measured, earlier)
+    verdicts = replace_parquet(verdicts, f"{state_dir}/verdicts/load_no={load_no}")
+
+    passing = broadcast_if_small(verdicts.where(F.col("status") == "loaded").select("file_id"))
+    lines = files.join(passing, "file_id", "left_semi").select(
         F.explode(data_lines(F.col("file_text"))).alias("line_text")
     )
-    replace_partition(by_day(parse_lines(lines)), table, f"load_no = {load_no}, {DAY_COLUMN}")
-    touch(spark, _marker(verdict_dir, load_no))
-    log.info("Finished load %d of %s", load_no, table)
-    return _read_verdicts(files, verdict_dir, load_no).drop("digest", "load_no")
-
+    prepare_days(parse_lines(lines), f"{state_dir}/rows/{load_no}")
+    touch(spark, f"{state_dir}/_PREPARED_{load_no}")
 
-def _marker(verdict_dir: str, load_no: int) -> str:
-    return f"{verdict_dir}/_FINISHED_{load_no}"
+    adopt_days(spark, f"{state_dir}/rows/{load_no}", table)
+    return _read_verdicts(files, state_dir, load_no).drop("digest", "load_no")
 
 
-def _read_verdicts(files: DataFrame, verdict_dir: str, up_to_load_no: int) -> DataFrame:
+def _read_verdicts(files: DataFrame, state_dir: str, up_to_load_no: int) -> DataFrame:
     schema = (
         f"file_id {files.schema['file_id'].dataType.simpleString()}, status string, "
         "data_rows bigint, ragged_rows bigint, digest string, load_no int"
     )
-    verdicts = files.sparkSession.read.schema(schema).parquet(verdict_dir)
+    verdicts = files.sparkSession.read.schema(schema).parquet(f"{state_dir}/verdicts")
     return verdicts.where(F.col("load_no") <= up_to_load_no)

@@ -1,6 +1,7 @@
 """What this package's queries return, stated in DuckDB SQL for the tests."""
 
 from tallywell.duckdb_sql import (
+    ANSWERS,
     CSV_FILES,
     CSV_RECORDS,
     DATA_LINES,
@@ -63,7 +64,8 @@ WITH lines AS (
 headers AS (
     SELECT file_id, {list(HEADER_NAMES)} AS expected,
            CASE WHEN line = '' THEN []
-                ELSE list_transform({csv_fields("line")}, lambda n: lower(trim(n, ' "'))) END AS names
+                ELSE list_transform({csv_fields("line")}, lambda n: lower(trim(n, ' "')))
+           END AS names
     FROM lines
 )
 SELECT file_id,
@@ -167,6 +169,18 @@ WHERE month - INTERVAL 1 MONTH IN (SELECT month FROM months)
 GROUP BY ALL
 """
 
+BREAKOFF_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {n} AS question_no, '{question}' AS question, count(*) AS reached,
+           {count_if(f"answers[{n}] IS NULL AND list_count(answers[{n}:]) > 0")} AS skipped,
+           {count_if(f"list_count(answers[{n}:]) = 0")} AS broke_off,
+           broke_off / nullif(reached, 0) AS breakoff_rate
+    FROM (SELECT [{ANSWERS}] AS answers FROM survey_responses)
+    WHERE {n} = 1 OR list_count(answers[{n - 1}:]) > 0
+    """
+    for n, question in enumerate(QUESTIONS, 1)
+)
+
 COMMON_ANSWER_PROFILES_SQL = """
 SELECT * EXCLUDE (submitted_at, gender, country, occupation), count(*) AS responses
 FROM survey_responses

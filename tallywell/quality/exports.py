@@ -51,7 +51,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("width") > _WIDTH, "too_many_fields")
         .when((F.col("time_text") != "") & F.col("time").isNull(), "bad_timestamp")
     )
-    return _measured(marked).select("export_id", "line_no", reason.alias("reason"), "line_text")
+    # Coming from a generator, the reason is computed once. A filter on a plain column would
+    # be pushed down with every step inlined, into code too long for the JVM to compile.
+    once = F.explode(F.array(reason)).alias("reason")
+    return _measured(marked).select("export_id", "line_no", once, "line_text")
 
 
 def recover_times(lines: DataFrame, formats: Sequence[str] = tuple(TIME_FORMATS)) -> DataFrame:

@@ -41,7 +41,7 @@ def delivery_delay(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> D
     )
     levels = [percent / 100 for percent in percents]
     return (
-        filter_not_null(earliest_per_key(messages, "response_id", MESSAGE_ORDER), "delay")
+        filter_not_null(earliest_per_key(messages, ["response_id"], MESSAGE_ORDER), "delay")
         .groupBy("country")
         .agg(response_count(), F.percentile_approx("delay", levels, _QUANTILE_ACCURACY).alias("at"))
         .select(

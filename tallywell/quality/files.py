@@ -27,20 +27,24 @@ _BOOLEAN = r"^(?i:true|false)\z"
 def profile_files(pages: DataFrame) -> DataFrame:
     """Each file's `row_count`, and its `column_count` by its own header."""
     return pages.groupBy("file_id", F.col("file_path").alias("file_name")).agg(
-        F.sum(F.size("records")).alias("row_count"), F.max(F.size("header")).alias("column_count")
+        F.sum("record_count").alias("row_count"), F.max(F.size("header")).alias("column_count")
     )
 
 
+def page_heads(pages: DataFrame, size: int = PREVIEW_RECORDS) -> DataFrame:
+    """The pages, still fully counted, without the text that a profile and a preview do not need."""
+    wanted = F.greatest(size + 1 - F.col("first_record_no"), F.lit(0)).cast("int")
+    return pages.withColumn("records", F.slice("records", 1, wanted))
+
+
 def preview_files(pages: DataFrame, size: int = PREVIEW_RECORDS) -> DataFrame:
     """The `field_values` of each file's first records, numbered by `record_no`."""
-    first = pages.where(F.col("first_record_no") <= size).select(
-        "file_id", "first_record_no", F.posexplode(F.slice("records", 1, size))
-    )
-    return first.select(
+    first = page_heads(pages, size).select("*", F.posexplode_outer("records"))
+    return first.where(F.col("pos").isNotNull()).select(
         "file_id",
         (F.col("first_record_no") + F.col("pos")).cast("int").alias("record_no"),
         split_fields(F.col("col")).alias("field_values"),
-    ).where(F.col("record_no") <= size)
+    )
 
 
 def infer_column_types(pages: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def data_lines(file_text: Column) -> Column:
 
 
 def measure_files(files: DataFrame) -> DataFrame:
-    """Reduce each file to the few facts that `judge_files` needs, so no text is ever shuffled."""
+    """Reduce each file to the few facts that `file_verdicts` needs, so no text is ever shuffled."""
     text = F.col("file_text")
     header = F.lower(F.replace(first_line(text), F.lit(" ")))
     ragged = F.filter("lines", lambda line: field_count(line) != len(HEADER_NAMES))
@@ -158,17 +162,17 @@ def measure_files(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(
-    measured: DataFrame, judged_before: DataFrame, max_ragged_percent: int = MAX_RAGGED_PERCENT
+def file_verdicts(
+    measured: DataFrame, seen_before: DataFrame, max_ragged_percent: int = MAX_RAGGED_PERCENT
 ) -> DataFrame:
     """Give each measured file a `status`: `loaded` if it may be, else the first reason why not.
 
-    A file is a `duplicate` if its `digest` is in `judged_before` or a smaller `file_id` shares it.
+    A file is a `duplicate` if its `digest` is in `seen_before` or a smaller `file_id` shares it.
     """
     originals = (
         measured.groupBy("digest")
         .agg(F.min("file_id").alias("file_id"))
-        .join(judged_before.select("digest").distinct(), "digest", "left_anti")
+        .join(seen_before.select("digest").distinct(), "digest", "left_anti")
         .select("file_id", F.lit(True).alias("original"))
     )
     status = (

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.quality import exports, feed, files, responses
 from tallywell.sources.dataset import read_fact, read_table
-from tallywell.sources.landing import survey_files, to_pages, top_level_csv
+from tallywell.sources.landing import csv_files, require_csv_files, survey_files, to_pages
 
 
 def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each CSV in the landing folder."""
-    return files.profile_files(_landed_pages(spark, data_dir))
+    return files.profile_files(to_pages(require_csv_files(_landed(spark, data_dir))))
 
 
 def csv_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of each CSV in the landing folder."""
-    return files.preview_files(_landed_pages(spark, data_dir))
+    return files.preview_files(to_pages(csv_files(_landed(spark, data_dir))))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred column types of each CSV in the landing folder."""
-    return files.infer_column_types(_landed_pages(spark, data_dir))
+    return files.infer_column_types(to_pages(require_csv_files(_landed(spark, data_dir))))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the header of each landed survey file departs from the declared one."""
-    return files.check_headers(survey_files(read_table(spark, data_dir, "landing_files")))
+    return files.check_headers(survey_files(_landed(spark, data_dir)))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.answer_drift(read_fact(spark, data_dir))
 
 
+def breakoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions that respondents skip, and those at which they abandon the form."""
+    return responses.breakoff_profile(read_fact(spark, data_dir))
+
+
 def approx_answer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different sets of answers there are, per month and in all."""
     return responses.distinct_profiles(read_fact(spark, data_dir))
@@ -72,5 +77,5 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.delivery_delay(read_fact(spark, data_dir, "response_feed"))
 
 
-def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_pages(top_level_csv(read_table(spark, data_dir, "landing_files")))
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_files")

@@ -1,9 +1,10 @@
 """Profiles and monitors of the fact table."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.hashing import row_hash
@@ -19,6 +20,7 @@ SHEET_QUESTIONS = questions_except("gender", "country", "occupation")
 
 # 2^14 registers: a standard error below 1% from 16 KB per month.
 _SKETCH_PRECISION = 14
+_SHEET_BUCKETS = 16_384
 
 
 def column_profile(fact: DataFrame, questions: Sequence[str] = QUESTIONS) -> DataFrame:
@@ -82,7 +84,10 @@ def daily_volume(fact: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return calendar.join(weeks, "event_date", "left").select(
-        "event_date", responses.alias("responses"), baseline.alias("baseline"), status.alias("status")
+        "event_date",
+        responses.alias("responses"),
+        baseline.alias("baseline"),
+        status.alias("status"),
     )
 
 
@@ -108,12 +113,13 @@ def answer_drift(fact: DataFrame) -> DataFrame:
         )
     )
     distance = F.sum(F.abs(F.col("share") - F.col("prior_share"))) / 2
+    null_share = F.sum(F.when(F.col("answer").isNull(), F.col("share")).otherwise(0))
     return (
         side_by_side.groupBy("question", "month_start")
         .agg(
             F.max("month_rows").alias("responses"),
             F.least(distance, F.lit(1.0)).alias("drift"),
-            F.sum(F.when(F.col("answer").isNull(), F.col("share")).otherwise(0)).alias("null_share"),
+            null_share.alias("null_share"),
             F.max("prior_share").alias("any_prior"),
         )
         .where(F.col("responses").isNotNull() & (F.col("any_prior") > 0))
@@ -121,13 +127,45 @@ def answer_drift(fact: DataFrame) -> DataFrame:
     )
 
 
+def breakoff_profile(fact: DataFrame) -> DataFrame:
+    """Per question, in form order: how many respondents `reached` it, `skipped` it or `broke_off`.
+
+    A response breaks off at the question after its last answer. A null before that is a skip. The
+    two call for different repairs: rewording a question, or shortening the form.
+    """
+    positions = list(enumerate(QUESTIONS, 1))
+    last = F.coalesce(*(F.when(F.isnotnull(q), n) for n, q in reversed(positions)), F.lit(0))
+    by_last_answer = fact.groupBy(last.alias("last")).agg(
+        response_count(), *(F.count(question).alias(question) for question in QUESTIONS)
+    )
+
+    def count(condition: Column, rows: Column = F.col("responses")) -> Column:
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+
+    def summary(number: int, question: str) -> Column:
+        return F.struct(
+            F.lit(number).alias("question_no"),
+            F.lit(question).alias("question"),
+            count(F.col("last") >= number - 1).alias("reached"),
+            count(F.col("last") > number, F.col("responses") - F.col(question)).alias("skipped"),
+            count(F.col("last") == number - 1).alias("broke_off"),
+        )
+
+    return (
+        by_last_answer.agg(F.array([summary(*position) for position in positions]).alias("all"))
+        .select(F.inline("all"))
+        .withColumn("breakoff_rate", F.try_divide("broke_off", "reached"))
+    )
+
+
 def distinct_profiles(fact: DataFrame) -> DataFrame:
     """About how many different sets of answers each month holds, and the whole table.
 
     One scan fills a sketch per month, and their union answers for the table.
     """
     sketch = F.hll_sketch_agg(row_hash(QUESTIONS), _SKETCH_PRECISION).alias("sketch")
-    months = fact.groupBy(utc_month("created_at").alias("month_start")).agg(response_count(), sketch)
+    month = utc_month("created_at").alias("month_start")
+    months = fact.groupBy(month).agg(response_count(), sketch)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate")
     return subtotals(months, [["month_start"]], [*totals("responses"), estimate]).select(
         F.when(F.col("all_month_start"), "all").otherwise("month").alias("scope"),
@@ -140,9 +178,13 @@ def distinct_profiles(fact: DataFrame) -> DataFrame:
 def common_sheets(fact: DataFrame, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """The answer sheets, demographics aside, that at least `min_share` of all responses hold.
 
-    Counts are exact. These questions have few answers each, so sheets repeat and tasks combine
-    them before the shuffle.
+    Counts are exact. A first pass counts responses per hash bucket of their sheet. A common sheet
+    can only lie in a bucket that is common itself. The second pass groups just those rows, so the
+    long tail of rare sheets is never shuffled.
     """
-    total = fact.agg(F.count("*")).scalar()
-    sheets = fact.groupBy(*SHEET_QUESTIONS).agg(response_count())
-    return sheets.where(F.col("responses") * min_share.denominator >= total * min_share.numerator)
+    bucket = F.pmod(row_hash(SHEET_QUESTIONS), F.lit(_SHEET_BUCKETS))
+    counts = fact.groupBy(bucket.alias("bucket")).agg(response_count()).toArrow().to_pandas()
+    min_rows = math.ceil(int(counts["responses"].sum()) * min_share)
+    common_buckets = counts["bucket"][counts["responses"] >= min_rows].tolist()
+    sheets = fact.where(bucket.isin(common_buckets)).groupBy(*SHEET_QUESTIONS).agg(response_count())
+    return sheets.where(F.col("responses") >= min_rows)

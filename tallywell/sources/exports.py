@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tallywell.functions.csv_text import is_blank, split_fields
-from tallywell.functions.times import iso_timestamp, parse_timestamp
-from tallywell.schema import RAW_COLUMNS, RAW_SCHEMA
+from tallywell.filesystem import require_replaceable
+from tallywell.functions.csv_text import is_blank
+from tallywell.functions.times import parse_timestamp
+from tallywell.schema import RAW_SCHEMA
 from tallywell.sources.folders import load_existing, numbered_lines
 
+# RFC 4180 doubles a quote, where Spark would expect a backslash before it.
+_DIALECT = {"escape": '"'}
+
 
 def read_exports(
     spark: SparkSession,
@@ -29,15 +33,9 @@ def read_exports(
     Raises `FileNotFoundError` if there is no file. With `strict_header`, a file whose header
     departs from `schema` fails the read instead of having its columns swapped.
     """
-    times = [field.name for field in schema if field.dataType == TimestampType()]
-    times_as_text = StructType(
-        [StructField(f.name, StringType()) if f.name in times else f for f in schema]
-    )
-    reader = spark.read.format("csv").schema(times_as_text)
-    reader = reader.options(header=True, escape='"', enforceSchema=not strict_header)
-    return load_existing(reader, path).withColumns(
-        {name: parse_timestamp(F.col(name), time_formats) for name in times}
-    )
+    reader = spark.read.format("csv").schema(_times_as_text(schema))
+    reader = reader.options(header=True, enforceSchema=not strict_header, **_DIALECT)
+    return _parse_times(load_existing(reader, path), schema, time_formats)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,24 +50,30 @@ def is_data_line() -> Column:
 
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One raw row per `line_text`, after the columns in `keep`."""
-    split = lines.select(*keep, split_fields(F.col("line_text")).alias("fields"))
-    return split.select(*keep, *raw_columns(F.col("fields"), range(len(RAW_COLUMNS))))
+    """One raw row per `line_text`, as `read_exports` would give it, after the columns in `keep`."""
+    fields = F.from_csv("line_text", _times_as_text(RAW_SCHEMA).toDDL(), _DIALECT)
+    rows = lines.select(*keep, fields.alias("fields")).select(*keep, "fields.*")
+    return _parse_times(rows, RAW_SCHEMA, ("iso",))
 
 
-def raw_columns(fields: Column, indexes: Sequence[Column | int]) -> list[Column]:
-    """The 17 typed raw columns, each taken from its zero-based index in an array of fields."""
-    time, *answers = (F.get(fields, index) for index in indexes)
-    values = [iso_timestamp(time), *(F.when(answer != "", answer) for answer in answers)]
-    return [value.alias(name) for value, name in zip(values, RAW_COLUMNS, strict=True)]
+def _times_as_text(schema: StructType) -> StructType:
+    return StructType(
+        [StructField(f.name, StringType()) if f.dataType == TimestampType() else f for f in schema]
+    )
+
+
+def _parse_times(rows: DataFrame, schema: StructType, formats: Sequence[str]) -> DataFrame:
+    times = [field.name for field in schema if field.dataType == TimestampType()]
+    return rows.withColumns({name: parse_timestamp(F.col(name), formats) for name in times})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder with headed RFC 4180 CSV files, leaving every value's text as it is."""
+    require_replaceable(rows, path, "csv")
     rows.write.mode("overwrite").csv(
         path,
         header=True,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **_DIALECT,
     )

@@ -1,13 +1,11 @@
 """Files as rows: whole when they are small, line by line when they are large."""
 
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywell.filesystem import qualified
+from tallywell.filesystem import input_files, qualified
 from tallywell.operators.joins import broadcast_if_small
 from tallywell.scratch import cut_lineage, stored
 
@@ -26,7 +24,7 @@ def load_existing(reader: DataFrameReader, path: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"No input at {path}") from error
-    if not rows.inputFiles():
+    if not input_files(rows):
         raise FileNotFoundError(f"No input files in {path}")
     return rows
 
@@ -42,7 +40,7 @@ def read_whole_files(
     scan = load_existing(folder_reader(spark, "binaryFile", pattern), folder)
     root = qualified(spark, folder)
     filled = scan.select(relative_path(F.col("path"), root), "length", "content")
-    listing = spark.createDataFrame(pa.table({"path": [unquote(p) for p in scan.inputFiles()]}))
+    listing = spark.createDataFrame(pa.table({"path": input_files(scan)}))
     empty = (
         listing.select(relative_path(F.col("path"), root))
         .join(filled, "file_path", "left_anti")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallywell.filesystem import require_replaceable
 from tallywell.schema import RAW_SCHEMA
 from tallywell.sources.folders import load_existing
 
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder with `rows` and return what it then holds. Nothing is shuffled."""
+    require_replaceable(rows, path, "parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

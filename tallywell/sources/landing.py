@@ -4,7 +4,7 @@ Jobs take the folder in one of two shapes:
 
 * *files*: one row per file, with `file_id`, `file_path` and the whole `file_text`.
 * *pages*: one or more rows per file, with `file_id`, `file_path`, the `header` fields, some
-  consecutive `records` as unsplit text, and the `first_record_no` of those, from 1.
+  consecutive `records` as unsplit text, their `record_count` and their `first_record_no`, from 1.
 
 A small file is a single page and needs no shuffle. A large one is read in splits and comes in
 many pages, so no task has to hold it.
@@ -35,9 +35,15 @@ WHOLE_FILE_BYTES = 32 << 20
 PAGE_RECORDS = 200
 
 
-def top_level_csv(files: DataFrame) -> DataFrame:
-    """The `.csv` files directly inside the folder; `FileNotFoundError` if there are none."""
-    taken = files.where(_is_top_level_csv())
+def csv_files(files_or_pages: DataFrame) -> DataFrame:
+    """The `.csv` files directly inside the folder."""
+    path = F.col("file_path")
+    return files_or_pages.where(path.endswith(".csv") & ~path.contains("/"))
+
+
+def require_csv_files(files_or_pages: DataFrame) -> DataFrame:
+    """The `csv_files`, or `FileNotFoundError` if there are none."""
+    taken = csv_files(files_or_pages)
     if taken.isEmpty():
         raise FileNotFoundError("The landing folder holds no CSV file")
     return taken
@@ -45,11 +51,7 @@ def top_level_csv(files: DataFrame) -> DataFrame:
 
 def survey_files(files_or_pages: DataFrame) -> DataFrame:
     """The top-level CSV files that hold responses, known by their name."""
-    return files_or_pages.where(_is_top_level_csv() & F.col("file_path").startswith("survey "))
-
-
-def _is_top_level_csv() -> Column:
-    return F.col("file_path").endswith(".csv") & ~F.col("file_path").contains("/")
+    return csv_files(files_or_pages).where(F.col("file_path").startswith("survey "))
 
 
 def read_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def to_pages(files: DataFrame) -> DataFrame:
         _header_fields(F.get("all", 0)),
         F.lit(1).cast("bigint").alias("first_record_no"),
         F.slice("all", 2, F.size("all")).alias("records"),
-    )
+    ).withColumn("record_count", F.size("records"))
 
 
 def read_pages(
@@ -83,8 +85,8 @@ def read_pages(
     large = scan.where(F.col("_metadata.file_size") > whole_file_bytes)
     if not large.isEmpty():
         lines = numbered_lines(large).select(file_path, "line_no", "line_text")
-        pages = pages.unionByName(_paginate(lines.where(_is_top_level_csv())))
-    return top_level_csv(pages)
+        pages = pages.unionByName(_paginate(csv_files(lines)))
+    return require_csv_files(pages)
 
 
 def _paginate(lines: DataFrame) -> DataFrame:
@@ -105,6 +107,7 @@ def _paginate(lines: DataFrame) -> DataFrame:
         "header",
         (F.greatest("page_no", F.lit(0)) * PAGE_RECORDS + 1).alias("first_record_no"),
         F.when(is_header, F.array()).otherwise(F.col("records")).alias("records"),
+        F.when(is_header, 0).otherwise(F.size("records")).alias("record_count"),
     )
 
 

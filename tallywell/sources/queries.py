@@ -53,12 +53,14 @@ def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's time and the UTC day of the partition that it belongs in."""
-    return read_fact(spark, data_dir).select("created_at", utc_day("created_at").alias("event_date"))
+    times = read_fact(spark, data_dir).select("created_at")
+    return times.withColumn(warehouse.DAY_COLUMN, utc_day("created_at"))
 
 
 def partition_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """March 2025 at UTC+05:30, read from only those partitions of the raw table that it touches."""
-    start, end = datetime(2025, 2, 28, 18, 30, tzinfo=UTC), datetime(2025, 3, 31, 18, 30, tzinfo=UTC)
+    start = datetime(2025, 2, 28, 18, 30, tzinfo=UTC)
+    end = datetime(2025, 3, 31, 18, 30, tzinfo=UTC)
     return as_fact(warehouse.read_time_range(spark, _loaded_raw_table(spark, data_dir), start, end))
 
 
@@ -94,5 +96,6 @@ def _loaded_raw_table(spark: SparkSession, data_dir: str) -> str:
 
 def _source_table(spark: SparkSession, data_dir: str) -> str:
     table = f"{warehouse.scratch_database(spark)}.responses"
-    warehouse.attach_parquet(spark, table, table_path(data_dir, "survey_responses"), SNAPSHOT_SCHEMA)
+    snapshot = table_path(data_dir, "survey_responses")
+    warehouse.attach_parquet(spark, table, snapshot, SNAPSHOT_SCHEMA)
     return table

@@ -7,13 +7,12 @@ Rows and bytes are handed over unchanged, and executors do all the writing.
 import io
 import math
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.filesystem import make_folder, rename, replace_file
+from tallywell.filesystem import list_files, make_folder, rename, replace_file
 from tallywell.schema import RAW_COLUMNS
 from tallywell.scratch import scratch_folder
 
@@ -70,7 +69,7 @@ def deliver_archives(
 
 def _deliver(spark: SparkSession, waiting: str, inbox: str, deliveries: int) -> Iterator[int]:
     """Files are written elsewhere and then moved, so a watcher never sees half of one."""
-    files = sorted(map(unquote, spark.read.format("binaryFile").load(waiting).inputFiles()))
+    files = list_files(spark, waiting)
     per_delivery = math.ceil(len(files) / deliveries)
     make_folder(spark, inbox)
     for delivery in range(deliveries):

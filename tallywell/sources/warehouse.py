@@ -5,14 +5,22 @@ the durable state: a session with an empty catalog attaches them again and loses
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywell.filesystem import exists, qualified
+from tallywell.filesystem import (
+    exists,
+    list_files,
+    make_folder,
+    qualified,
+    rename,
+    require_replaceable,
+)
 from tallywell.functions.times import utc_day
 from tallywell.schema import RAW_SCHEMA
 from tallywell.scratch import scratch_folder
@@ -49,7 +57,13 @@ def table_location(spark: SparkSession, table: str) -> str:
     """The folder in which a table of this name is created."""
     database, _, name = table.rpartition(".")
     found = spark.catalog.getDatabase(quoted(database or spark.catalog.currentDatabase()))
-    return f"{found.locationUri}/{name.lower()}"
+    return f"{unquote(found.locationUri)}/{name.lower()}"
+
+
+def is_detached(spark: SparkSession, table: str) -> bool:
+    """Whether a table's folder is there although the catalog does not know the table."""
+    known = spark.catalog.tableExists(quoted(table))
+    return not known and exists(spark, table_location(spark, table))
 
 
 def attach_parquet(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
@@ -58,26 +72,24 @@ def attach_parquet(spark: SparkSession, table: str, path: str, schema: StructTyp
 
 
 def create_partitioned_table(
-    spark: SparkSession, table: str, schema: StructType = RAW_SCHEMA, within: Sequence[str] = ()
+    spark: SparkSession, table: str, schema: StructType = RAW_SCHEMA
 ) -> None:
-    """Create a table of `schema` plus `event_date`, partitioned by day, unless it exists.
-
-    `within` names columns of `schema` that partition the table above the day.
-    """
+    """Create a table of `schema` plus `event_date`, partitioned by day, unless it exists."""
     if spark.catalog.tableExists(quoted(table)):
         return
     location = table_location(spark, table)
     has_files = exists(spark, location)
+    make_folder(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({schema.toDDL()}, {DAY_COLUMN} DATE) "
-        f"USING parquet PARTITIONED BY ({', '.join([*within, DAY_COLUMN])}) LOCATION :location",
+        f"USING parquet PARTITIONED BY ({DAY_COLUMN}) LOCATION :location",
         {"location": location},
     )
     if has_files:
         spark.catalog.recoverPartitions(quoted(table))
 
 
-def by_day(rows: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
+def _by_day(rows: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
     """Add `event_date` and arrange the rows for a partitioned write.
 
     Rebalancing gathers each day's rows, so that tasks do not all write to all days, and splits a
@@ -88,12 +100,12 @@ def by_day(rows: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
 
 def truncate_load(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
     """Replace all that a day-partitioned table holds, days that `rows` lack included."""
-    _insert_overwrite(by_day(rows, time_column), table, "static")
+    _insert_overwrite(_by_day(rows, time_column), table, "static")
 
 
 def replace_days(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
     """Replace the days that occur in `rows` and leave the files of all other days alone."""
-    _insert_overwrite(by_day(rows, time_column), table, "dynamic")
+    _insert_overwrite(_by_day(rows, time_column), table, "dynamic")
 
 
 def _insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
@@ -103,26 +115,38 @@ def _insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
         in_table_order.write.insertInto(quoted(table), overwrite=True)
 
 
-def replace_partition(rows: DataFrame, table: str, partition: str) -> None:
-    """Replace all that lies under one SQL partition spec, such as `load_no = 3, event_date`."""
-    spark = rows.sparkSession
-    statement = f"INSERT OVERWRITE {quoted(table)} PARTITION ({partition}) SELECT * FROM {{rows}}"
-    with session_setting(spark, _OVERWRITE_MODE, "static"):
-        spark.sql(statement, rows=rows)
-
-
 def drop_days(spark: SparkSession, table: str, days: Iterable[date | None]) -> None:
     """Remove days from a table; None is the day of the rows without a time.
 
     Dropping a partition only hides its files, which would return once the table is attached
-    again, so each day is emptied first.
+    again, so each day is first overwritten with no rows.
     """
-    fields = spark.table(quoted(table)).drop(DAY_COLUMN).schema
-    nothing = spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    for day in days:
-        partition = f"{DAY_COLUMN} = " + ("NULL" if day is None else f"'{day.isoformat()}'")
-        replace_partition(nothing, table, partition)
-        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({partition})")
+    name = quoted(table)
+    nulls = ", ".join("NULL" for column in spark.table(name).columns if column != DAY_COLUMN)
+    with session_setting(spark, _OVERWRITE_MODE, "static"):
+        for day in days:
+            partition = f"{DAY_COLUMN} = " + ("NULL" if day is None else f"'{day.isoformat()}'")
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")
+
+
+def prepare_days(rows: DataFrame, folder: str, time_column: str = TIME_COLUMN) -> None:
+    """Replace a folder with `rows`, laid out like a day-partitioned table, for `adopt_days`."""
+    writer = _by_day(rows, time_column).write.partitionBy(DAY_COLUMN)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def adopt_days(spark: SparkSession, folder: str, table: str) -> None:
+    """Append to a table by moving prepared files into it, which is safe to repeat."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").collect()
+    location = {row.col_name: row.data_type for row in details}["Location"]
+    for file in list_files(spark, folder):
+        _, day, name = file.rsplit("/", 2)
+        if not exists(spark, f"{location}/{day}"):
+            rename(spark, f"{folder}/{day}", f"{location}/{day}")
+        elif not exists(spark, f"{location}/{day}/{name}"):
+            rename(spark, file, f"{location}/{day}/{name}")
+    spark.catalog.recoverPartitions(quoted(table))
 
 
 def read_time_range(
@@ -151,5 +175,6 @@ def materialize_table(rows: DataFrame, name: str) -> DataFrame:
     """Store a snapshot of `rows` as a table, in place of the earlier one, and return the table."""
     spark = rows.sparkSession
     location = table_location(spark, name)
+    require_replaceable(rows, location, "parquet")
     rows.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=location)
     return spark.table(quoted(name))

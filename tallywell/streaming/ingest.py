@@ -66,9 +66,8 @@ def score_messages(messages: DataFrame, model: AnswerModel) -> DataFrame:
 
     `outreach` flags stressed people who are less likely to get treatment than not.
     """
-    scored = messages.where(~F.col("withdrawn").eqNullSafe(True)).withColumn(
-        "probability", model.probability("Yes")
-    )
+    responses = messages.where(~F.col("withdrawn").eqNullSafe(True))
+    scored = model.with_probability(responses, "Yes", "probability")
     outreach = is_yes("growing_stress") & (F.col("probability") < OUTREACH_BELOW)
     return scored.select(
         "message_id",

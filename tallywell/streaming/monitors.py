@@ -112,7 +112,7 @@ def start_treatment_gap(
     """Keep each country's treatment gap over the responses that currently stand.
 
     Any response may be amended at any time, so the standing message of each is kept in a merged
-    table under `state_dir`, beside the checkpoint. Every bucket of that table has its own subtotals,
+    table under `state_dir`, beside the checkpoint. Every bucket of that table has its subtotals,
     and a batch recounts only the buckets it touched. Recounting, unlike adding up differences, is
     harmless to repeat.
     """

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallywell.schema import FEED_SCHEMA, SNAPSHOT_SCHEMA, as_fact
+from tallywell.session import session_setting
 from tallywell.sources.archives import archive_id
 
 # A backlog is worked off in batches of at most this much input, not in one go.
 BATCH_BYTES = 256 << 30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -54,4 +56,7 @@ def start_query(
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint_dir).start()
+    # A query keeps the settings it starts with. By default it would start a task per new file.
+    spark = stream.sparkSession
+    with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return writer.option("checkpointLocation", checkpoint_dir).start()
