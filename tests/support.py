@@ -3,9 +3,13 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -128,6 +132,24 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(table, expected)
 
 
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stop_at(module: ModuleType, function: str, call: int = 1) -> Iterator[None]:
+    """Raise `Stopped` in place of a module's n-th call of a function."""
+    original, calls = getattr(module, function), count(1)
+
+    def fail_or_run(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(module, function, fail_or_run):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()
