@@ -26,11 +26,13 @@ _EXIT_STATUS = {
 
 _OPTION_HELP = {
     "batch": "Parquet file or folder of feed messages",
+    "codebook": "Parquet table of question, spelling and answer",
     "csv": "CSV file, glob, or folder that holds only exports",
     "data": "dataset folder",
     "database": "catalog database of the raw table and the models",
     "downloads": "folder of ZIP archives",
     "every": "keep running, with a batch this often, such as '1 minute'; else stop when caught up",
+    "extract": "folder for the CSV files",
     "inbox": "folder to watch",
     "lake": "Parquet folder of the latest snapshot",
     "landing": "folder of CSV files",

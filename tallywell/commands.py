@@ -11,15 +11,16 @@ from tallywell.catalogue import all_queries
 from tallywell.learning.treatment import train_and_score
 from tallywell.operators.checks import DataTestError
 from tallywell.operators.relational import row_count, table_row_counts
-from tallywell.plans import feed_merge, intake, models, refresh
+from tallywell.plans import feed_merge, intake, marts, models, refresh
 from tallywell.plans.validated_load import load_validated_files
 from tallywell.quality import exports, files
+from tallywell.reports import extracts
 from tallywell.schema import FEED_SCHEMA, as_fact
 from tallywell.sources import warehouse
 from tallywell.sources.exports import read_export_lines
 from tallywell.sources.lake import read_lake, replace_parquet
 from tallywell.sources.landing import read_files, read_pages, survey_files
-from tallywell.streaming import ingest, monitors
+from tallywell.streaming import ingest, live_gap, monitors
 from tallywell.streaming.watch import watch_archives, watch_feed, watch_responses
 
 
@@ -142,14 +143,33 @@ def row_counts(spark: SparkSession, database: str) -> DataFrame:
     names = [f"{database}.{table.name}" for table in listed if not table.isTemporary]
     if not names:
         raise FileNotFoundError(f"The database {database} holds no table")
-    return table_row_counts({name: spark.table(warehouse.quoted(name)) for name in names})
+    return table_row_counts({name: warehouse.read_named(spark, name) for name in names})
+
+
+def publish_dashboard(
+    spark: SparkSession, database: str, codebook: str | None = None
+) -> DataFrame:
+    """Store the dashboard's tables from the fact table, standardized if a codebook is given."""
+    fact = _fact_table(spark, database)
+    if codebook is not None:
+        fact = marts.publish_standardized(fact, spark.read.parquet(codebook), database)
+    return table_row_counts(marts.publish_dashboard(fact, database))
+
+
+def publish_star(spark: SparkSession, database: str) -> DataFrame:
+    """Store the fact table again as a star schema of two dimensions and their keys."""
+    return table_row_counts(marts.publish_star(_fact_table(spark, database), database)._asdict())
+
+
+def publish_extract(spark: SparkSession, database: str, extract: str) -> DataFrame:
+    """Write the fact table's public counts as CSV, with no group of fewer than ten."""
+    return row_count(extracts.publish_extract(_fact_table(spark, database), extract))
 
 
 def merge_feed(spark: SparkSession, batch: str, output: str, quarantine: str) -> DataFrame:
     """Merge a Parquet batch of feed messages into the table of current responses."""
-    messages = as_fact(read_lake(spark, batch, FEED_SCHEMA))
-    feed_merge.merge_feed(messages, output, quarantine)
-    return row_count(feed_merge.current_responses(spark, output, messages.schema))
+    feed_merge.merge_feed(as_fact(read_lake(spark, batch, FEED_SCHEMA)), output, quarantine)
+    return row_count(feed_merge.current_responses(spark, output))
 
 
 def train_model(spark: SparkSession, lake: str, model: str, test_from: str) -> None:
@@ -190,7 +210,7 @@ def stream_gap(
     spark: SparkSession, inbox: str, output: str, state: str, every: str | None = None
 ) -> None:
     """Keep each country's treatment gap current as feed messages arrive."""
-    monitors.start_treatment_gap(watch_feed(spark, inbox), output, state, every).awaitTermination()
+    live_gap.start_treatment_gap(watch_feed(spark, inbox), output, state, every).awaitTermination()
 
 
 def stream_stress(
@@ -216,6 +236,11 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     return rows if output is None else replace_parquet(rows, output)
 
 
+def _fact_table(spark: SparkSession, database: str) -> DataFrame:
+    models.open_database(spark, database)
+    return models.read_model(spark, database, "mart")
+
+
 def _in_database(spark: SparkSession, table: str) -> str:
     if database := table.rpartition(".")[0]:
         warehouse.create_database(spark, database)

@@ -39,6 +39,11 @@ def is_untreated() -> Column:
     return is_yes("growing_stress") & (F.col("treatment") == "No")
 
 
+def is_withdrawal() -> Column:
+    """Whether a feed message withdraws its response. Null means that it does not."""
+    return F.col("withdrawn").eqNullSafe(True)
+
+
 def symptom_score() -> Column:
     """The number of `SYMPTOM_SIGNS` that a response shows; null if it skips any of them."""
     return sum((F.col(question) == sign).cast("int") for question, sign in SYMPTOM_SIGNS.items())

@@ -3,83 +3,95 @@
 The later message always wins, and withdrawals stay in the table for `current_responses` to hide.
 So the table does not depend on how messages are batched, ordered or repeated.
 
-A merge rewrites only the buckets that its batch touches. Neighbouring ids share a bucket, which
-keeps a batch of recent responses to a few. The new buckets are written aside in full
-before they replace the old ones, and the next merge completes a replacement that was cut short.
+The table is partitioned into ranges of ids, and a merge rewrites only the ranges that its batch
+touches. They are written aside in full before they replace the old ones, and the next merge
+completes a replacement that was cut short.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallywell.filesystem import exists, make_folder, rename, touch
+from tallywell.functions.answers import is_withdrawal
+from tallywell.functions.statistics import clamp
 from tallywell.operators.checks import check_not_null
 from tallywell.operators.grouping import latest_per_key
+from tallywell.operators.joins import broadcast_if_small
 from tallywell.operators.relational import filter_not_null
-from tallywell.schema import MESSAGE_ORDER
+from tallywell.schema import MESSAGE_ORDER, QUESTIONS
 from tallywell.sources.lake import replace_parquet, replace_partitions
 from tallywell.sources.message_log import append_new_messages
 
-BUCKET = "id_bucket"
-
-# These two fix the layout of stored tables. Changing them calls for a replay of the feed.
-_IDS_PER_RANGE = 1 << 20
-_BUCKETS = 1024
+ROWS_PER_RANGE = 4_000_000
 
+# Ranges beyond this many share partitions, which keeps the table listable whatever the ids are.
+_MAX_PARTITIONS = 1 << 16
+_SCHEMA = (
+    "response_id bigint, message_id bigint, received_at timestamp, withdrawn boolean, "
+    f"created_at timestamp, {' string, '.join(QUESTIONS)} string, id_range int"
+)
 # Readers of the table pass over names that start with an underscore.
-_PENDING = "_merge/pending"
+_LAYOUT, _PENDING = "_merge/layout", "_merge/pending"
 
 
-def merge_feed(batch: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Merge a batch of messages, and set aside those that name no response."""
+def merge_feed(
+    batch: DataFrame, table_dir: str, quarantine_dir: str, rows_per_range: int = ROWS_PER_RANGE
+) -> None:
+    """Insert, update and withdraw a batch's responses. Messages that name none are set aside."""
+    spark = batch.sparkSession
     append_new_messages(check_not_null(batch, "response_id"), quarantine_dir)
-    merge_messages(batch, table_dir)
+    make_folder(spark, table_dir)
+    _apply_pending(spark, table_dir)
+    messages = filter_not_null(batch, "response_id")
+    if messages.isEmpty():
+        return
 
+    incoming = messages.withColumn("id_range", _id_range(messages, table_dir, rows_per_range))
+    touched = [row.id_range for row in incoming.select("id_range").distinct().collect()]
+    stored = _read(spark, table_dir).where(F.col("id_range").isin(touched))
+    replace_parquet(_merged(stored, incoming), f"{table_dir}/{_PENDING}")
+    touch(spark, f"{table_dir}/{_PENDING}/_COMPLETE")
+    _apply_pending(spark, table_dir)
 
-def merge_messages(batch: DataFrame, table_dir: str) -> list[int]:
-    """Insert, update and withdraw the batch's responses. Returns the buckets it touched."""
-    spark = batch.sparkSession
-    _apply_pending(spark, table_dir, batch.schema)
-    bucket = F.pmod(F.expr(f"response_id DIV {_IDS_PER_RANGE}"), F.lit(_BUCKETS)).cast("int")
-    incoming = filter_not_null(batch, "response_id").withColumn(BUCKET, bucket)
-    touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
-    if touched:
-        contenders = incoming.unionByName(_read(spark, table_dir, batch.schema, touched))
-        standing = latest_per_key(contenders, ["response_id"], MESSAGE_ORDER)
-        replace_parquet(standing.hint("rebalance", BUCKET), f"{table_dir}/{_PENDING}")
-        touch(spark, f"{table_dir}/{_PENDING}/_COMPLETE")
-        _apply_pending(spark, table_dir, batch.schema)
-    return touched
-
-
-def current_responses(
-    spark: SparkSession, table_dir: str, schema: StructType, buckets: Sequence[int] | None = None
-) -> DataFrame:
-    """The responses that are not withdrawn, in all buckets or the given ones.
-
-    `schema` is that of the merged batches.
-    """
-    standing = _read(spark, table_dir, schema, buckets)
-    return standing.where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
-
-
-def _read(
-    spark: SparkSession, table_dir: str, schema: StructType, buckets: Sequence[int] | None
-) -> DataFrame:
-    make_folder(spark, table_dir)
-    rows = spark.read.schema(_with_bucket(schema)).parquet(table_dir)
-    return rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))
+
+def current_responses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The responses that are not withdrawn, each with the message that it comes from."""
+    return _read(spark, table_dir).where(~is_withdrawal()).drop("withdrawn", "id_range")
+
+
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(folder)
 
 
-def _apply_pending(spark: SparkSession, table_dir: str, schema: StructType) -> None:
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows that no message challenges are copied; a small batch spares them the shuffle."""
+
+    def winners(messages: DataFrame) -> DataFrame:
+        latest = latest_per_key(messages, ["response_id"], MESSAGE_ORDER)
+        return latest.hint("rebalance", "id_range")
+
+    if stored.isEmpty():
+        return winners(incoming)
+    ids = broadcast_if_small(incoming.select("response_id").distinct())
+    contenders = incoming.unionByName(stored.join(ids, "response_id", "left_semi"))
+    return stored.join(ids, "response_id", "left_anti").unionByName(winners(contenders))
+
+
+def _id_range(messages: DataFrame, table_dir: str, rows_per_range: int) -> Column:
+    """A response's partition. How far apart the first batch's ids lie fixes the ranges' width."""
+    spark, layout = messages.sparkSession, f"{table_dir}/{_LAYOUT}"
+    if not exists(spark, f"{layout}/_COMPLETE"):
+        quartiles = F.percentile_approx(F.col("response_id").cast("double"), [0.25, 0.75])
+        spacing = (quartiles[1] - quartiles[0]) / (F.count("*") / 2)
+        width = clamp(spacing * rows_per_range, rows_per_range, 2.0**62).cast("bigint")
+        replace_parquet(messages.agg(width.alias("width")), layout)
+        touch(spark, f"{layout}/_COMPLETE")
+    stored_width = spark.read.schema("width bigint").parquet(layout).first().width
+    return F.pmod(F.expr(f"response_id DIV {stored_width}"), F.lit(_MAX_PARTITIONS)).cast("int")
+
+
+def _apply_pending(spark: SparkSession, table_dir: str) -> None:
     pending = f"{table_dir}/{_PENDING}"
     if exists(spark, f"{pending}/_COMPLETE"):
-        buckets = spark.read.schema(_with_bucket(schema)).parquet(pending)
-        replace_partitions(buckets, table_dir, BUCKET)
+        replace_partitions(_read(spark, pending), table_dir, "id_range")
         rename(spark, f"{pending}/_COMPLETE", f"{pending}/_APPLIED")
-
-
-def _with_bucket(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(BUCKET, IntegerType())])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywell.functions.answers import is_withdrawal
 from tallywell.operators.grouping import latest_per_key
 from tallywell.operators.relational import filter_not_null
 from tallywell.schema import FACT_COLUMNS
@@ -33,7 +34,7 @@ def response_history(feed: DataFrame) -> DataFrame:
         latest_per_key(messages, version, ["message_id"])
         .join(minutes, chunk)
         .withColumn("valid_to", F.coalesce(next_in_minute, "next_start"))
-        .where(~F.col("withdrawn").eqNullSafe(True))
+        .where(~is_withdrawal())
         .withColumnRenamed("received_at", "valid_from")
         .select("response_id", "message_id", "valid_from", "valid_to", *FACT_COLUMNS)
     )

@@ -12,6 +12,9 @@ from tallywell.operators.grouping import answer_counts
 from tallywell.operators.joins import look_up_answers
 from tallywell.operators.keys import attach_key, build_dimension
 from tallywell.plans.models import relation
+from tallywell.reports.breakdowns import treatment_gap
+from tallywell.reports.rollups import dashboard_cube
+from tallywell.reports.trends import stress_trend
 from tallywell.schema import DEMOGRAPHICS, FACT_COLUMNS, QUESTIONS, questions_except
 from tallywell.sources.warehouse import materialize_table, materialize_view, quoted
 
@@ -46,6 +49,24 @@ def publish_daily_summary(fact: DataFrame, database: str) -> DataFrame:
     return materialize_table(summary, f"{database}.daily_answers")
 
 
+def publish_cube(fact: DataFrame, database: str) -> DataFrame:
+    """Store the headline measures under every combination of filters as `dashboard_cube`."""
+    return materialize_table(dashboard_cube(fact), f"{database}.dashboard_cube")
+
+
+def publish_dashboard(fact: DataFrame, database: str) -> dict[str, DataFrame]:
+    """Store all the tables that the dashboard imports, and return them by name."""
+    reports = {
+        "stress_trend": stress_trend(fact),
+        "treatment_gap": treatment_gap(fact, ["country", "occupation"]),
+    }
+    return {
+        "daily_answers": publish_daily_summary(fact, database),
+        "dashboard_cube": publish_cube(fact, database),
+        **{name: materialize_table(rows, f"{database}.{name}") for name, rows in reports.items()},
+    }
+
+
 def publish_monthly_gap(spark: SparkSession, database: str) -> DataFrame:
     """Publish the treatment gap per UTC month as `monthly_gap`, a view of the fact table."""
     select = f"""

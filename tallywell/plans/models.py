@@ -15,8 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywell.operators.checks import check_not_null, check_unique
 from tallywell.operators.relational import literal_rows
 from tallywell.schema import FACT_COLUMNS, FACT_SCHEMA, as_fact, response_renames
-from tallywell.sources import warehouse
-from tallywell.sources.warehouse import materialize_table, materialize_view, quoted
+from tallywell.sources.warehouse import (
+    attach_parquet,
+    create_database,
+    create_partitioned_table,
+    is_detached,
+    materialize_table,
+    materialize_view,
+    quoted,
+    read_named,
+    table_location,
+)
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +70,7 @@ def relation(database: str, model: str) -> str:
 
 def read_model(spark: SparkSession, database: str, model: str) -> DataFrame:
     """A published model."""
-    return spark.table(quoted(relation(database, model)))
+    return read_named(spark, relation(database, model))
 
 
 def open_database(spark: SparkSession, database: str) -> None:
@@ -69,13 +78,13 @@ def open_database(spark: SparkSession, database: str) -> None:
 
     With a persistent metastore there is nothing to attach.
     """
-    warehouse.create_database(spark, database)
-    if warehouse.is_detached(spark, raw_table(database)):
-        warehouse.create_partitioned_table(spark, raw_table(database))
+    create_database(spark, database)
+    if is_detached(spark, raw_table(database)):
+        create_partitioned_table(spark, raw_table(database))
         build_staging(spark, database)
     mart = relation(database, "mart")
-    if warehouse.is_detached(spark, mart):
-        warehouse.attach_parquet(spark, mart, warehouse.table_location(spark, mart), FACT_SCHEMA)
+    if is_detached(spark, mart):
+        attach_parquet(spark, mart, table_location(spark, mart), FACT_SCHEMA)
 
 
 def fact_projection(staging: DataFrame) -> DataFrame:
@@ -85,11 +94,10 @@ def fact_projection(staging: DataFrame) -> DataFrame:
 
 def build_staging(spark: SparkSession, database: str) -> DataFrame:
     """Publish the raw table's response columns as a view, hiding its partition columns."""
-    source = quoted(raw_table(database))
-    if not spark.catalog.tableExists(source):
-        raise FileNotFoundError(f"There is no table {raw_table(database)} to build on")
-    columns = ", ".join(map(quoted, response_renames(spark.table(source).columns, FACT_COLUMNS)))
-    return materialize_view(spark, f"SELECT {columns} FROM {source}", relation(database, "staging"))
+    source = raw_table(database)
+    columns = response_renames(read_named(spark, source).columns, FACT_COLUMNS)
+    select = f"SELECT {', '.join(map(quoted, columns))} FROM {quoted(source)}"
+    return materialize_view(spark, select, relation(database, "staging"))
 
 
 def build_mart(spark: SparkSession, database: str) -> DataFrame:

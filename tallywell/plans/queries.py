@@ -14,7 +14,7 @@ from tallywell.schema import SNAPSHOT_SCHEMA, as_raw
 from tallywell.scratch import scratch_folder
 from tallywell.sources import warehouse
 from tallywell.sources.dataset import read_fact, read_table, table_path
-from tallywell.sources.landing import to_pages
+from tallywell.sources.landing import to_spread_pages
 from tallywell.sources.replay import restore_archives, restore_exports
 from tallywell.sources.warehouse import scratch_database
 
@@ -40,7 +40,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed survey files of all form versions into one schema."""
-    pages = to_pages(read_table(spark, data_dir, "landing_files"))
+    pages = to_spread_pages(read_table(spark, data_dir, "landing_files"))
     return intake.load_by_name(pages, scratch_folder(spark))
 
 
@@ -154,8 +154,7 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = F.timestamp_micros(F.lit(median or 0))
     for half in (F.col("received_at") <= halfway, F.col("received_at") > halfway):
         feed_merge.merge_feed(feed.where(half), f"{work}/responses", f"{work}/quarantine")
-    current = feed_merge.current_responses(spark, f"{work}/responses", feed.schema)
-    return current.select("response_id", *current.drop("response_id", feed_merge.BUCKET).columns)
+    return feed_merge.current_responses(spark, f"{work}/responses")
 
 
 def response_history(spark: SparkSession, data_dir: str) -> DataFrame:

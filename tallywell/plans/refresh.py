@@ -41,7 +41,7 @@ def load_raw_table(spark: SparkSession, lake_path: str, table: str) -> DataFrame
     responses = read_lake(spark, lake_path)
     warehouse.create_partitioned_table(spark, table)
     warehouse.truncate_load(responses, table)
-    return spark.table(warehouse.quoted(table))
+    return warehouse.read_named(spark, table)
 
 
 def continue_refresh(
@@ -81,7 +81,7 @@ def full_refresh(
     touch(spark, f"{lake_path}/{_LAKE_MARKER}")
     continue_refresh(spark, lake_path, database)
     table = models.raw_table(database)
-    log.info("%s holds %d rows", table, spark.table(warehouse.quoted(table)).count())
+    log.info("%s holds %d rows", table, warehouse.read_named(spark, table).count())
     return models.read_model(spark, database, "mart")
 
 
@@ -118,7 +118,7 @@ def refresh_changed_days(snapshot: DataFrame, table: str) -> DataFrame:
         .when(F.col("unchanged"), "kept")
         .otherwise("rewritten")
     )
-    days = compare_days(spark.table(warehouse.quoted(table)), new, warehouse.TIME_COLUMN)
+    days = compare_days(warehouse.read_named(spark, table), new, warehouse.TIME_COLUMN)
     plan = cut_lineage(days.withColumn("refresh_action", action).drop("unchanged"))
 
     if to_write := day_numbers(plan.where(F.col("refresh_action").isin("added", "rewritten"))):
@@ -165,7 +165,7 @@ def reconcile_layers(spark: SparkSession, lake_path: str, database: str) -> Data
 def _all_layers(spark: SparkSession, lake_path: str, database: str) -> DataFrame:
     contents = (
         read_lake(spark, lake_path),
-        spark.table(warehouse.quoted(models.raw_table(database))),
+        warehouse.read_named(spark, models.raw_table(database)),
         models.read_model(spark, database, "staging"),
         models.read_model(spark, database, "mart"),
     )

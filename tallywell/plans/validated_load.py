@@ -11,13 +11,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.filesystem import exists, make_folder, touch
+from tallywell.filesystem import exists, touch
 from tallywell.operators.joins import broadcast_if_small
+from tallywell.operators.relational import literal_rows
 from tallywell.quality.files import data_lines, file_verdicts, measure_files
 from tallywell.scratch import cut_lineage
 from tallywell.sources.exports import parse_lines
 from tallywell.sources.lake import replace_parquet
-from tallywell.sources.landing import survey_files
+from tallywell.sources.landing import small_and_large, survey_files
 from tallywell.sources.warehouse import adopt_days, create_partitioned_table, prepare_days
 
 
@@ -25,7 +26,6 @@ def load_validated_files(files: DataFrame, table: str, state_dir: str) -> DataFr
     """Check the new survey files, add the passing ones to `table`, and return all verdicts."""
     spark = files.sparkSession
     create_partitioned_table(spark, table)
-    make_folder(spark, f"{state_dir}/verdicts")
     load_no = next(n for n in count(1) if not exists(spark, f"{state_dir}/_PREPARED_{n}"))
     if load_no > 1:
         adopt_days(spark, f"{state_dir}/rows/{load_no - 1}", table)
@@ -37,20 +37,27 @@ def load_validated_files(files: DataFrame, table: str, state_dir: str) -> DataFr
     verdicts = replace_parquet(verdicts, f"{state_dir}/verdicts/load_no={load_no}")
 
     passing = broadcast_if_small(verdicts.where(F.col("status") == "loaded").select("file_id"))
-    lines = files.join(passing, "file_id", "left_semi").select(
-        F.explode(data_lines(F.col("file_text"))).alias("line_text")
-    )
-    prepare_days(parse_lines(lines), f"{state_dir}/rows/{load_no}")
+    rows = _responses_in(files.join(passing, "file_id", "left_semi"))
+    prepare_days(rows, f"{state_dir}/rows/{load_no}")
     touch(spark, f"{state_dir}/_PREPARED_{load_no}")
 
     adopt_days(spark, f"{state_dir}/rows/{load_no}", table)
-    return _read_verdicts(files, state_dir, load_no).drop("digest", "load_no")
+    return _read_verdicts(files, state_dir, load_no).drop("digest")
+
+
+def _responses_in(files: DataFrame) -> DataFrame:
+    """The files' typed rows. The lines of a large file are dealt out before they are parsed."""
+    lines = F.posexplode(data_lines(F.col("file_text"))).alias("no", "line_text")
+    small, large = (part.select("file_id", lines) for part in small_and_large(files))
+    return parse_lines(small.union(large.hint("rebalance", "file_id", "no")))
 
 
-def _read_verdicts(files: DataFrame, state_dir: str, up_to_load_no: int) -> DataFrame:
+def _read_verdicts(files: DataFrame, state_dir: str, last_load_no: int) -> DataFrame:
     schema = (
         f"file_id {files.schema['file_id'].dataType.simpleString()}, status string, "
-        "data_rows bigint, ragged_rows bigint, digest string, load_no int"
+        "data_rows bigint, ragged_rows bigint, digest string"
     )
-    verdicts = files.sparkSession.read.schema(schema).parquet(f"{state_dir}/verdicts")
-    return verdicts.where(F.col("load_no") <= up_to_load_no)
+    folders = [f"{state_dir}/verdicts/load_no={n}" for n in range(1, last_load_no + 1)]
+    if not folders:
+        return literal_rows(files.sparkSession, [], schema)
+    return files.sparkSession.read.schema(schema).parquet(*folders)

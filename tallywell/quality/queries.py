@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.quality import exports, feed, files, responses
 from tallywell.sources.dataset import read_fact, read_table
-from tallywell.sources.landing import csv_files, require_csv_files, survey_files, to_pages
+from tallywell.sources.landing import (
+    csv_files,
+    require_csv_files,
+    survey_files,
+    to_pages,
+    to_spread_pages,
+)
 
 
 def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +25,7 @@ def csv_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred column types of each CSV in the landing folder."""
-    return files.infer_column_types(to_pages(require_csv_files(_landed(spark, data_dir))))
+    return files.infer_column_types(to_spread_pages(require_csv_files(_landed(spark, data_dir))))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

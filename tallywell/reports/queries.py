@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywell.plans.marts import publish_cube
 from tallywell.reports import breakdowns, extracts, rollups, trends
 from tallywell.scratch import scratch_folder
 from tallywell.sources.dataset import read_fact, read_table
-from tallywell.sources.warehouse import materialize_table, scratch_database
+from tallywell.sources.warehouse import scratch_database
 
 
 def response_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def symptom_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the headline measures for every combination of the dashboard's filters."""
-    cube = rollups.dashboard_cube(read_fact(spark, data_dir))
-    return materialize_table(cube, f"{scratch_database(spark)}.dashboard_cube")
+    return publish_cube(read_fact(spark, data_dir), scratch_database(spark))
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.filesystem import hadoop_path
 
+# Small row groups let many tasks share the reading of what one task wrote.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -48,7 +51,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

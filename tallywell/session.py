@@ -15,25 +15,37 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_CLUSTER_SETTINGS = {
+    # The live treatment gap remembers every response: keep state on disk and upload only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # A local file is cheap to open, so even one of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A local disk lists a year of day folders faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever cluster `spark-submit` names, with `settings` on top of ours."""
-    builder = SparkSession.builder.appName("tallywell")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return _session({**_CLUSTER_SETTINGS, **(settings or {})})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine and small files."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": str(cores),
-            # A local disk lists a year of day folders faster than a listing job starts.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            **(settings or {}),
-        }
-    )
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session({**_LOCAL_SETTINGS, **sized, **(settings or {})})
+
+
+def _session(settings: Mapping[str, str]) -> SparkSession:
+    builder = SparkSession.builder.appName("tallywell")
+    return builder.config(map={**_SETTINGS, **settings}).getOrCreate()
 
 
 @contextmanager

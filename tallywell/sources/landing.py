@@ -31,7 +31,9 @@ from tallywell.sources.folders import (
     relative_path,
 )
 
+# Above these sizes, a file in a folder is read in splits and a text in a table is spread.
 WHOLE_FILE_BYTES = 32 << 20
+LARGE_TEXT_BYTES = 4 << 20
 PAGE_RECORDS = 200
 
 
@@ -75,6 +77,37 @@ def to_pages(files: DataFrame) -> DataFrame:
     ).withColumn("record_count", F.size("records"))
 
 
+def small_and_large(
+    files: DataFrame, large_bytes: int = LARGE_TEXT_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The *files* that one task can well work through, and those whose records need spreading."""
+    large = F.octet_length("file_text") > large_bytes
+    return files.where(~large), files.where(large)
+
+
+def to_spread_pages(files: DataFrame, large_bytes: int = LARGE_TEXT_BYTES) -> DataFrame:
+    """Like `to_pages`, but a large file is cut into pages that are dealt out over tasks.
+
+    This scans the files twice, which pays where every field of every record is worked on.
+    """
+
+    def page(start: Column) -> Column:
+        """`slice` would walk the array from its beginning for every page."""
+        indexes = F.sequence(start, start + PAGE_RECORDS - 1)
+        return F.array_compact(F.transform(indexes, lambda index: F.get("records", index)))
+
+    small, large = map(to_pages, small_and_large(files, large_bytes))
+    last = F.greatest(F.col("record_count") - 1, F.lit(0))
+    cuts = F.transform(F.sequence(F.lit(0), last, F.lit(PAGE_RECORDS)), page)
+    pages = (
+        large.select("file_id", "file_path", "header", F.posexplode(cuts).alias("no", "records"))
+        .hint("rebalance", "file_id", "no")
+        .withColumn("first_record_no", F.col("no") * PAGE_RECORDS + 1)
+        .withColumn("record_count", F.size("records"))
+    )
+    return small.unionByName(pages.drop("no"))
+
+
 def read_pages(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def append_new_messages(batch: DataFrame, folder: str) -> None:
     if stored_weeks := sorted(week for week in weeks if exists(spark, week)):
         stored = spark.read.schema(f"message_id bigint, {_DAY} date").parquet(*stored_weeks)
         known = stored.where(F.col(_DAY).isin([row[_DAY] for row in days])).join(
-            broadcast_if_small(batch.select("message_id")), "message_id", "left_semi"
+            broadcast_if_small(batch.select("message_id").distinct()), "message_id", "left_semi"
         )
         fresh = fresh.join(known, "message_id", "left_anti")
     fresh.hint("rebalance", _WEEK).write.mode("append").partitionBy(_WEEK).parquet(folder)

@@ -66,7 +66,7 @@ def partition_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current snapshot, read by a catalog name instead of a path."""
-    return spark.table(_source_table(spark, data_dir))
+    return warehouse.read_named(spark, _source_table(spark, data_dir))
 
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:

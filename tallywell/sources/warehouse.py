@@ -37,6 +37,13 @@ def quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def read_named(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view by name; `FileNotFoundError` if the catalog has none."""
+    if not spark.catalog.tableExists(quoted(name)):
+        raise FileNotFoundError(f"There is no table {name}")
+    return spark.table(quoted(name))
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent, by default in the session's warehouse folder."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quoted(name)}"

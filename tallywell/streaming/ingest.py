@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywell.functions.answers import is_yes
+from tallywell.functions.answers import is_withdrawal, is_yes
 from tallywell.functions.times import utc_day
 from tallywell.learning.answer_model import AnswerModel
 from tallywell.quality.feed import arrival_status
@@ -66,8 +66,7 @@ def score_messages(messages: DataFrame, model: AnswerModel) -> DataFrame:
 
     `outreach` flags stressed people who are less likely to get treatment than not.
     """
-    responses = messages.where(~F.col("withdrawn").eqNullSafe(True))
-    scored = model.with_probability(responses, "Yes", "probability")
+    scored = model.with_probability(messages.where(~is_withdrawal()), "Yes", "probability")
     outreach = is_yes("growing_stress") & (F.col("probability") < OUTREACH_BELOW)
     return scored.select(
         "message_id",

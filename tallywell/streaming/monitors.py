@@ -1,8 +1,7 @@
-"""Streams that keep a small stored result current after every batch.
+"""Stress monitors, which keep a small stored result current after every batch.
 
-The stress monitors hold one counter row per country and day in Spark's state store. That state
-grows with the calendar and not with the responses, so it needs no watermark, and a row counts
-however late it is.
+They hold one row of counts per country and day in Spark's state store. That state grows with the
+calendar and not with the responses, so it needs no watermark, and a row counts however late it is.
 """
 
 from fractions import Fraction
@@ -12,20 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywell.functions.answers import is_yes
-from tallywell.functions.measures import (
-    gap_counts,
-    gap_rate,
-    response_count,
-    stress_counts,
-    stress_rate,
-    totals,
-)
+from tallywell.functions.measures import response_count, stress_counts, stress_rate, totals
 from tallywell.functions.times import utc_day
-from tallywell.operators.relational import literal_rows
-from tallywell.plans.feed_merge import BUCKET, current_responses, merge_messages
-from tallywell.schema import MESSAGE_ORDER
 from tallywell.scratch import stored
-from tallywell.sources.lake import replace_parquet, replace_partitions
+from tallywell.sources.lake import replace_parquet
 from tallywell.streaming.watch import start_query
 
 ALERT_WINDOW_DAYS = 14
@@ -104,42 +93,3 @@ def standing_alerts(
         .withColumn("baseline_rate", F.col("base_stressed") / F.col("base_answered"))
         .drop("base_answered", "base_stressed")
     )
-
-
-def start_treatment_gap(
-    feed: DataFrame, result_dir: str, state_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep each country's treatment gap over the responses that currently stand.
-
-    Any response may be amended at any time, so the standing message of each is kept in a merged
-    table under `state_dir`, beside the checkpoint. Every bucket of that table has its subtotals,
-    and a batch recounts only the buckets it touched. Recounting, unlike adding up differences, is
-    harmless to repeat.
-    """
-    messages = feed.select(
-        "response_id", *MESSAGE_ORDER, "withdrawn", "country", "growing_stress", "treatment"
-    )
-    table_dir, subtotal_dir = f"{state_dir}/responses", f"{state_dir}/subtotals"
-
-    def update(batch: DataFrame, _batch_no: int) -> None:
-        spark = batch.sparkSession
-        touched = merge_messages(batch, table_dir)
-        # A bucket whose responses are all withdrawn still has to replace its old subtotals.
-        even_if_empty = literal_rows(spark, zip(touched), f"{BUCKET} int")
-        recounted = (
-            current_responses(spark, table_dir, batch.schema, touched)
-            .unionByName(even_if_empty, allowMissingColumns=True)
-            .groupBy("country", BUCKET)
-            .agg(F.count("response_id").alias("responses"), *gap_counts())
-        )
-        replace_partitions(recounted, subtotal_dir, BUCKET)
-        countries = (
-            spark.read.schema(recounted.schema)
-            .parquet(subtotal_dir)
-            .where(F.col("responses") > 0)
-            .groupBy("country")
-            .agg(*totals("responses", "at_risk", "untreated"))
-        )
-        replace_parquet(countries.select("*", gap_rate()), result_dir)
-
-    return start_query(messages, update, f"{state_dir}/checkpoint", every)

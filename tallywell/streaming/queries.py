@@ -11,21 +11,26 @@ from tallywell.filesystem import make_folder
 from tallywell.learning.treatment import fit_treatment_model
 from tallywell.schema import FACT_COLUMNS, FACT_SCHEMA
 from tallywell.scratch import scratch_folder
+from tallywell.session import session_setting
 from tallywell.sources.dataset import read_fact, read_table
 from tallywell.sources.message_log import read_messages
 from tallywell.sources.replay import deliver_archives, deliver_rows
-from tallywell.streaming import ingest, monitors
+from tallywell.streaming import ingest, live_gap, monitors
 from tallywell.streaming.watch import watch_archives, watch_feed, watch_responses
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the responses of each arriving archive to a fact table."""
     inbox, table, checkpoint = _folders(spark)
     rejected = scratch_folder(spark)
     make_folder(spark, table)
-    for _ in deliver_archives(read_table(spark, data_dir, "landing_archives"), inbox):
-        archives = watch_archives(spark, inbox)
-        ingest.start_archive_ingest(archives, table, rejected, checkpoint).awaitTermination()
+    # Each delivery is many files, for which Spark would otherwise start a listing task apiece.
+    with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        for _ in deliver_archives(read_table(spark, data_dir, "landing_archives"), inbox):
+            archives = watch_archives(spark, inbox)
+            ingest.start_archive_ingest(archives, table, rejected, checkpoint).awaitTermination()
     stored = spark.read.schema(f"archive_id string, {FACT_SCHEMA.toDDL()}").parquet(table)
     return stored.select(F.col("archive_id").cast("bigint"), *FACT_COLUMNS)
 
@@ -78,7 +83,7 @@ def stream_treatment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each country's treatment gap live through submissions, amendments and withdrawals."""
     inbox, result, state = _folders(spark)
     for _ in deliver_rows(read_table(spark, data_dir, "response_feed"), inbox):
-        monitors.start_treatment_gap(watch_feed(spark, inbox), result, state).awaitTermination()
+        live_gap.start_treatment_gap(watch_feed(spark, inbox), result, state).awaitTermination()
     return spark.read.parquet(result)
 
 

@@ -12,8 +12,8 @@ from tallywell.analysis import interventions, patterns, queries
 from tallywell.analysis.weighting import MARGINS
 from tallywell.functions.answers import SYMPTOM_SIGNS
 from tallywell.operators.relational import literal_rows
+from tests.baselines import exact_binomial_quantile
 from tests.support import assert_same_rows, fact_of, records, response, stored_rows, tuples
-from tests.test_functions import exact_binomial_quantile
 
 
 def at_risk_rows(data_dir):

@@ -81,6 +81,19 @@ def test_feed_and_stream_commands_store_their_output(spark, run, work, datasets,
     assert not spark.read.parquet(f"{work}/out").isEmpty()
 
 
+def test_publishing_commands_build_on_the_fact_table(spark, run, work, database, datasets):
+    shutil.copy(table_path(datasets["odd"], "answer_codebook"), work / "codebook.parquet")
+    write_files(work / "csv", {"survey 1.csv": "\n".join([HEADER, *[line(treatment=" y")] * 10])})
+    assert run("publish-star --database DB") == cli.MISSING_INPUT
+    assert run("full-refresh --csv @csv --lake @lake --database DB") == 0
+    assert run("publish-star --database DB") == 0
+    assert run("publish-extract --database DB --extract @extract") == 0
+    assert run("publish-dashboard --database DB --codebook @codebook.parquet") == 0
+    assert spark.table(f"{database}.dim_answers").count() == 1
+    assert spark.read.csv(f"{work}/extract", header=True).first().responses == "10"
+    assert spark.table(f"{database}.dashboard_cube").first().treatment_rate == 1
+
+
 def test_missing_input_and_a_wrong_output_have_their_own_exit_status(run):
     assert run("csv-to-lake --csv @csv --lake @csv") == cli.BAD_USAGE
     assert run("build-models --database DB") == cli.MISSING_INPUT

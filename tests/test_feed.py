@@ -20,7 +20,7 @@ from tests.support import (
     tuples,
 )
 
-FAR = 5 << 20
+FAR = 100
 
 
 @pytest.fixture
@@ -29,8 +29,8 @@ def merge(spark, work):
 
     def run(*messages):
         batch = feed_of(spark, messages)
-        feed_merge.merge_feed(batch, f"{work}/table", f"{work}/quarantine")
-        return feed_merge.current_responses(spark, f"{work}/table", batch.schema)
+        feed_merge.merge_feed(batch, f"{work}/table", f"{work}/quarantine", rows_per_range=20)
+        return feed_merge.current_responses(spark, f"{work}/table")
 
     return run
 
@@ -61,19 +61,25 @@ def test_messages_without_a_response_are_quarantined_once(spark, merge, work):
     assert tuples(read_messages(spark, f"{work}/quarantine", "message_id bigint")) == [(1,)]
 
 
-def test_a_merge_leaves_other_buckets_alone(merge, work):
-    merge(message(1, 1, "2025-03-05"), message(2, FAR, "2025-03-05"))
-    bucket = work / "table" / f"{feed_merge.BUCKET}=5"
-    before = sorted(bucket.iterdir())
-    merge(message(3, 1, "2025-03-06"))
-    assert sorted(bucket.iterdir()) == before
+def test_a_merge_leaves_other_ranges_alone(merge, work):
+    merge(message(1, 1, "2025-03-05"))
+    first_range = work / "table" / "id_range=0"
+    before = sorted(first_range.iterdir())
+    assert standing(merge(message(2, FAR, "2025-03-06"))) == {1: 1, FAR: 2}
+    assert sorted(first_range.iterdir()) == before
+
+
+def test_scattered_ids_do_not_get_a_partition_each(merge, work):
+    ids = [-(2**63), *range(-(2**62), 2**62, 2**56), 2**63 - 1]
+    assert merge(*(message(n, id_, "2025-03-05") for n, id_ in enumerate(ids))).count() == len(ids)
+    assert len(list((work / "table").glob("id_range=*"))) < len(ids) / 10
 
 
-def test_a_bucket_lost_in_the_middle_of_its_replacement_is_restored(merge, work):
+def test_a_range_lost_in_the_middle_of_its_replacement_is_restored(merge, work):
     merge(message(1, 1, "2025-03-05"))
     with stop_at(feed_merge, "replace_partitions"), pytest.raises(Stopped):
         merge(message(2, 2, "2025-03-05"))
-    shutil.rmtree(work / "table" / f"{feed_merge.BUCKET}=0")
+    shutil.rmtree(work / "table" / "id_range=0")
     assert standing(merge(message(3, FAR, "2025-03-05"))) == {1: 1, 2: 2, FAR: 3}
 
 

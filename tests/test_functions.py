@@ -5,7 +5,6 @@ import io
 import math
 import unicodedata
 from datetime import date, timedelta
-from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tallywell.functions import answers, csv_text, hashing, statistics, times
 from tallywell.functions.literals import literal_map
 from tallywell.operators.relational import literal_rows
+from tests.baselines import exact_binomial_quantile
 from tests.support import at, tuples
 
 
@@ -142,23 +142,6 @@ def test_row_hash_tells_apart_where_the_null_is(spark):
     assert rows.select(hashing.row_hash(["a", "b"])).distinct().count() == len(pairs)
 
 
-def exact_binomial_quantile(trials: int, hits: int, level: float) -> int:
-    if hits in (0, trials):
-        return hits
-    share = hits / trials
-    masses = (
-        math.exp(
-            math.lgamma(trials + 1)
-            - math.lgamma(k + 1)
-            - math.lgamma(trials - k + 1)
-            + k * math.log(share)
-            + (trials - k) * math.log1p(-share)
-        )
-        for k in range(trials + 1)
-    )
-    return next(k for k, below in enumerate(accumulate(masses)) if below >= level)
-
-
 @pytest.mark.parametrize("level", [0.025, 0.975])
 def test_binomial_quantile_is_within_one_count_of_the_exact_one(spark, level):
     cases = [(n, k) for n in (30, 47, 200) for k in range(n + 1)]

@@ -12,36 +12,16 @@ from pyspark.ml.functions import array_to_vector
 from tallywell.learning import effects, forecast, imputation, queries, segments, treatment
 from tallywell.learning.answer_model import AnswerModel, fit_answer_model
 from tallywell.operators.relational import literal_rows
-from tallywell.schema import questions_except
 from tallywell.sources.dataset import read_fact
+from tests.baselines import (
+    assert_follows_from_the_other_answers,
+    baseline_chances,
+    labelled,
+    mean_log_loss,
+)
 from tests.support import assert_same_rows, at, fact_of, records, response, stored_rows, tuples
 
 
-def labelled(rows):
-    return [row for row in rows if row["treatment"] in ("Yes", "No")]
-
-
-def mean_log_loss(rows, chances):
-    hits = [p if row["treatment"] == "Yes" else 1 - p for row, p in zip(rows, chances, strict=True)]
-    return -np.log(hits).mean()
-
-
-def baseline_chances(train, test, *questions):
-    """The smoothed treatment rate of the training rows that agree in `questions`."""
-
-    def key(row):
-        return tuple(row[question] for question in questions)
-
-    rows = Counter(map(key, train))
-    treated = Counter(key(row) for row in train if row["treatment"] == "Yes")
-    return [(treated[key(row)] + 1) / (rows[key(row)] + 2) for row in test]
-
-
-def assert_follows_from_the_other_answers(rows, target, column):
-    outcomes = {(tuple(row[q] for q in questions_except(target)), row[column]) for row in rows}
-    assert len(outcomes) == len(dict(outcomes))
-
-
 def test_the_treatment_model_scores_every_response(spark, data_dir):
     scored = records(queries.treatment_model(spark, data_dir))
     unscored = [row[:17] for row in tuples(scored)]

@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tallywell.operators.relational import literal_rows
 from tallywell.quality.files import infer_column_types, preview_files, profile_files
 from tallywell.schema import RAW_COLUMNS
 from tallywell.session import session_setting
@@ -91,6 +92,16 @@ def test_files_read_in_splits_give_the_same_records_as_files_read_whole(spark, w
     assert_same_rows(preview_files(split, 1000), preview_files(whole, 1000))
 
 
+def test_spread_pages_hold_the_same_records_as_whole_ones(spark):
+    texts = LANDING_FILES | {f"{n}.csv": "\n".join(map(str, range(n))) for n in (201, 202, 650)}
+    rows = [(name, name, text) for name, text in texts.items()]
+    files = literal_rows(spark, rows, "file_id string, file_path string, file_text string")
+    whole, spread = landing.to_pages(files), landing.to_spread_pages(files, large_bytes=2)
+    assert spread.count() == whole.count() + 4
+    assert_same_rows(profile_files(spread), profile_files(whole))
+    assert_same_rows(preview_files(spread, 1000), preview_files(whole, 1000))
+
+
 def test_the_lake_reader_takes_only_parquet_files(spark, work):
     rows = replace_parquet(spark.range(3), str(work))
     write_files(work, {"notes.txt": "not Parquet"})

@@ -9,8 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from tallywell.learning.treatment import fit_treatment_model
 from tallywell.operators.relational import literal_rows
-from tallywell.streaming import ingest, monitors, queries
+from tallywell.streaming import ingest, live_gap, monitors, queries
 from tallywell.streaming.watch import watch_archives, watch_feed, watch_responses
+from tests.baselines import (
+    assert_follows_from_the_other_answers,
+    baseline_chances,
+    labelled,
+    mean_log_loss,
+)
 from tests.plain_unzip import archived_responses
 from tests.support import (
     HEADER,
@@ -28,12 +34,6 @@ from tests.support import (
     write_files,
     zipped,
 )
-from tests.test_learning import (
-    assert_follows_from_the_other_answers,
-    baseline_chances,
-    labelled,
-    mean_log_loss,
-)
 
 
 def deliver(work, schema, *rows) -> str:
@@ -171,7 +171,7 @@ def gap_after(spark, work):
 
     def run(*messages):
         feed = watch_feed(spark, deliver(work, MESSAGE, *messages))
-        monitors.start_treatment_gap(feed, f"{work}/out", f"{work}/state").awaitTermination()
+        live_gap.start_treatment_gap(feed, f"{work}/out", f"{work}/state").awaitTermination()
         result = spark.read.parquet(f"{work}/out").collect()
         return {row.country: (row.responses, row.untreated) for row in result}
 
@@ -192,8 +192,15 @@ def test_the_live_gap_follows_moves_and_withdrawals(gap_after):
     assert gap_after(untreated(2, far, "A")) == {"B": (1, 1)}
 
 
-def test_the_live_gap_recovers_from_a_stop_between_merging_and_recounting(gap_after):
+@pytest.mark.parametrize("write", [1, 2])
+def test_the_live_gap_recovers_from_a_stop_before_either_write(gap_after, write):
     gap_after(untreated(1, 1, "A"))
-    with stop_at(monitors, "replace_partitions"), pytest.raises(StreamingQueryException):
+    with stop_at(live_gap, "replace_parquet", write), pytest.raises(StreamingQueryException):
         gap_after(untreated(2, 1, "B"))
-    assert gap_after(untreated(3, 9 << 20, "C")) == {"B": (1, 1), "C": (1, 1)}
+    assert gap_after(untreated(3, 2, None)) == {"B": (1, 1), None: (1, 1)}
+
+
+def test_the_live_gap_does_not_count_a_repeated_batch_twice(gap_after, work):
+    for count in (1, 2, 3):
+        assert gap_after(untreated(count, count, "A")) == {"A": (count, count)}
+        forget_last_commit(work / "state" / "checkpoint")
