@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.answers import is_yes, is_yes_or_no
 from tallywell.functions.measures import gap_counts, gap_rate, response_count, totals
+from tallywell.functions.regions import world_region
 from tallywell.operators.grouping import top_per_group
-from tallywell.reports.rollups import world_region
 from tallywell.scratch import cut_lineage
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.answers import is_yes, is_yes_or_no
 from tallywell.functions.measures import response_count, totals
+from tallywell.functions.regions import world_region
 from tallywell.operators.relational import literal_rows
-from tallywell.reports.rollups import world_region
 from tallywell.scratch import cut_lineage
 
 # Each input is 1 where its question has exactly this answer, and else 0.

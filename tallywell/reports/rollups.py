@@ -2,15 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.answers import is_yes
 from tallywell.functions.measures import response_count, stress_counts, stress_rate, totals
+from tallywell.functions.regions import world_region
 from tallywell.operators.grouping import subtotals
 
-UNKNOWN_REGION = "Unknown"
-
 # The dashboard's filters, and the flag that says a row is not filtered by one.
 CUBE_FILTERS = {
     "country": "all_countries",
@@ -38,11 +37,6 @@ def dashboard_cube(fact: DataFrame) -> DataFrame:
     )
 
 
-def world_region() -> Column:
-    """The region of a row joined to the country list; `Unknown` if the list gives none."""
-    return F.coalesce("world_region", F.lit(UNKNOWN_REGION)).alias("world_region")
-
-
 def region_rollup(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Responses, stress and coverage of the population per country, world region and world.
 

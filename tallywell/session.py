@@ -25,6 +25,8 @@ _CLUSTER_SETTINGS = {
 
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every expression takes longer than a small query runs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A local file is cheap to open, so even one of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A local disk lists a year of day folders faster than a listing job starts.

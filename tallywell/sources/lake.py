@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywell.filesystem import require_replaceable
+from tallywell.filesystem import exists, require_replaceable
 from tallywell.schema import RAW_SCHEMA
 from tallywell.sources.folders import load_existing
 
@@ -22,6 +22,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 
 
 def read_lake(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """The folder's `*.parquet` files; `FileNotFoundError` if there are none."""
+    """The folder's `*.parquet` files; `FileNotFoundError` if there are none, or only some yet."""
+    if exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"The last write to {path} has not finished")
     reader = spark.read.format("parquet").schema(schema).option("pathGlobFilter", "*.parquet")
     return load_existing(reader, path)

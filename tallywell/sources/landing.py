@@ -92,7 +92,7 @@ def to_spread_pages(files: DataFrame, large_bytes: int = LARGE_TEXT_BYTES) -> Da
     """
 
     def page(start: Column) -> Column:
-        """`slice` would walk the array from its beginning for every page."""
+        # `slice` would walk the array from its beginning for every page.
         indexes = F.sequence(start, start + PAGE_RECORDS - 1)
         return F.array_compact(F.transform(indexes, lambda index: F.get("records", index)))
 

@@ -12,14 +12,17 @@ from tests.odd_dataset import write_odd_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone and overwrite mode would trip any job that relied on them."""
+    """A session whose time zone and overwrite mode would trip any job that relied on them.
+
+    As on a cluster, a task that fails gets another attempt.
+    """
     session = local_session(
-        os.cpu_count(),
+        8,
         {
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.sources.partitionOverwriteMode": "dynamic",
         },

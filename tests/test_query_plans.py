@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tallywell.catalogue import all_queries
+from tallywell.plans.marts import standardize_answers
+from tallywell.quality.exports import classify_lines
+from tallywell.sources.dataset import read_fact, read_table
 from tests.support import final_plan
 
 
@@ -71,3 +74,30 @@ def test_filters_reach_the_scan(plan):
 
 def test_a_top_list_is_cut_before_its_shuffle(plan):
     assert re.search("WindowGroupLimit.*Partial", plan("priority_segments"))
+
+
+def quarantined(spark, data_dir):
+    return classify_lines(read_table(spark, data_dir, "survey_csv_lines")).dropna()
+
+
+def standardized(spark, data_dir):
+    codebook = read_table(spark, data_dir, "answer_codebook")
+    return standardize_answers(read_fact(spark, data_dir), codebook)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quarantined,
+        standardized,
+        all_queries()["impute_missing_answers"],
+        all_queries()["question_associations"],
+    ],
+)
+def test_wide_expressions_stay_short_enough_for_the_jvm_to_compile(spark, datasets, capsys, query):
+    """The JVM only interprets a method above 8,000 bytes, which is about ten times slower."""
+    rows = query(spark, datasets["typical"])
+    rows.collect()
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000

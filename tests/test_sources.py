@@ -110,6 +110,13 @@ def test_the_lake_reader_takes_only_parquet_files(spark, work):
         read_lake(spark, write_files(work / "other", {"notes.txt": "not Parquet"}))
 
 
+def test_a_lake_whose_write_was_cut_short_is_not_read(spark, work):
+    rows = replace_parquet(spark.range(3), str(work))
+    (work / "_SUCCESS").rename(work / "_temporary")
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        read_lake(spark, str(work), rows.schema)
+
+
 def test_a_folder_is_not_replaced_if_it_holds_the_input_or_foreign_files(spark, work):
     rows = replace_parquet(spark.range(3), f"{work}/lake")
     for folder in (f"{work}/lake", str(work)):
