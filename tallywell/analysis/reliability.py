@@ -1,9 +1,16 @@
 """Whether the signs in the symptom score measure one thing, which is what adding them assumes."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.answers import SYMPTOM_SIGNS
+from tallywell.operators.relational import literal_rows
+
+_SCHEMA = (
+    "question string, responses bigint, prevalence double, rest_correlation double, "
+    "alpha_without double, alpha double"
+)
 
 
 def scale_reliability(fact: DataFrame) -> DataFrame:
@@ -11,28 +18,31 @@ def scale_reliability(fact: DataFrame) -> DataFrame:
 
     `alpha` is that of the whole score. A sign whose `alpha_without` is higher weakens the score.
     Only responses that answer all the questions count. A figure is null if nothing varies.
+
+    One scan counts the 64 patterns that six signs can form. All figures follow from those counts.
     """
-    shown = [(F.col(q) == sign).cast("int").alias(q) for q, sign in SYMPTOM_SIGNS.items()]
-    signs = fact.select(shown).dropna()
-
-    def alpha(questions: list[str]) -> Column:
-        unshared = F.try_divide(sum(map(F.var_pop, questions)), F.var_pop(_total(questions)))
-        return len(questions) / (len(questions) - 1) * (1 - unshared)
-
-    def summary(question: str) -> Column:
-        others = [other for other in SYMPTOM_SIGNS if other != question]
-        spread = F.sqrt(F.var_pop(question) * F.var_pop(_total(others)))
-        return F.struct(
-            F.lit(question).alias("question"),
-            F.count("*").alias("responses"),
-            F.avg(question).alias("prevalence"),
-            F.try_divide(F.covar_pop(question, _total(others)), spread).alias("rest_correlation"),
-            alpha(others).alias("alpha_without"),
-            alpha(list(SYMPTOM_SIGNS)).alias("alpha"),
-        )
-
-    return signs.agg(F.array(*map(summary, SYMPTOM_SIGNS)).alias("all")).select(F.inline("all"))
-
-
-def _total(questions: list[str]) -> Column:
-    return sum(map(F.col, questions))
+    bits = [(F.col(question) == sign).cast("int") for question, sign in SYMPTOM_SIGNS.items()]
+    pattern = sum(F.shiftleft(bit, index) for index, bit in enumerate(bits))
+    counts = dict(fact.groupBy(pattern).count().collect())
+    counts.pop(None, None)
+
+    responses = sum(counts.values())
+    weights = np.array(list(counts.values()), float)
+    signs = (np.array(list(counts), int)[:, None] >> np.arange(len(bits))) & 1
+    rows = []
+    with np.errstate(divide="ignore", invalid="ignore"):
+        means = weights @ signs / responses
+        covariances = (signs.T * weights) @ signs / responses - np.outer(means, means)
+        for own, question in enumerate(SYMPTOM_SIGNS):
+            others = np.arange(len(bits)) != own
+            rest = covariances[others][:, others]
+            spread = np.sqrt(covariances[own, own] * rest.sum())
+            correlation = covariances[own, others].sum() / spread
+            figures = means[own], correlation, _alpha(rest), _alpha(covariances)
+            rows.append((question, responses, *(x if np.isfinite(x) else None for x in figures)))
+    return literal_rows(fact.sparkSession, rows, _SCHEMA)
+
+
+def _alpha(covariances: np.ndarray) -> float:
+    signs = len(covariances)
+    return signs / (signs - 1) * (1 - covariances.trace() / covariances.sum())

@@ -15,7 +15,7 @@ from tallywell.scratch import scratch_folder
 from tallywell.sources import warehouse
 from tallywell.sources.dataset import read_fact, read_table, table_path
 from tallywell.sources.landing import to_spread_pages
-from tallywell.sources.replay import restore_archives, restore_exports
+from tallywell.sources.replay import in_batches, restore_archives, restore_exports
 from tallywell.sources.warehouse import scratch_database
 
 
@@ -150,10 +150,8 @@ def daily_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's earlier half and then its later half, and return the current responses."""
     work, feed = scratch_folder(spark), read_fact(spark, data_dir, "response_feed")
-    median = feed.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
-    halfway = F.timestamp_micros(F.lit(median or 0))
-    for half in (F.col("received_at") <= halfway, F.col("received_at") > halfway):
-        feed_merge.merge_feed(feed.where(half), f"{work}/responses", f"{work}/quarantine")
+    for batch in in_batches(feed, "received_at", 2):
+        feed_merge.merge_feed(batch, f"{work}/responses", f"{work}/quarantine")
     return feed_merge.current_responses(spark, f"{work}/responses")
 
 

@@ -35,14 +35,14 @@ def read_whole_files(
     """One row of `file_path` and `content` for each matching file directly inside a folder.
 
     Empty files get a row too. Spark's scans pass over them, but a check must see them.
-    Files above `max_bytes` are left to the caller.
+    Files above `max_bytes` are left out.
     """
-    scan = load_existing(folder_reader(spark, "binaryFile", pattern), folder)
+    scan = load_existing(_folder_reader(spark, "binaryFile", pattern), folder)
     root = qualified(spark, folder)
-    filled = scan.select(relative_path(F.col("path"), root), "length", "content")
+    filled = scan.select(_below(root, _scanned_path()), "length", "content")
     listing = spark.createDataFrame(pa.table({"path": input_files(scan)}))
     empty = (
-        listing.select(relative_path(F.col("path"), root))
+        listing.select(_below(root, F.col("path")))
         .join(filled, "file_path", "left_anti")
         .withColumn("content", F.lit(b""))
     )
@@ -51,15 +51,20 @@ def read_whole_files(
     return filled.drop("length").unionByName(empty).where(~F.col("file_path").contains("/"))
 
 
-def folder_reader(spark: SparkSession, file_format: str, pattern: str) -> DataFrameReader:
-    """A reader of matching files that does not mistake subfolders for partitions."""
-    return spark.read.format(file_format).options(pathGlobFilter=pattern, recursiveFileLookup=True)
-
+def read_large_files(
+    spark: SparkSession, folder: str, pattern: str, above_bytes: int
+) -> DataFrame | None:
+    """The files that `read_whole_files` leaves out, as `file_path`, `line_no` and `line_text`.
 
-def relative_path(path: Column, root: str) -> Column:
-    """A full path as a `file_path` below `root`, whether it starts `file:/` or `file:///`."""
-    skipped = F.length(F.regexp_replace(F.lit(root.rstrip("/") + "/"), _SCHEME, ""))
-    return F.substr(F.regexp_replace(path, _SCHEME, ""), skipped + 1).alias("file_path")
+    Lines are cut at LF alone and keep any CR. Returns None if no file is that large.
+    """
+    root = qualified(spark, folder)
+    scan = _folder_reader(spark, "text", pattern).option("lineSep", "\n").load(folder)
+    at_top = ~_below(root, _scanned_path()).contains("/")
+    large = scan.where(at_top & (F.col("_metadata.file_size") > above_bytes))
+    if large.isEmpty():
+        return None
+    return numbered_lines(large).select(_below(root, F.col("path")), "line_no", "line_text")
 
 
 def numbered_lines(text_scan: DataFrame) -> DataFrame:
@@ -69,10 +74,9 @@ def numbered_lines(text_scan: DataFrame) -> DataFrame:
     the earlier splits are added afterwards. The lines are stored in between, so that both
     steps see the same splits.
     """
-    encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     lines = stored(
         text_scan.select(
-            F.url_decode(encoded_path).alias("path"),
+            _scanned_path().alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -87,3 +91,19 @@ def numbered_lines(text_scan: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(shifts), ["path", "split"]).select(
         "path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _folder_reader(spark: SparkSession, file_format: str, pattern: str) -> DataFrameReader:
+    """A reader of matching files that does not mistake subfolders for partitions."""
+    return spark.read.format(file_format).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _scanned_path() -> Column:
+    """The path of a row's file. A filter on it skips files without opening them."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _below(root: str, path: Column) -> Column:
+    """A full path as a `file_path` below `root`, whether it starts `file:/` or `file:///`."""
+    skipped = F.length(F.regexp_replace(F.lit(root.rstrip("/") + "/"), _SCHEME, ""))
+    return F.substr(F.regexp_replace(path, _SCHEME, ""), skipped + 1).alias("file_path")

@@ -13,7 +13,6 @@ many pages, so no task has to hold it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.filesystem import qualified
 from tallywell.functions.csv_text import (
     has_open_quote,
     is_blank,
@@ -24,12 +23,7 @@ from tallywell.functions.csv_text import (
 from tallywell.operators.joins import broadcast_if_small
 from tallywell.operators.running import running_count
 from tallywell.scratch import cut_lineage, stored
-from tallywell.sources.folders import (
-    folder_reader,
-    numbered_lines,
-    read_whole_files,
-    relative_path,
-)
+from tallywell.sources.folders import read_large_files, read_whole_files
 
 # Above these sizes, a file in a folder is read in splits and a text in a table is spread.
 WHOLE_FILE_BYTES = 32 << 20
@@ -113,12 +107,8 @@ def read_pages(
 ) -> DataFrame:
     """The CSV files directly inside a folder, of any size, as *pages*."""
     pages = to_pages(read_files(spark, folder, whole_file_bytes))
-    file_path = relative_path(F.col("path"), qualified(spark, folder))
-    scan = folder_reader(spark, "text", "*.csv").option("lineSep", "\n").load(folder)
-    large = scan.where(F.col("_metadata.file_size") > whole_file_bytes)
-    if not large.isEmpty():
-        lines = numbered_lines(large).select(file_path, "line_no", "line_text")
-        pages = pages.unionByName(_paginate(csv_files(lines)))
+    if (lines := read_large_files(spark, folder, "*.csv", whole_file_bytes)) is not None:
+        pages = pages.unionByName(_paginate(lines))
     return require_csv_files(pages)
 
 

@@ -26,7 +26,7 @@ def append_new_messages(batch: DataFrame, folder: str) -> None:
     if not days:
         return
     weeks = {f"{folder}/{_WEEK}={row[_WEEK]}" for row in days}
-    fresh = messages.distinct()
+    fresh = messages.dropDuplicates(["message_id"])
     if stored_weeks := sorted(week for week in weeks if exists(spark, week)):
         stored = spark.read.schema(f"message_id bigint, {_DAY} date").parquet(*stored_weeks)
         known = stored.where(F.col(_DAY).isin([row[_DAY] for row in days])).join(

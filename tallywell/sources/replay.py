@@ -7,9 +7,10 @@ Rows and bytes are handed over unchanged, and executors do all the writing.
 import io
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.filesystem import list_files, make_folder, rename, replace_file
@@ -51,28 +52,39 @@ def restore_archives(archives: DataFrame, folder: str) -> str:
     return folder
 
 
-def deliver_rows(rows: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Iterator[int]:
-    """Put `rows` into a watched folder as Parquet, in stored order, pausing after each delivery."""
-    spark = rows.sparkSession
-    waiting = scratch_folder(spark)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(waiting)
-    return _deliver(spark, waiting, inbox, deliveries)
+def in_batches(rows: DataFrame, time_column: str, batches: int) -> list[DataFrame]:
+    """All of `rows`, as two or more batches of about equal size, by a time that is never null."""
+    time = F.col(time_column)
+    levels = [batch / batches for batch in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), levels)).first()[0] or []
+    earlier, rest = [], rows
+    for cut in (F.timestamp_micros(F.lit(micros)) for micros in cuts):
+        earlier.append(rest.where(time <= cut))
+        rest = rest.where(time > cut)
+    return [*earlier, rest]
 
 
 def deliver_archives(
     archives: DataFrame, inbox: str, deliveries: int = DELIVERIES
-) -> Iterator[int]:
-    """Put archives into a watched folder, pausing after each delivery."""
-    spark = archives.sparkSession
-    return _deliver(spark, restore_archives(archives, scratch_folder(spark)), inbox, deliveries)
+) -> Iterator[None]:
+    """Put archives into a watched folder in order of download, pausing after each delivery."""
+    for batch in in_batches(archives, "downloaded_at", deliveries):
+        restore_archives(batch, inbox)
+        yield
+
 
+def deliver_rows(rows: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Iterator[None]:
+    """Put `rows` into a watched folder as Parquet, pausing after each delivery.
 
-def _deliver(spark: SparkSession, waiting: str, inbox: str, deliveries: int) -> Iterator[int]:
-    """Files are written elsewhere and then moved, so a watcher never sees half of one."""
+    They come in stored order, which is their order of arrival, so late rows are late again.
+    """
+    spark = rows.sparkSession
+    waiting = scratch_folder(spark)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(waiting)
     files = list_files(spark, waiting)
-    per_delivery = math.ceil(len(files) / deliveries)
+    bounds = [len(files) * delivery // deliveries for delivery in range(deliveries + 1)]
     make_folder(spark, inbox)
-    for delivery in range(deliveries):
-        for file in files[delivery * per_delivery : (delivery + 1) * per_delivery]:
+    for start, end in pairwise(bounds):
+        for file in files[start:end]:
             rename(spark, file, f"{inbox}/{file.rpartition('/')[2]}")
-        yield delivery
+        yield

@@ -1,11 +1,12 @@
 """The command line runs each job from folders and signals its outcome."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from tallywell import cli
-from tallywell.catalogue import all_queries
+from tallywell.catalogue import all_queries, summary
 from tallywell.sources.dataset import table_path
 from tests.support import HEADER, line, write_files, zipped
 
@@ -108,3 +109,9 @@ def test_queries_are_listed_and_run_by_name(spark, run, work, datasets, capsys):
     assert spark.read.parquet(f"{work}/out").count() == 16
     with pytest.raises(SystemExit):
         run("query --name no_such_query --data @data")
+
+
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {summary(query)} |" in listed

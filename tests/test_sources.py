@@ -79,6 +79,12 @@ def test_a_folder_is_profiled_file_by_file_and_empty_files_count(spark, work):
     assert_same_rows(profile, [("a 1%+.csv", 2, 2), ("b.csv", 0, 1), ("c.csv", 0, 0)])
 
 
+def test_files_in_subfolders_are_never_opened(spark, work):
+    folder = write_files(work, {"a.csv": "x", "old/too long to read.csv": "x" * 100})
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "10"):
+        assert tuples(landing.read_files(spark, folder)) == [("a.csv", "a.csv", "x")]
+
+
 def test_files_read_in_splits_give_the_same_records_as_files_read_whole(spark, work):
     notes = "no,note\r\n" + "".join(f'{n},"a\r\n\r\n""b"", {n}"\r\n\r\n{n},c\n' for n in range(330))
     files = LANDING_FILES | {"long notes.csv": notes, "stray.csv": 'a\n"b\nc\n\nd'}
