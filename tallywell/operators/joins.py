@@ -1,10 +1,10 @@
 """Joins against lookup tables, whose keys are usually far too skewed to shuffle on."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.literals import literal_map
@@ -39,39 +39,32 @@ def join_null_safe(
 def look_up_answers(
     responses: DataFrame,
     entries: DataFrame,
-    key: Callable[[Column], Column] = lambda answer: answer,
     questions: Sequence[str] = QUESTIONS,
     max_inline: int = MAX_INLINE_ENTRIES,
 ) -> DataFrame:
     """Add a column `<question>_entry` with the `entry` listed for each of a response's answers.
 
-    `entries` has `question`, `text` and `entry`, with one entry per question and text. An answer
-    matches where `key(answer)` is the text. A short list becomes part of the expression, which
-    spares a join per question. A longer one is joined.
+    `entries` has `question`, `text` and `entry`, with one entry per question and text. A short
+    list becomes part of the expression, which spares a join per question. A longer one is joined.
     """
     listed = entries.select("question", "text", "entry").limit(max_inline + 1).collect()
     if len(listed) > max_inline:
-        return _join_entries(responses, entries, key, questions)
+        return _join_entries(responses, entries, questions)
     entry_type = entries.schema["entry"].dataType.simpleString()
     found = {}
     for question in questions:
         own = {row.text: row.entry for row in listed if row.question == question}
-        found[f"{question}_entry"] = literal_map(own, entry_type)[key(F.col(question))]
+        found[f"{question}_entry"] = literal_map(own, entry_type)[F.col(question)]
     return responses.withColumns(found)
 
 
-def _join_entries(
-    responses: DataFrame,
-    entries: DataFrame,
-    key: Callable[[Column], Column],
-    questions: Sequence[str],
-) -> DataFrame:
+def _join_entries(responses: DataFrame, entries: DataFrame, questions: Sequence[str]) -> DataFrame:
     """The entries are folded to one row per text, so that all the joins share one broadcast."""
     per_question = [F.min(F.when(F.col("question") == q, F.col("entry"))) for q in questions]
     by_text = broadcast_if_small(entries.groupBy("text").agg(F.array(per_question).alias("all")))
     joined = responses
     for question in questions:
         side = by_text.toDF(f"{question}_text", f"{question}_all")
-        joined = joined.join(side, key(F.col(question)) == F.col(f"{question}_text"), "left")
+        joined = joined.join(side, F.col(question) == F.col(f"{question}_text"), "left")
     found = [F.get(f"{q}_all", index).alias(f"{q}_entry") for index, q in enumerate(questions)]
     return joined.select(*responses.columns, *found)

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.functions.answers import tidy_text
@@ -26,16 +26,26 @@ def standardize_answers(fact: DataFrame, codebook: DataFrame) -> DataFrame:
     """Tidy every answer and replace each known spelling by its standard form.
 
     Other text stays, tidied, except that `NO_ANSWER` texts become null. No row is dropped.
+    Nearly all answers are in their standard form already, and are let through untouched.
     """
-    tidy = fact.withColumns({question: tidy_text(F.col(question)) for question in QUESTIONS})
-    entries = codebook.selectExpr("question", "spelling AS text", "answer AS entry")
-    standard = {
-        question: F.coalesce(
-            f"{question}_entry", F.when(~F.lower(question).isin(*NO_ANSWER), F.col(question))
-        )
-        for question in QUESTIONS
-    }
-    return look_up_answers(tidy, entries, key=F.lower).withColumns(standard).select(*fact.columns)
+    spellings = codebook.selectExpr("question", "spelling AS text", "answer AS entry")
+    own_spelling = F.col("text") == F.lower(tidy_text(F.col("entry")))
+    standard_forms = spellings.where(own_spelling).withColumn("text", F.col("entry"))
+
+    spelled = look_up_answers(fact, standard_forms).select(
+        "created_at", *(column for q in QUESTIONS for column in _spelling_and_fallback(q))
+    )
+    return look_up_answers(spelled, spellings).select(
+        "created_at", *(F.coalesce(f"{q}_entry", f"{q}_fallback").alias(q) for q in QUESTIONS)
+    )
+
+
+def _spelling_and_fallback(question: str) -> tuple[Column, Column]:
+    """The spelling to look up, null for a standard answer, and the result if it is not listed."""
+    standard = F.col(f"{question}_entry")
+    tidy = F.when(standard.isNull(), tidy_text(F.col(question)))
+    fallback = F.coalesce(standard, F.when(~F.lower(tidy).isin(*NO_ANSWER), tidy))
+    return F.lower(tidy).alias(question), fallback.alias(f"{question}_fallback")
 
 
 def publish_standardized(fact: DataFrame, codebook: DataFrame, database: str) -> DataFrame:

@@ -84,6 +84,6 @@ def start_treatment_scoring(
     model = AnswerModel.load(feed.sparkSession, model_path)
 
     def store(batch: DataFrame, _batch_no: int) -> None:
-        append_new_messages(batch, table_dir)
+        append_new_messages(score_messages(batch, model), table_dir)
 
-    return start_query(score_messages(feed, model), store, checkpoint_dir, every)
+    return start_query(feed, store, checkpoint_dir, every)

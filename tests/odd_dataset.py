@@ -259,7 +259,13 @@ def _codebook() -> list[tuple]:
         for answer in answers
         if question != "social_weakness" and answer != "Unlisted"
     ]
-    return [*listed, ("treatment", "y", "Yes"), ("care_options", "n/a", "Not sure")]
+    return [
+        *listed,
+        ("treatment", "y", "Yes"),
+        ("care_options", "n/a", "Not sure"),
+        ("gender", "x", "Y"),
+        ("gender", "y", "Male"),
+    ]
 
 
 def _targets() -> list[tuple]:

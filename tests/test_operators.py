@@ -61,8 +61,8 @@ def test_a_long_lookup_list_is_joined_with_the_same_result(spark, datasets):
     codebook = read_table(spark, datasets["odd"], "answer_codebook")
     codebook = codebook.toDF("question", "text", "entry")
     assert_same_rows(
-        joins.look_up_answers(fact, codebook, F.lower, max_inline=5),
-        joins.look_up_answers(fact, codebook, F.lower),
+        joins.look_up_answers(fact, codebook, max_inline=5),
+        joins.look_up_answers(fact, codebook),
     )
 
 
