@@ -4,6 +4,7 @@ They hold one row of counts per country and day in Spark's state store. That sta
 calendar and not with the responses, so it needs no watermark, and a row counts however late it is.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tallywell.functions.answers import is_yes
 from tallywell.functions.measures import response_count, stress_counts, stress_rate, totals
 from tallywell.functions.times import utc_day
 from tallywell.scratch import stored
+from tallywell.session import session_setting
 from tallywell.sources.lake import replace_parquet
 from tallywell.streaming.watch import start_query
 
@@ -21,6 +23,9 @@ ALERT_WINDOW_DAYS = 14
 ALERT_MIN_ANSWERS = 10
 ALERT_MARGIN = Fraction(15, 100)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MAX_STATE_PARTITIONS = 16
+
 
 def start_stress_monitor(
     responses: DataFrame, result_dir: str, checkpoint_dir: str, every: str | None = None
@@ -33,7 +38,7 @@ def start_stress_monitor(
     def publish(counts: DataFrame, _batch_no: int) -> None:
         replace_parquet(counts.select("*", stress_rate()), result_dir)
 
-    return start_query(daily, publish, checkpoint_dir, every, "complete")
+    return _start_counting(daily, publish, checkpoint_dir, every)
 
 
 def stress_baselines(snapshot: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def start_stress_alerts(
     def publish(counts: DataFrame, _batch_no: int) -> None:
         replace_parquet(standing_alerts(counts, baselines), result_dir)
 
-    return start_query(daily, publish, checkpoint_dir, every, "complete")
+    return _start_counting(daily, publish, checkpoint_dir, every)
 
 
 def standing_alerts(
@@ -93,3 +98,19 @@ def standing_alerts(
         .withColumn("baseline_rate", F.col("base_stressed") / F.col("base_answered"))
         .drop("base_answered", "base_stressed")
     )
+
+
+def _start_counting(
+    daily: DataFrame,
+    publish: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Every state partition costs files in every batch, and these counts need only a few.
+
+    Responses are still read and counted by as many tasks as the input has splits.
+    """
+    spark = daily.sparkSession
+    partitions = min(int(spark.conf.get(_PARTITIONS)), _MAX_STATE_PARTITIONS)
+    with session_setting(spark, _PARTITIONS, str(partitions)):
+        return start_query(daily, publish, checkpoint_dir, every, "complete")
