@@ -61,6 +61,16 @@ def dictionary(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def is_first(places: np.ndarray) -> np.ndarray:
+    """For the places that `dictionary` gives: whether each value is the first of its kind."""
+    return np.diff(np.maximum.accumulate(places), prepend=-1) > 0
+
+
+def scoped(hashes: np.ndarray, scope: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only where the scope, such as a row number, is equal too."""
+    return hashes + scope.view(np.uint64) * GOLDEN
+
+
 def runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbours."""
     if len(values):
@@ -77,3 +87,16 @@ def lists_by_row(row: np.ndarray, values, rows: int) -> pa.ListArray:
 def struct_of(**fields) -> pa.StructArray:
     """An Arrow struct array from equally long columns."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def packed(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
+    """Each consecutive group of numbers, or all of them, as one binary value."""
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in all values of a `packed` column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)

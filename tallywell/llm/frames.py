@@ -16,6 +16,16 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def fingerprint(*columns: str | Column) -> Column:
+    """128 bits that stand for the values. Half as many would collide in a large corpus."""
+    return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once even where `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def other_columns(rows: DataFrame, replaced: Iterable[str], alias: str = "") -> list[Column]:
     """The columns of `rows` but those named, whatever their case."""
     taken = {name.lower() for name in replaced}

@@ -90,7 +90,8 @@ def _containment_join(
         ranks = sorted(rank_of[tokens].tolist())
         needed = math.ceil(Fraction(str(threshold)) * len(ranks))
         prefix = ranks[: len(ranks) - needed + 1]
-        entries += [{"rank": r, "label": label, "needed": needed, "template": ranks} for r in prefix]
+        template = {"label": label, "needed": needed, "template": ranks}
+        entries += [{"rank": rank, **template} for rank in prefix]
     prefixes = blocks.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
 
     rank_array = F.expr(f"array({', '.join(f'{rank}L' for rank in rank_of)})")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.llm.arrays import GOLDEN, bounds_of, dictionary, spread, struct_of
+from tallywell.llm.arrays import bounds_of, dictionary, is_first, scoped, spread, struct_of
 from tallywell.llm.attention import Weights, forward, train
 from tallywell.llm.frames import with_text_results
 from tallywell.llm.training import uniform_draw, within_bytes
@@ -131,5 +131,4 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
 
 def _seen_before(hashes: np.ndarray, scope: np.ndarray) -> np.ndarray:
     """Whether each hash came up earlier in its scope."""
-    order_of_appearance = dictionary(hashes + scope.view(np.uint64) * GOLDEN)[1]
-    return np.diff(np.maximum.accumulate(order_of_appearance), prepend=-1) == 0
+    return ~is_first(dictionary(scoped(hashes, scope))[1])

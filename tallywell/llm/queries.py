@@ -3,26 +3,56 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywell.llm.backoff import score_by_backoff
 from tallywell.llm.dataset import held_out, read_corpus_table, rotating_weights
 from tallywell.llm.decontamination import find_contamination
+from tallywell.llm.embedding_dedup import group_similar_vectors
 from tallywell.llm.language_id import fit_languages, identify_languages
 from tallywell.llm.licenses import scan_licenses
+from tallywell.llm.line_dedup import remove_repeated_lines
+from tallywell.llm.minhash import MinHash, group_near_duplicates
 from tallywell.llm.mixing import mix_sources, word_count
 from tallywell.llm.quality import fit_quality, score_quality
+from tallywell.llm.substring_dedup import remove_repeated_passages
+from tallywell.llm.words import WHITE_SPACE
 
 GOOD_QUALITY = 0.7
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stupid-backoff score under the trigram counts of all other documents."""
+    return score_by_backoff(_texts(spark, data_dir)).drop("text")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line."""
+    cleaned = remove_repeated_lines(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_exact", "n_near", "removed_lines", "text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors that have the same label and are linked by a cosine of 0.98."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    grouped = group_similar_vectors(vectors, threshold=0.98, within=["label"])
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from the documents that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out())))
+    model = fit_languages(docs.where(~held_out()))
+    found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", _held_out(), "lang_pred", "score", "bits_per_byte")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 80% of their pairs of words."""
+    return group_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=2)).drop("text")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model learned from the labels that are not held out."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
     scored = score_quality(docs, fit_quality(docs, labels))
     predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
@@ -56,13 +86,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur more than once."""
+    cleaned = remove_repeated_passages(_texts(spark, data_dir), window=35)
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{WHITE_SPACE}]+", " "))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document has 13 words of a benchmark item, with up to two substituted."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
     return found.drop("text").withColumn("item_ids", items)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def _held_out() -> Column:
     return F.coalesce(held_out(), F.lit(False)).alias("held_out")

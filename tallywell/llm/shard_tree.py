@@ -25,12 +25,13 @@ def deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: i
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             skipped, counts = shard_share(quotas, shard, shards, seed)
             source, place = spread(counts)
+            leaf = np.random.default_rng([seed, shard, shard + 1])
             yield pa.record_batch(
                 {
                     "source_no": source,
                     "block": permuted(skipped[source] + place, quotas[source], source, seed),
                     "shard": np.full(len(source), shard),
-                    "slot": np.random.default_rng([seed, shard, shard + 1]).permutation(len(source)),
+                    "slot": leaf.permutation(len(source)),
                 }
             )
 
