@@ -9,13 +9,14 @@ The estimates are observational: use them to choose where to run a trial, not in
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.answers import is_yes, is_yes_or_no
 from tallywell.functions.measures import gap_counts, gap_rate, response_count, totals
 from tallywell.functions.regions import world_region
 from tallywell.operators.grouping import top_per_group
+from tallywell.operators.joins import broadcast_if_small, join_null_safe
 from tallywell.scratch import cut_lineage
 
 
@@ -32,7 +33,6 @@ INTERVENTIONS = {
     "reduce_stigma": Barrier("mental_health_interview", ("No", "Maybe"), ("Yes",)),
     "cover_self_employed": Barrier("self_employed", ("Yes",), ("No",)),
 }
-OTHER_OCCUPATIONS = "All other occupations"
 
 # Besides country and occupation, people are compared only if they agree in these.
 _CONFOUNDERS = ("gender", "family_history", "mental_health_history")
@@ -45,41 +45,40 @@ def intervention_plan(
     fact: DataFrame,
     countries: DataFrame,
     interventions: Mapping[str, Barrier] = INTERVENTIONS,
-    min_occupation_share: float = 0.01,
+    priorities: int = 100,
 ) -> DataFrame:
-    """The best `intervention` per listed country and occupation in which one promises a gain.
+    """The best `intervention` for each country and occupation in which one promises a gain.
 
     `reachable` respondents face its barrier, `effect` is the rise in their chance of treatment,
     `newly_treated` is how many more would be treated and `gap_after` the gap that would remain.
-    `adults_helped` scales the gain to the population, and `priority` ranks a country's segments.
-    Occupations too rare to plan for, such as free text, are planned together.
+    `adults_helped` scales the gain to the population, where `countries` gives one.
+
+    Every segment is planned under its own name, however small, unlisted or null. `priority` ranks
+    a country's first `priorities` segments and is null for the long tail after them.
     """
-    cells = _with_common_occupations(_cells(fact, interventions), min_occupation_share)
+    segment = ["country", "occupation"]
+    cells = _cells(fact, interventions)
     compared = cells.select(*cells.columns[:-1], F.inline("barriers"))
-    options = (
-        compared.groupBy("country", "occupation", "intervention")
-        .agg(*totals("responses", "at_risk", "untreated", "reachable", "treated"))
-        .join(countries, "country")
-        .join(_effects(compared), ["intervention", "occupation"])
-        .withColumns(
-            {
-                "newly_treated": F.least(
-                    F.col("reachable") * F.col("effect"), F.col("reachable") - F.col("treated")
-                ),
-                "sampled": F.sum("responses").over(Window.partitionBy("country", "intervention")),
-            }
-        )
+    untreated = F.col("reachable") - F.col("treated")
+    options = compared.groupBy(*segment, "intervention").agg(
+        *totals("at_risk", "untreated", "reachable", "treated")
     )
-    gain = F.col("newly_treated")
-    best = top_per_group(
-        options.where(gain > 0), ["country", "occupation"], [gain.desc(), "intervention"], 1, "best"
+    options = join_null_safe(options, _effects(compared), ["intervention", "occupation"])
+    options = options.withColumn(
+        "newly_treated", F.least(F.col("reachable") * F.col("effect"), untreated)
     )
-    priority = F.row_number().over(Window.partitionBy("country").orderBy(gain.desc(), "occupation"))
+    gain = F.col("newly_treated")
+    best = top_per_group(options.where(gain > 0), segment, [gain.desc(), "intervention"], 1, "best")
+    best = cut_lineage(best)
+    leading = top_per_group(best, ["country"], [gain.desc(), "occupation"], priorities, "priority")
+    sampled = cells.groupBy("country").agg(F.sum("responses").alias("sampled"))
+    places = broadcast_if_small(sampled.join(countries, "country", "left"))
+    ranked = join_null_safe(best, leading.select(*segment, "priority"), segment, "left")
     adults = F.when(F.col("adult_population") > 0, F.col("adult_population"))
-    return best.select(
+    return join_null_safe(ranked, places, ["country"]).select(
         world_region(),
         "country",
-        priority.alias("priority"),
+        "priority",
         "occupation",
         "intervention",
         "at_risk",
@@ -113,18 +112,6 @@ def _cells(fact: DataFrame, interventions: Mapping[str, Barrier]) -> DataFrame:
     return cut_lineage(strata.agg(response_count(), *gap_counts(), barriers.alias("barriers")))
 
 
-def _with_common_occupations(cells: DataFrame, min_share: float) -> DataFrame:
-    """Pool the rare occupations, which leaves at most 1 / `min_share` others."""
-    common = (
-        cells.groupBy(F.col("occupation").alias("common"))
-        .agg(F.sum("responses").alias("holders"))
-        .where(F.col("holders") >= min_share * cells.agg(F.sum("responses")).scalar())
-    )
-    joined = cells.join(common, F.col("occupation") == F.col("common"), "left")
-    pooled = joined.withColumn("occupation", F.coalesce("common", F.lit(OTHER_OCCUPATIONS)))
-    return pooled.select(*cells.columns)
-
-
 def _effects(compared: DataFrame) -> DataFrame:
     """The Mantel-Haenszel risk difference per intervention and occupation.
 
@@ -136,7 +123,9 @@ def _effects(compared: DataFrame) -> DataFrame:
     evidence = compared.groupBy("intervention", "occupation").agg(
         F.sum(excess / size).alias("excess"), F.sum(facing * peers / size).alias("weight")
     )
-    everyone = Window.partitionBy("intervention")
-    overall = F.sum("excess").over(everyone) / (F.sum("weight").over(everyone) + _PRIOR_WEIGHT)
-    effect = (F.col("excess") + _PRIOR_WEIGHT * overall) / (F.col("weight") + _PRIOR_WEIGHT)
-    return evidence.select("intervention", "occupation", effect.alias("effect"))
+    overall = (F.sum("excess") / (F.sum("weight") + _PRIOR_WEIGHT)).alias("overall")
+    per_intervention = F.broadcast(evidence.groupBy("intervention").agg(overall))
+    shrunk = F.col("excess") + _PRIOR_WEIGHT * F.col("overall")
+    effect = (shrunk / (F.col("weight") + _PRIOR_WEIGHT)).alias("effect")
+    both = evidence.join(per_intervention, "intervention")
+    return both.select("intervention", "occupation", effect)

@@ -1,7 +1,7 @@
 """Small lookup tables as part of an expression."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,8 @@ def literal_map(mapping: Mapping[str, object], value_type: str) -> Column:
     It goes to the JVM as one JSON text that the optimizer folds, not as one call per element.
     """
     return F.from_json(F.lit(json.dumps(mapping)), f"map<string, {value_type}>")
+
+
+def literal_array(values: Sequence[object], element_type: str) -> Column:
+    """A constant array, which reaches the JVM as `literal_map` does."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

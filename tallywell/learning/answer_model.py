@@ -1,10 +1,9 @@
 """Predict one answer from the others, by ridge logistic regression on one-hot answers.
 
-MLlib fits the model. What is kept is just a weight per answer, so a stored model is a few
-kilobytes and scoring is a plain column expression, the same in a batch and in a stream.
+MLlib fits the model. What is kept is just a weight per answer, so a stored model is small
+and scoring is a plain column expression, the same in a batch and in a stream.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,17 +13,23 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywell.functions.hashing import hash_fraction
+from tallywell.functions.literals import literal_array
 from tallywell.functions.statistics import logistic
 from tallywell.operators.relational import literal_rows
 from tallywell.operators.vocabulary import answer_code, frequent_answers
-from tallywell.schema import questions_except
+from tallywell.schema import FACT_COLUMNS, questions_except
 from tallywell.scratch import cut_lineage
 from tallywell.sources.lake import replace_parquet
 
-# An answer gets a weight of its own if this many rows, and this share of all rows, give it.
-# The share bounds the model's size. A question's rarer and unseen answers share one weight.
+# A question's commonest answers get a weight each, if this many rows give them. All others are
+# hashed into further slots, which bounds the model without lumping the rare answers together.
 MIN_ANSWER_ROWS = 20
-MIN_ANSWER_SHARE = 1 / 2000
+LISTED_ANSWERS = 256
+HASHED_SLOTS = 256
+
+# Far more rows than it takes to settle a few thousand weights.
+FIT_ROWS = 5_000_000
 
 # The ridge penalty on the summed log loss: a prior that weights lie within about 0.3 of zero.
 _PENALTY = 10.0
@@ -42,7 +47,7 @@ class AnswerModel:
     """An intercept and a row of weights for each label.
 
     There is one weight per slot. The slots run through the vocabulary's questions, and for each
-    are: any other text, its listed answers, null.
+    are: its listed answers, null, and `HASHED_SLOTS` for any other text.
     """
 
     labels: list[str]
@@ -71,7 +76,7 @@ class AnswerModel:
             return F.aggregate("_slots", F.lit(intercept), lambda sum_, slot: sum_ + weights[slot])
 
         rows = zip(self.labels, self.intercepts, self.weights, strict=True)
-        return {label: score(start, F.lit(np.array(weights))) for label, start, weights in rows}
+        return {label: score(start, literal_array(row, "double")) for label, start, row in rows}
 
     def _with(self, responses: DataFrame, column: str, value: Column) -> DataFrame:
         slotted = responses.withColumn("_slots", _slots(self.vocabulary))
@@ -90,17 +95,22 @@ class AnswerModel:
         return cls(row.labels, dict(zip(row.questions, row.answers)), row.intercepts, row.weights)
 
 
-def fit_answer_model(responses: DataFrame, target: str, labels: Sequence[str]) -> AnswerModel:
+def fit_answer_model(
+    responses: DataFrame, target: str, labels: Sequence[str], fit_rows: int = FIT_ROWS
+) -> AnswerModel:
     """Learn `target` from the other answers, on the rows where it is one of `labels`.
 
+    Of more than `fit_rows` such rows, about that many are drawn by a hash of their values.
     With fewer than two labels in the data there is nothing to learn, and the model gives the
     labels' smoothed shares.
     """
     labelled = responses.where(F.col(target).isin(*labels))
     counts = dict(labelled.groupBy(target).count().collect())
-    rows = sum(counts.values())
-    min_rows = max(MIN_ANSWER_ROWS, math.ceil(rows * MIN_ANSWER_SHARE))
-    vocabulary = frequent_answers(labelled, questions_except(target), min_rows)
+    if (available := sum(counts.values())) > fit_rows:
+        labelled = cut_lineage(labelled.where(hash_fraction(FACT_COLUMNS) < fit_rows / available))
+        counts = dict(labelled.groupBy(target).count().collect())
+    rows, questions = sum(counts.values()), questions_except(target)
+    vocabulary = frequent_answers(labelled, questions, MIN_ANSWER_ROWS, LISTED_ANSWERS)
 
     intercepts = np.log([(counts.get(label, 0) + 1) / (rows + len(labels)) for label in labels])
     weights = np.zeros((len(labels), _slot_count(vocabulary)))
@@ -131,14 +141,15 @@ def _examples(
 
 def _slots(vocabulary: Vocabulary) -> Column:
     """The slot that a response fills for each question."""
-    slots, other_slot = [], 0
+    slots, first_slot = [], 0
     for question, answers in vocabulary.items():
-        null_slot = other_slot + len(answers) + 1
-        unlisted = F.when(F.isnull(question), null_slot).otherwise(other_slot)
-        slots.append(F.coalesce(answer_code(question, answers, other_slot + 1), unlisted))
-        other_slot = null_slot + 1
+        null_slot = first_slot + len(answers)
+        hashed = F.hash(question).bitwiseAND(HASHED_SLOTS - 1) + (null_slot + 1)
+        unlisted = F.when(F.isnull(question), null_slot).otherwise(hashed)
+        slots.append(F.coalesce(answer_code(question, answers, first_slot), unlisted))
+        first_slot = null_slot + 1 + HASHED_SLOTS
     return F.array(slots)
 
 
 def _slot_count(vocabulary: Vocabulary) -> int:
-    return sum(len(answers) + 2 for answers in vocabulary.values())
+    return sum(len(answers) + 1 + HASHED_SLOTS for answers in vocabulary.values())

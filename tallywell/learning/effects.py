@@ -117,8 +117,8 @@ def fit_ridge_logistic(
         reach = np.abs(design @ step).max()
         coefficients -= step / max(reach, 1.0)
         if reach < 1e-10:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"The fit did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def _pattern_counts(

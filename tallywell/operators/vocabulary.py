@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.literals import literal_map
-from tallywell.operators.grouping import answer_counts
+from tallywell.operators.grouping import answer_counts, top_per_group
 
 
 def frequent_answers(
-    responses: DataFrame, questions: Sequence[str], min_rows: int
+    responses: DataFrame, questions: Sequence[str], min_rows: int, most: int | None = None
 ) -> dict[str, list[str]]:
     """Per question, the non-null answers that `min_rows` or more responses give, commonest first.
 
-    Choose `min_rows` as a share of the table: no question then has more than one over that share.
+    Bound the lists, to `most` answers each or by choosing `min_rows` as a share of the table.
     """
     counts = answer_counts(responses, questions=questions)
-    found = counts.where(F.col("answer").isNotNull() & (F.col("responses") >= min_rows)).collect()
-    found.sort(key=lambda row: (-row.responses, row.answer))
+    common = counts.where(F.col("answer").isNotNull() & (F.col("responses") >= min_rows))
+    if most is not None:
+        common = top_per_group(common, ["question"], [F.desc("responses"), "answer"], most, "rank")
+    found = sorted(common.collect(), key=lambda row: (-row.responses, row.answer))
     return {q: [row.answer for row in found if row.question == q] for q in questions}
 
 

@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallywell.analysis import interventions, patterns, queries
 from tallywell.analysis.weighting import MARGINS
@@ -138,10 +139,10 @@ def test_reliability_without_rows_is_null(spark, datasets):
     assert tuples(found) == [(question, 0, None, None, None, None) for question in SYMPTOM_SIGNS]
 
 
-def stressed_people(count, treated_share, **answers):
+def stressed_people(count, treated_share, country="A", **answers):
     treated = int(count * treated_share)
     labels = ["Yes"] * treated + ["No"] * (count - treated)
-    return [response(country="A", growing_stress="Yes", treatment=t, **answers) for t in labels]
+    return [response(country=country, growing_stress="Yes", treatment=t, **answers) for t in labels]
 
 
 def plan_for(spark, rows):
@@ -167,6 +168,18 @@ def test_the_plan_finds_the_barrier_that_was_planted_in_each_occupation(spark):
     assert office["adults_helped"] == pytest.approx(1000 * office["newly_treated"] / len(rows))
 
 
+def test_unlisted_countries_and_locally_common_occupations_are_planned_by_name(spark):
+    segments = {("A", "Office"): 4000, ("Unlisted", "Diver"): 20, (None, None): 8}
+    rows = []
+    for (country, occupation), count in segments.items():
+        for options, share in (("Yes", 0.75), ("No", 0.25)):
+            answers = {"occupation": occupation, "care_options": options}
+            rows += stressed_people(count, share, country, **answers)
+    plan = plan_for(spark, rows)
+    assert {(row["country"], row["occupation"]): row["untreated"] for row in plan} == segments
+    assert {(row["world_region"], row["priority"]) for row in plan} == {("Unknown", 1)}
+
+
 def test_the_plan_is_not_fooled_by_a_confounder(spark):
     rows = stressed_people(400, 0.75, family_history="Yes", care_options="Yes")
     rows += stressed_people(100, 0.75, family_history="Yes", care_options="No")
@@ -176,7 +189,8 @@ def test_the_plan_is_not_fooled_by_a_confounder(spark):
 
 
 def test_the_plan_ranks_each_country_s_segments_and_promises_no_more_than_the_gap(spark, data_dir):
-    plan = records(queries.intervention_plan(spark, data_dir).orderBy("priority"))
+    order = [F.asc_nulls_last("priority"), F.desc("newly_treated")]
+    plan = records(queries.intervention_plan(spark, data_dir).orderBy(order))
     assert bool(plan) == bool(at_risk_rows(data_dir))
     assert len(grouped(plan, "country", "occupation")) == len(plan)
     for segments in grouped(plan, "country").values():

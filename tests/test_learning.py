@@ -70,6 +70,27 @@ def test_a_model_of_one_label_gives_its_smoothed_share(spark):
     assert scored.first().chance == pytest.approx(0.9)
 
 
+def test_rare_answers_with_opposite_effects_are_not_lumped_together(spark):
+    rows = [response(occupation="Office", treatment=label) for label in ("Yes", "No") * 500]
+    rows += [response(occupation="Diver", treatment="Yes")] * 15
+    rows += [response(occupation="Miner", treatment="No")] * 15
+    fact = fact_of(spark, rows)
+    scored = treatment.fit_treatment_model(fact).with_probability(fact, "Yes", "chance")
+    chances = dict(tuples(scored.select("occupation", "chance")))
+    assert chances["Miner"] + 0.1 < chances["Office"] < chances["Diver"] - 0.1
+
+
+def test_a_bounded_fit_sees_only_a_sample_and_still_learns(spark):
+    rows = [
+        response(gender=label, occupation=str(n), country=f"one of {n % 20}", treatment=label)
+        for n, label in enumerate(("Yes", "No") * 500)
+    ]
+    model = fit_answer_model(fact_of(spark, rows), "treatment", ("No", "Yes"), fit_rows=150)
+    assert model.vocabulary["country"] == []
+    predicted = model.with_prediction(fact_of(spark, rows), "predicted")
+    assert predicted.where("predicted != treatment").isEmpty()
+
+
 def test_a_label_that_never_occurs_is_never_predicted(spark):
     fact = fact_of(spark, [response(gender=g, mood_swings=g) for g in ("b", "c")] * 30)
     model = fit_answer_model(fact, "mood_swings", ["a", "b", "c"])
@@ -121,6 +142,12 @@ def test_the_solver_copes_with_huge_separable_counts():
     assert slope == pytest.approx(10**9 / (1 + math.exp(-intercept)), rel=1e-4)
 
 
+def test_the_solver_does_not_pass_off_an_unfinished_fit(monkeypatch):
+    monkeypatch.setattr(effects, "_MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        effects.fit_ridge_logistic(np.ones((1, 1)), np.array([10.0]), np.array([1.0]))
+
+
 def test_each_region_is_scored_by_a_model_of_the_other_regions_rows(spark, data_dir):
     regions = {row["country"]: row["world_region"] for row in stored_rows(data_dir, "countries")}
     rows = labelled(stored_rows(data_dir, "survey_responses"))
