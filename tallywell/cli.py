@@ -12,6 +12,7 @@ from tallywell import commands
 from tallywell.catalogue import all_queries, public_functions, summary
 from tallywell.functions.times import TIME_FORMATS
 from tallywell.operators.checks import DataTestError
+from tallywell.plans.model_checks import SURVEY_MODELS
 from tallywell.plans.models import MODELS
 from tallywell.session import build_session
 
@@ -27,7 +28,8 @@ _EXIT_STATUS = {
 _OPTION_HELP = {
     "batch": "Parquet file or folder of feed messages",
     "codebook": "Parquet table of question, spelling and answer",
-    "csv": "CSV file, glob, or folder that holds only exports",
+    "countries": "Parquet table of the known countries",
+    "csv": "CSV file, glob, or folder of .csv exports",
     "data": "dataset folder",
     "database": "catalog database of the raw table and the models",
     "downloads": "folder of ZIP archives",
@@ -36,16 +38,20 @@ _OPTION_HELP = {
     "inbox": "folder to watch",
     "lake": "Parquet folder of the latest snapshot",
     "landing": "folder of CSV files",
+    "messages": "folder of the message log, as stream-feed writes it",
     "model": "folder of the treatment model",
     "name": "a query that the list command names",
+    "only": "the models to test",
     "output": "Parquet folder for the result",
     "quarantine": "Parquet folder for the rows that are set aside",
     "rejected": "Parquet folder for the list of archives that give no responses",
     "report": "folder for the report, as Parquet",
+    "rows": "the number of rows to show",
+    "rows_per_file": "the rows that a full file holds",
     "select": "the models to build",
     "state": "folder in which the job remembers its progress",
     "strict_header": "fail on a header that departs from the declared one",
-    "table": "raw table, as database.table",
+    "table": "table, as database.table",
     "test_from": "first day of the test rows, such as 2025-05-01",
     "time_formats": "the time formats to accept",
 }
@@ -53,7 +59,12 @@ _OPTION_HELP = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each function in `tallywell.commands`, and `list`."""
-    choices = {"name": all_queries(), "select": MODELS, "time_formats": TIME_FORMATS}
+    choices = {
+        "name": all_queries(),
+        "only": SURVEY_MODELS,
+        "select": MODELS,
+        "time_formats": TIME_FORMATS,
+    }
     parser = argparse.ArgumentParser(prog="tallywell", description=__doc__)
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
@@ -78,6 +89,8 @@ def _arity(option: inspect.Parameter) -> dict[str, object]:
         return {"required": True}
     if option.default is False:
         return {"action": "store_true"}
+    if option.annotation is int:
+        return {"default": option.default, "type": int}
     return {"default": option.default, "nargs": "+" if isinstance(option.default, tuple) else None}
 
 

@@ -3,6 +3,7 @@
 A command returns the rows to show, or nothing. It raises `DataTestError` if the data is bad.
 """
 
+import logging
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,28 @@ from tallywell.catalogue import all_queries
 from tallywell.learning.treatment import train_and_score
 from tallywell.operators.checks import DataTestError
 from tallywell.operators.relational import row_count, table_row_counts
-from tallywell.plans import feed_merge, intake, marts, models, refresh
+from tallywell.plans import compaction, erasure, feed_merge, intake, marts, models, refresh
+from tallywell.plans.model_checks import SURVEY_MODELS, check_models
 from tallywell.plans.validated_load import load_validated_files
 from tallywell.quality import exports, files
 from tallywell.reports import extracts
 from tallywell.schema import FEED_SCHEMA, as_fact
+from tallywell.scratch import cut_lineage
 from tallywell.sources import warehouse
+from tallywell.sources.dataset import TABLE_SCHEMAS
 from tallywell.sources.exports import read_export_lines
 from tallywell.sources.lake import read_lake, replace_parquet
-from tallywell.sources.landing import read_files, read_pages, survey_files
+from tallywell.sources.landing import (
+    read_files,
+    read_headers,
+    read_large_lines,
+    read_pages,
+    survey_files,
+)
 from tallywell.streaming import ingest, live_gap, monitors
-from tallywell.streaming.watch import watch_archives, watch_feed, watch_responses
+from tallywell.streaming.watch import watch_feed, watch_responses
+
+log = logging.getLogger(__name__)
 
 
 def verify_archives(spark: SparkSession, downloads: str, landing: str, report: str) -> DataFrame:
@@ -39,7 +51,7 @@ def inspect_landing(spark: SparkSession, landing: str, report: str) -> DataFrame
 
 def check_headers(spark: SparkSession, landing: str, report: str) -> DataFrame:
     """Report how each landed survey file's header departs from the declared one."""
-    return replace_parquet(files.check_headers(survey_files(read_files(spark, landing))), report)
+    return replace_parquet(files.check_headers(survey_files(read_headers(spark, landing))), report)
 
 
 def audit_exports(spark: SparkSession, csv: str, report: str) -> DataFrame:
@@ -71,7 +83,10 @@ def load_by_name(spark: SparkSession, landing: str, output: str) -> DataFrame:
 
 def load_validated(spark: SparkSession, landing: str, table: str, state: str) -> DataFrame:
     """Add the newly landed survey files that pass validation to the raw table."""
-    verdicts = load_validated_files(read_files(spark, landing), _in_database(spark, table), state)
+    small, large = read_files(spark, landing), read_large_lines(spark, landing)
+    verdicts = load_validated_files(small, _in_database(spark, table), state, large)
+    if changed := verdicts.where("status = 'changed'").first():
+        log.warning("%s has changed since it was loaded, and was not loaded again", changed.file_id)
     return verdicts.groupBy("status").count()
 
 
@@ -94,6 +109,14 @@ def load_changed_days(spark: SparkSession, lake: str, table: str) -> DataFrame:
     return days.groupBy("refresh_action").count()
 
 
+def compact(
+    spark: SparkSession, table: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
+    """Merge the small files of each day of the raw table."""
+    days = compaction.compact_table(spark, _attached(spark, table), rows_per_file)
+    return days.groupBy().sum("files_before", "files_after")
+
+
 def full_refresh(
     spark: SparkSession,
     csv: str,
@@ -128,6 +151,28 @@ def run_and_test(spark: SparkSession, database: str) -> None:
         raise DataTestError("Not all data tests passed")
 
 
+def test_models(
+    spark: SparkSession,
+    database: str,
+    codebook: str,
+    countries: str,
+    only: tuple[str, ...] = SURVEY_MODELS,
+) -> None:
+    """Test the staging view and the fact table without rebuilding them. Fails if any test does."""
+    models.open_database(spark, database)
+    accepted = read_lake(spark, codebook, TABLE_SCHEMAS["answer_codebook"])
+    listed = read_lake(spark, countries, TABLE_SCHEMAS["countries"])
+    report = cut_lineage(check_models(spark, database, accepted, listed, only))
+    report.show(report.count(), truncate=False)
+    if not models.all_tests_passed(report):
+        raise DataTestError("Not all data tests passed")
+
+
+def preview(spark: SparkSession, table: str, rows: int = files.PREVIEW_RECORDS) -> None:
+    """Show some rows of a stored table or view."""
+    warehouse.read_named(spark, _attached(spark, table)).show(rows, truncate=40)
+
+
 def reconcile(spark: SparkSession, lake: str, database: str, report: str) -> None:
     """Compare the lake, raw table, staging view and fact table by day. Fails if they differ."""
     models.open_database(spark, database)
@@ -172,6 +217,11 @@ def merge_feed(spark: SparkSession, batch: str, output: str, quarantine: str) ->
     return row_count(feed_merge.current_responses(spark, output))
 
 
+def erase_withdrawn(spark: SparkSession, messages: str) -> None:
+    """Erase the answers of withdrawn responses from the message log."""
+    log.info("Erased %d messages", erasure.erase_withdrawn(spark, messages))
+
+
 def train_model(spark: SparkSession, lake: str, model: str, test_from: str) -> None:
     """Store a treatment model that is trained on the lake before a UTC day and tested after it."""
     start = datetime.combine(date.fromisoformat(test_from), time(), UTC)
@@ -187,8 +237,7 @@ def stream_archives(
     every: str | None = None,
 ) -> None:
     """Append the responses of each archive that arrives to a Parquet table."""
-    archives = watch_archives(spark, inbox)
-    ingest.start_archive_ingest(archives, output, rejected, state, every).awaitTermination()
+    ingest.start_archive_ingest(spark, inbox, output, rejected, state, every).awaitTermination()
 
 
 def stream_feed(
@@ -241,6 +290,14 @@ def _fact_table(spark: SparkSession, database: str) -> DataFrame:
     return models.read_model(spark, database, "mart")
 
 
+def _attached(spark: SparkSession, table: str) -> str:
+    """Make a table that an earlier session stored known to this one."""
+    models.open_database(spark, table.rpartition(".")[0] or spark.catalog.currentDatabase())
+    if warehouse.is_detached(spark, table):
+        warehouse.attach_stored(spark, table)
+    return table
+
+
 def _in_database(spark: SparkSession, table: str) -> str:
     if database := table.rpartition(".")[0]:
         warehouse.create_database(spark, database)

@@ -1,14 +1,14 @@
 """The few file operations that DataFrame readers and writers do not offer.
 
-Paths are Hadoop paths, so the same code serves a local disk, HDFS and object stores.
+Paths are Hadoop paths, so the same code serves a local disk, HDFS and object stores. Listings stay
+in the JVM wherever they can be long: fetching one into Python takes a call per file.
 """
 
 import re
 import shutil
 import uuid
-from fnmatch import fnmatchcase
 from typing import BinaryIO
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the fully qualified path in it."""
-    context = spark.sparkContext
-    parsed = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    store = parsed.getFileSystem(context._jsc.hadoopConfiguration())
+    parsed = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    store = parsed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return store, store.makeQualified(parsed)
 
 
@@ -33,15 +32,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a folder, and not a file or a glob."""
+    store, target = hadoop_path(spark, path)
+    return store.isDirectory(target)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a pattern, hidden names included. Meant for a few."""
+    store, target = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(target) or ()]
+
+
 def input_files(rows: DataFrame) -> list[str]:
-    """The paths of the files that `rows` reads. Spark reports them URL-encoded."""
-    return [unquote(uri) for uri in rows.inputFiles()]
+    """The paths of the files that `rows` reads, fetched as one text."""
+    return [unquote(uri) for uri in _input_uris(rows).mkString("\n").split("\n") if uri]
+
+
+def input_file_table(rows: DataFrame) -> DataFrame:
+    """The URL-encoded `uri` of each file that `rows` reads."""
+    spark = rows.sparkSession
+    as_text = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    listing = spark._jsparkSession.createDataset(_input_uris(rows), as_text)
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def reads_files(rows: DataFrame) -> bool:
+    """Whether `rows` reads any file."""
+    return _input_uris(rows).nonEmpty()
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The sorted paths of all files below a folder, markers and other hidden files aside."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return sorted(input_files(scan))
+    return sorted(input_files(_files_below(spark, folder)))
 
 
 def require_replaceable(rows: DataFrame, folder: str, extension: str) -> None:
@@ -50,14 +73,15 @@ def require_replaceable(rows: DataFrame, folder: str, extension: str) -> None:
     Spark's overwrite mode empties a folder without looking, even one that the write has yet to
     read. A mistyped path must not cost anyone their files.
     """
-    if not exists(rows.sparkSession, folder):
+    spark = rows.sparkSession
+    if not exists(spark, folder):
         return
-    inputs = set(input_files(rows))
-    for file in list_files(rows.sparkSession, folder):
-        if file in inputs:
-            raise FileExistsError(f"Will not replace {folder}: it holds the input {file}")
-        if not fnmatchcase(file.rpartition("/")[2], f"part-*.{extension}"):
-            raise FileExistsError(f"Will not replace {folder}: {file} is no earlier output")
+    held = _input_uris(_files_below(spark, folder))
+    outputs = _input_uris(_files_below(spark, folder, f"part-*.{extension}"))
+    inputs, foreign = held.intersect(_input_uris(rows)), held.diff(outputs)
+    for files, fault in ((inputs, "an input"), (foreign, "no earlier output")):
+        if files.nonEmpty():
+            raise FileExistsError(f"Will not replace {folder}: {unquote(files.head())} is {fault}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -74,20 +98,44 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent, and return the URI that `replace_file` takes."""
+    """Create a folder if it is absent, and return its `qualified` path."""
     store, target = hadoop_path(spark, path)
     store.mkdirs(target)
-    return re.sub(r"^s3a:", "s3:", target.toUri().toASCIIString())
+    return target.toString()
+
 
+def open_file(path: str) -> BinaryIO:
+    """Open a `qualified` path from inside a task, for reading at any offset."""
+    store, name = _task_store(path)
+    return store.open_input_file(name)
 
-def replace_file(folder_uri: str, name: str, content: BinaryIO) -> None:
-    """Write one file from inside a task, in place of any earlier file of that name.
+
+def replace_file(folder: str, name: str, content: BinaryIO) -> None:
+    """Write one file to a `qualified` folder from inside a task, in place of any of that name.
 
     The file takes its name only when it is complete, so a lost or repeated task never leaves
     half a file for a reader to find.
     """
-    store, folder = FileSystem.from_uri(folder_uri)
+    store, folder = _task_store(folder)
     partial = f"{folder}/.{uuid.uuid4().hex}.partial"
     with store.open_output_stream(partial) as output:
         shutil.copyfileobj(content, output)
     store.move(partial, f"{folder}/{name}")
+
+
+def _task_store(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe="/:@"))
+
+
+def _files_below(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+
+
+def _input_uris(rows: DataFrame):
+    sequences = _java(rows.sparkSession, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(rows._jdf.inputFiles())
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)

@@ -42,7 +42,7 @@ def split_lines(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of a CSV file. Quoted line breaks stay inside theirs; blank lines are none."""
-    return F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:

@@ -15,7 +15,7 @@ from tallywell.duckdb_sql import (
     iso_time,
     typed_row,
 )
-from tallywell.schema import FACT_COLUMNS, HEADER_NAMES, QUESTIONS, RAW_COLUMNS
+from tallywell.schema import FACT_COLUMNS, HEADER_NAMES, QUESTIONS, RAW_COLUMNS, SNAPSHOT_COLUMNS
 
 CSV_TO_LAKE_SQL = f"SELECT {typed_row(RAW_COLUMNS)} FROM ({DATA_LINES})"
 
@@ -155,3 +155,51 @@ SELECT response_id, message_id, received_at AS valid_from,
 FROM (SELECT DISTINCT * FROM response_feed WHERE response_id IS NOT NULL)
 QUALIFY withdrawn IS NOT TRUE AND valid_to IS DISTINCT FROM valid_from
 """
+
+_UNLESS_ERASED = ", ".join(
+    f"CASE WHEN NOT erased THEN {old} END AS {new}"
+    for old, new in zip(SNAPSHOT_COLUMNS, FACT_COLUMNS, strict=True)
+)
+WITHDRAWAL_ERASURE_SQL = f"""
+SELECT message_id, response_id, received_at, withdrawn, erased, {_UNLESS_ERASED} FROM (
+    SELECT DISTINCT *, EXISTS (
+        FROM response_feed later
+        WHERE later.withdrawn AND later.response_id = own.response_id
+          AND (later.received_at, later.message_id) >= (own.received_at, own.message_id)
+    ) AS erased
+    FROM response_feed own
+)
+"""
+
+_AS_TEXTS = ", ".join(f"CAST({name} AS VARCHAR)" for name in SNAPSHOT_COLUMNS)
+PUBLISHED_MODEL_TESTS_SQL = f"""
+WITH layouts(model, names) AS (
+    VALUES ('staging', {list(SNAPSHOT_COLUMNS)}), ('mart', {list(FACT_COLUMNS)})
+), cells AS (
+    SELECT model, unnest(names) AS column_name, unnest(texts) AS value, true AS present
+    FROM (SELECT 'staging' AS model, [{_AS_TEXTS}] AS texts FROM survey_responses
+          UNION ALL SELECT 'mart', [{_AS_TEXTS}] FROM previous_responses)
+    JOIN layouts USING (model)
+), tests AS (
+    SELECT * FROM (SELECT model, unnest(names) AS column_name FROM layouts),
+                  unnest(['not_null', 'accepted_values', 'relationships']) t(test_name)
+    WHERE CASE test_name
+        WHEN 'not_null' THEN true
+        WHEN 'relationships' THEN column_name = 'country'
+        ELSE column_name <> 'country' AND column_name IN {QUESTIONS}
+             AND column_name IN (SELECT question FROM answer_codebook) END
+), judged AS (
+    SELECT *, present AND CASE test_name
+        WHEN 'not_null' THEN value IS NULL
+        WHEN 'relationships' THEN value NOT NULL AND value NOT IN (SELECT country FROM countries)
+        ELSE value NOT NULL
+             AND NOT EXISTS (FROM answer_codebook WHERE question = column_name AND answer = value)
+        END AS fails
+    FROM tests LEFT JOIN cells USING (model, column_name)
+)
+SELECT model, test_name, column_name, count(present) AS tested_rows,
+       count(*) FILTER (fails) AS failing_rows,
+       count(DISTINCT value) FILTER (fails) AS failing_values,
+       CASE WHEN failing_rows = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM judged GROUP BY model, test_name, column_name
+"""

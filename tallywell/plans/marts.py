@@ -32,7 +32,10 @@ def standardize_answers(fact: DataFrame, codebook: DataFrame) -> DataFrame:
     own_spelling = F.col("text") == F.lower(tidy_text(F.col("entry")))
     standard_forms = spellings.where(own_spelling).withColumn("text", F.col("entry"))
 
-    spelled = look_up_answers(fact, standard_forms).select(
+    tidied = look_up_answers(fact, standard_forms).withColumns(
+        {q: F.when(F.isnull(f"{q}_entry"), tidy_text(F.col(q))) for q in QUESTIONS}
+    )
+    spelled = tidied.select(
         "created_at", *(column for q in QUESTIONS for column in _spelling_and_fallback(q))
     )
     return look_up_answers(spelled, spellings).select(
@@ -42,8 +45,7 @@ def standardize_answers(fact: DataFrame, codebook: DataFrame) -> DataFrame:
 
 def _spelling_and_fallback(question: str) -> tuple[Column, Column]:
     """The spelling to look up, null for a standard answer, and the result if it is not listed."""
-    standard = F.col(f"{question}_entry")
-    tidy = F.when(standard.isNull(), tidy_text(F.col(question)))
+    standard, tidy = F.col(f"{question}_entry"), F.col(question)
     fallback = F.coalesce(standard, F.when(~F.lower(tidy).isin(*NO_ANSWER), tidy))
     return F.lower(tidy).alias(question), fallback.alias(f"{question}_fallback")
 

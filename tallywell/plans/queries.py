@@ -7,17 +7,22 @@ a database of its own in the shared scratch folder, and returns what it stored t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywell.operators.joins import broadcast_if_small, join_null_safe
 from tallywell.operators.relational import labelled_union
-from tallywell.plans import feed_merge, history, intake, marts, models, refresh
+from tallywell.plans import compaction, erasure, feed_merge, history, intake, marts, models, refresh
+from tallywell.plans.model_checks import check_models
 from tallywell.plans.validated_load import load_validated_files
-from tallywell.schema import SNAPSHOT_SCHEMA, as_raw
+from tallywell.schema import FACT_COLUMNS, SNAPSHOT_SCHEMA, as_fact, as_raw
 from tallywell.scratch import scratch_folder
 from tallywell.sources import warehouse
 from tallywell.sources.dataset import read_fact, read_table, table_path
 from tallywell.sources.landing import to_spread_pages
+from tallywell.sources.message_log import append_new_messages
 from tallywell.sources.replay import in_batches, restore_archives, restore_exports
 from tallywell.sources.warehouse import scratch_database
 
+_QUARTER_DAY_MICROS = 6 * 3600 * 10**6
+
 
 def archive_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the downloads and report the shape of every CSV in them."""
@@ -70,6 +75,18 @@ def changed_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_changed_days(read_fact(spark, data_dir), table)
 
 
+def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a raw table that was appended to every six hours, and count each day's files."""
+    table, responses = _new_raw_table(spark), as_raw(read_fact(spark, data_dir))
+    warehouse.create_partitioned_table(spark, table)
+    time_of_day = F.pmod(F.unix_micros(warehouse.TIME_COLUMN), F.lit(4 * _QUARTER_DAY_MICROS))
+    quarter = F.coalesce(F.floor(time_of_day / _QUARTER_DAY_MICROS), F.lit(0))
+    for number in range(4):
+        warehouse.append_days(responses.where(quarter == number), table)
+    files = broadcast_if_small(compaction.compact_table(spark, table).drop("row_count"))
+    return join_null_safe(as_fact(spark.table(table)), files, [warehouse.DAY_COLUMN])
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV exports through the lake, raw table and staging view into the fact table."""
     exports = _exports(spark, data_dir)
@@ -131,6 +148,19 @@ def models_run_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.run_and_test(spark, _database_over_snapshot(spark, data_dir))
 
 
+def published_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the staging view and the fact table as they stand after a reload of the raw table."""
+    database = scratch_database(spark)
+    table = models.raw_table(database)
+    warehouse.create_partitioned_table(spark, table, SNAPSHOT_SCHEMA)
+    previous = read_table(spark, data_dir, "previous_responses")
+    warehouse.truncate_load(previous, table, "submitted_at")
+    models.build_models(spark, database)
+    warehouse.truncate_load(read_table(spark, data_dir, "survey_responses"), table, "submitted_at")
+    codebook = read_table(spark, data_dir, "answer_codebook")
+    return check_models(spark, database, codebook, read_table(spark, data_dir, "countries"))
+
+
 def staging_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the responses with tidied answers in their standard spelling."""
     codebook = read_table(spark, data_dir, "answer_codebook")
@@ -155,6 +185,14 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_merge.current_responses(spark, f"{work}/responses")
 
 
+def withdrawal_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the whole feed, erase the answers of withdrawn responses, and return the log."""
+    log = scratch_folder(spark)
+    append_new_messages(read_fact(spark, data_dir, "response_feed"), log)
+    erasure.erase_withdrawn(spark, log)
+    return erasure.read_log(spark, log).select(*erasure.RECORD_COLUMNS, *FACT_COLUMNS)
+
+
 def response_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every response in the feed, with the time for which it stood."""
     versions = history.response_history(read_fact(spark, data_dir, "response_feed"))

@@ -1,8 +1,8 @@
 """The daily refresh: a snapshot goes to the lake, the raw table, the staging view and the mart.
 
-Every step replaces its output in full, so any job here can simply be run again. To spare a large
-refresh from starting over, finished steps also leave a marker. The markers lie in the lake
-folder: the next snapshot replaces that folder and with it the record of progress.
+Every step replaces its output in full, and only on success, so any job can simply be run again.
+To spare a large refresh from starting over, finished steps also leave a marker. The markers lie in
+the lake folder: the next snapshot replaces that folder and with it the record of progress.
 """
 
 import logging
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.filesystem import exists, touch
+from tallywell.functions.answers import is_yes
 from tallywell.functions.measures import totals
 from tallywell.functions.times import on_days, utc_day
 from tallywell.operators.compare import compare_days, day_numbers, fingerprint
@@ -147,6 +148,19 @@ def describe_layers(spark: SparkSession, lake_path: str, database: str) -> DataF
     )
 
 
+def count_layers_by_day(spark: SparkSession, lake_path: str, database: str) -> DataFrame:
+    """What a reader of each layer sees right now, per day: its rows, the stressed, the treated."""
+    return cut_lineage(
+        _all_layers(spark, lake_path, database)
+        .groupBy("layer", utc_day("created_at").alias("event_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_yes("growing_stress")).alias("stressed"),
+            F.count_if(is_yes("treatment")).alias("treated"),
+        )
+    )
+
+
 def reconcile_layers(spark: SparkSession, lake_path: str, database: str) -> DataFrame:
     """Per day, each layer's rows and whether all layers hold the same rows equally often."""
     days = (

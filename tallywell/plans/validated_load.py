@@ -1,9 +1,9 @@
 """Load each landed survey file whole or not at all, and never twice.
 
-Runs are numbered and have two phases. A run first writes its verdicts and its rows below a state
-folder, and leaves a marker. Then it moves the finished row files into the raw table. A run that
-stops before the marker is repeated under the same number, and the next run completes a move that
-was cut short. Files that have a verdict are not parsed again.
+Runs are numbered and have two phases. A run first writes its verdicts, its rows and the names of
+the table's present files below a state folder, and leaves a marker. Then it appends the rows. A run
+that stops before the marker is repeated under the same number. After a stop in the append, the next
+run adds just the rows that no newer file holds. A text that has a verdict is not parsed again.
 """
 
 from itertools import count
@@ -12,52 +12,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.filesystem import exists, touch
+from tallywell.functions.csv_text import without_carriage_return
+from tallywell.operators.grouping import latest_per_key
 from tallywell.operators.joins import broadcast_if_small
 from tallywell.operators.relational import literal_rows
-from tallywell.quality.files import data_lines, file_verdicts, measure_files
+from tallywell.quality.files import (
+    data_lines,
+    file_verdicts,
+    measure_files,
+    measure_lines,
+    text_digest,
+)
 from tallywell.scratch import cut_lineage
-from tallywell.sources.exports import parse_lines
+from tallywell.sources import warehouse
+from tallywell.sources.exports import is_data_line, parse_lines
 from tallywell.sources.lake import replace_parquet
 from tallywell.sources.landing import small_and_large, survey_files
-from tallywell.sources.warehouse import adopt_days, create_partitioned_table, prepare_days
 
+_VERSION = ["file_id", "digest"]
 
-def load_validated_files(files: DataFrame, table: str, state_dir: str) -> DataFrame:
-    """Check the new survey files, add the passing ones to `table`, and return all verdicts."""
+
+def load_validated_files(
+    files: DataFrame, table: str, state_dir: str, large_lines: DataFrame | None = None
+) -> DataFrame:
+    """Check the new survey files, add the passing ones to `table`, and return all verdicts.
+
+    `large_lines` has the files that are too large to be among `files`. New text under a known name
+    is judged afresh if the old text was refused, and is reported as `changed` if it was loaded.
+    """
     spark = files.sparkSession
-    create_partitioned_table(spark, table)
+    rows_dir, older_dir = f"{state_dir}/rows", f"{state_dir}/older_files"
+    warehouse.create_partitioned_table(spark, table)
     load_no = next(n for n in count(1) if not exists(spark, f"{state_dir}/_PREPARED_{n}"))
-    if load_no > 1:
-        adopt_days(spark, f"{state_dir}/rows/{load_no - 1}", table)
+    if load_no > 1 and not exists(spark, f"{state_dir}/_LOADED_{load_no - 1}"):
+        rows, older_files = spark.read.parquet(rows_dir), spark.read.parquet(older_dir)
+        warehouse.complete_append(rows, table, older_files)
+        touch(spark, f"{state_dir}/_LOADED_{load_no - 1}")
 
     earlier = _read_verdicts(files, state_dir, load_no - 1)
-    known = broadcast_if_small(earlier.select("file_id"))
-    measured = cut_lineage(measure_files(survey_files(files).join(known, "file_id", "left_anti")))
-    verdicts = file_verdicts(measured, earlier)
+    verdicts = file_verdicts(cut_lineage(_measure_new(files, large_lines, earlier)), earlier)
     verdicts = replace_parquet(verdicts, f"{state_dir}/verdicts/load_no={load_no}")
-
     passing = broadcast_if_small(verdicts.where(F.col("status") == "loaded").select("file_id"))
-    rows = _responses_in(files.join(passing, "file_id", "left_semi"))
-    prepare_days(rows, f"{state_dir}/rows/{load_no}")
+    rows = replace_parquet(_responses_in(passing, files, large_lines), rows_dir)
+    replace_parquet(warehouse.read_days_of(rows, table).select("file").distinct(), older_dir)
     touch(spark, f"{state_dir}/_PREPARED_{load_no}")
 
-    adopt_days(spark, f"{state_dir}/rows/{load_no}", table)
-    return _read_verdicts(files, state_dir, load_no).drop("digest")
+    warehouse.append_days(rows, table)
+    touch(spark, f"{state_dir}/_LOADED_{load_no}")
+    latest = latest_per_key(_read_verdicts(files, state_dir, load_no), ["file_id"], ["load_no"])
+    return latest.drop("digest", "load_no")
+
+
+def _measure_new(files: DataFrame, large_lines: DataFrame | None, earlier: DataFrame) -> DataFrame:
+    """Measure the survey files whose name and text have no verdict yet."""
+    known = broadcast_if_small(earlier.select(_VERSION))
+    new = survey_files(files).select("*", text_digest()).join(known, _VERSION, "left_anti")
+    if large_lines is None:
+        return measure_files(new)
+    large = measure_lines(survey_files(large_lines)).join(known, _VERSION, "left_anti")
+    return measure_files(new).unionByName(large)
 
 
-def _responses_in(files: DataFrame) -> DataFrame:
-    """The files' typed rows. The lines of a large file are dealt out before they are parsed."""
-    lines = F.posexplode(data_lines(F.col("file_text"))).alias("no", "line_text")
-    small, large = (part.select("file_id", lines) for part in small_and_large(files))
-    return parse_lines(small.union(large.hint("rebalance", "file_id", "no")))
+def _responses_in(chosen: DataFrame, files: DataFrame, large_lines: DataFrame | None) -> DataFrame:
+    """The chosen files' typed rows. The lines of a long text are dealt out to be parsed."""
+    split = F.posexplode(data_lines(F.col("file_text"))).alias("no", "line_text")
+    texts = files.join(chosen, "file_id", "left_semi")
+    short, long = (part.select("file_id", split) for part in small_and_large(texts))
+    rows = parse_lines(short.union(long.hint("rebalance", "file_id", "no")))
+    if large_lines is None:
+        return rows
+    lines = large_lines.withColumn("line_text", without_carriage_return(F.col("line_text")))
+    return rows.union(parse_lines(lines.where(is_data_line()).join(chosen, "file_id", "left_semi")))
 
 
 def _read_verdicts(files: DataFrame, state_dir: str, last_load_no: int) -> DataFrame:
     schema = (
         f"file_id {files.schema['file_id'].dataType.simpleString()}, status string, "
-        "data_rows bigint, ragged_rows bigint, digest string"
+        "data_rows bigint, ragged_rows bigint, digest string, load_no bigint"
     )
     folders = [f"{state_dir}/verdicts/load_no={n}" for n in range(1, last_load_no + 1)]
     if not folders:
         return literal_rows(files.sparkSession, [], schema)
-    return files.sparkSession.read.schema(schema).parquet(*folders)
+    reader = files.sparkSession.read.schema(schema).option("basePath", f"{state_dir}/verdicts")
+    return reader.parquet(*folders)

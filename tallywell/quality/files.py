@@ -10,7 +10,9 @@ from tallywell.functions.csv_text import (
     is_blank,
     split_fields,
     split_lines,
+    without_carriage_return,
 )
+from tallywell.operators.compare import fingerprint
 from tallywell.schema import HEADER_NAMES
 
 PREVIEW_RECORDS = 5
@@ -143,15 +145,19 @@ def data_lines(file_text: Column) -> Column:
     return F.filter(split_lines(file_text), lambda line, index: (index > 0) & ~is_blank(line))
 
 
+def text_digest() -> Column:
+    """The `digest` of one of the *files*."""
+    return F.sha2("file_text", 256).alias("digest")
+
+
 def measure_files(files: DataFrame) -> DataFrame:
     """Reduce each file to the few facts that `file_verdicts` needs, so no text is ever shuffled."""
     text = F.col("file_text")
-    header = F.lower(F.replace(first_line(text), F.lit(" ")))
     ragged = F.filter("lines", lambda line: field_count(line) != len(HEADER_NAMES))
     return files.select(
         "file_id",
-        F.sha2(text, 256).alias("digest"),
-        (header == ",".join(HEADER_NAMES)).alias("good_header"),
+        text_digest(),
+        _is_good_header(first_line(text)).alias("good_header"),
         data_lines(text).alias("lines"),
     ).select(
         "file_id",
@@ -162,13 +168,33 @@ def measure_files(files: DataFrame) -> DataFrame:
     )
 
 
+def measure_lines(lines: DataFrame) -> DataFrame:
+    """Like `measure_files`, for the numbered lines of large files, whose `digest` is a sum."""
+    text = without_carriage_return(F.col("line_text"))
+    is_data = (F.col("line_no") > 1) & ~is_blank(text)
+    return lines.groupBy("file_id").agg(
+        F.to_json(fingerprint(["file_bytes", "line_no", "line_text"])).alias("digest"),
+        F.bool_or((F.col("line_no") == 1) & _is_good_header(text)).alias("good_header"),
+        F.count_if(is_data).alias("data_rows"),
+        F.count_if(is_data & (field_count(text) != len(HEADER_NAMES))).alias("ragged_rows"),
+    )
+
+
+def _is_good_header(line: Column) -> Column:
+    return F.lower(F.replace(line, F.lit(" "))) == ",".join(HEADER_NAMES)
+
+
 def file_verdicts(
     measured: DataFrame, seen_before: DataFrame, max_ragged_percent: int = MAX_RAGGED_PERCENT
 ) -> DataFrame:
     """Give each measured file a `status`: `loaded` if it may be, else the first reason why not.
 
-    A file is a `duplicate` if its `digest` is in `seen_before` or a smaller `file_id` shares it.
+    A file is `changed` if `seen_before` has its `file_id` as loaded: the table holds its old rows,
+    which the new ones would double. It is a `duplicate` if its `digest` is in `seen_before` or a
+    smaller `file_id` shares it.
     """
+    loaded = seen_before.where(F.col("status") == "loaded")
+    known = loaded.select("file_id", F.lit(True).alias("was_loaded"))
     originals = (
         measured.groupBy("digest")
         .agg(F.min("file_id").alias("file_id"))
@@ -176,12 +202,12 @@ def file_verdicts(
         .select("file_id", F.lit(True).alias("original"))
     )
     status = (
-        F.when(F.col("data_rows") == 0, "no_rows")
+        F.when(F.col("was_loaded"), "changed")
+        .when(F.col("data_rows") == 0, "no_rows")
         .when(F.col("original").isNull(), "duplicate")
         .when(~F.col("good_header"), "bad_header")
         .when(100 * F.col("ragged_rows") > max_ragged_percent * F.col("data_rows"), "ragged")
         .otherwise("loaded")
     )
-    return measured.join(originals, "file_id", "left").select(
-        "file_id", status.alias("status"), "data_rows", "ragged_rows", "digest"
-    )
+    judged = measured.join(originals, "file_id", "left").join(known, "file_id", "left")
+    return judged.select("file_id", status.alias("status"), "data_rows", "ragged_rows", "digest")

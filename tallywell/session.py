@@ -15,14 +15,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_CLUSTER_SETTINGS = {
-    # The live treatment gap remembers every response: keep state on disk and upload only changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python line of every expression takes longer than a small query runs.
@@ -36,7 +28,7 @@ _LOCAL_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever cluster `spark-submit` names, with `settings` on top of ours."""
-    return _session({**_CLUSTER_SETTINGS, **(settings or {})})
+    return _session(settings or {})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,3 +51,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, which thus hold whenever its plans are run."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy

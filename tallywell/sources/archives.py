@@ -1,4 +1,4 @@
-"""Downloaded ZIP archives, as rows of `archive_id` and `zip_bytes`.
+"""Downloaded ZIP archives, as rows of `archive_id` and `zip_bytes` or, where that is null, `path`.
 
 A member counts if it lies at the top of its archive and its name ends in `.csv`; of equal names
 the last wins. An archive is taken whole or not at all: one wrong checksum makes it `unreadable`.
@@ -6,7 +6,7 @@ the last wins. An archive is taken whole or not at all: one wrong checksum makes
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.filesystem import make_folder
@@ -14,18 +14,18 @@ from tallywell.functions.csv_text import is_blank, split_lines
 from tallywell.scratch import cut_lineage
 from tallywell.sources import unzip
 from tallywell.sources.exports import parse_lines
-from tallywell.sources.folders import read_whole_files
+from tallywell.sources.folders import scan_folder, whole_file_limit
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.zip` files directly inside a download folder."""
-    files = read_whole_files(spark, folder, "*.zip")
-    return files.select(archive_id(F.col("file_path")), F.col("content").alias("zip_bytes"))
+    """The `.zip` files directly inside a download folder, of any size and name."""
+    return as_archives(scan_folder(spark, folder, "zip", whole_file_limit(spark)))
 
 
-def archive_id(path: Column) -> Column:
-    """What an archive in a folder is known by: its file name without `.zip`."""
-    return F.regexp_extract(path, r"([^/]*)\.zip\z", 1).alias("archive_id")
+def as_archives(files: DataFrame) -> DataFrame:
+    """Files with `path` and `content` as archives, each known by its name without `.zip`."""
+    archive_id = F.regexp_extract("path", r"([^/]*)\.zip\z", 1).alias("archive_id")
+    return files.select(archive_id, F.col("content").alias("zip_bytes"), "path")
 
 
 def unpack_text(archives: DataFrame) -> DataFrame:
@@ -67,4 +67,5 @@ def unpack_to_folder(archives: DataFrame, folder: str) -> DataFrame:
 def _map_archives(archives: DataFrame, function, column: str) -> DataFrame:
     id_type = archives.schema["archive_id"].dataType.simpleString()
     schema = f"archive_id {id_type}, file_name string, status string, {column} string"
-    return archives.select("archive_id", "zip_bytes").mapInArrow(function, schema)
+    path = F.col("path") if "path" in archives.columns else F.lit("").alias("path")
+    return archives.select("archive_id", "zip_bytes", path).mapInArrow(function, schema)

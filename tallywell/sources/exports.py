@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tallywell.filesystem import require_replaceable
-from tallywell.functions.csv_text import is_blank
+from tallywell.filesystem import is_folder, require_replaceable
+from tallywell.functions.csv_text import (
+    column_names,
+    is_blank,
+    split_fields,
+    without_carriage_return,
+)
 from tallywell.functions.times import parse_timestamp
+from tallywell.operators.checks import DataTestError
 from tallywell.schema import RAW_SCHEMA
-from tallywell.sources.folders import load_existing, numbered_lines
+from tallywell.sources.folders import hidden_files, load_existing, numbered_lines, read_lines
 
 # RFC 4180 doubles a quote, where Spark would expect a backslash before it.
 _DIALECT = {"escape": '"'}
@@ -28,20 +34,40 @@ def read_exports(
     time_formats: Sequence[str] = ("iso",),
     strict_header: bool = False,
 ) -> DataFrame:
-    """Typed rows from a CSV file, a glob or a folder of exports. Large files are split.
+    """Typed rows from a CSV file, a glob or a folder's `.csv` files. Large files are split.
 
-    Raises `FileNotFoundError` if there is no file. With `strict_header`, a file whose header
-    departs from `schema` fails the read instead of having its columns swapped.
+    Every line but a file's first gives exactly one row, unless it holds nothing but spaces.
+    Raises `FileNotFoundError` if there is no file. With `strict_header`, a header that departs
+    from `schema` raises `DataTestError` at once, instead of having its columns swapped.
     """
-    reader = spark.read.format("csv").schema(_times_as_text(schema))
-    reader = reader.options(header=True, enforceSchema=not strict_header, **_DIALECT)
-    return _parse_times(load_existing(reader, path), schema, time_formats)
+    lines = _without_line_ending(read_lines(spark, path, _name_pattern(spark, path)))
+    if strict_header:
+        names = column_names(split_fields(F.col("line_text")))
+        departs = F.when(F.col("is_first"), names != F.lit([n.lower() for n in schema.names]))
+        if header := lines.where(departs).first():
+            raise DataTestError(f"The header of {header.path} is not the declared one")
+    data = lines.where(~F.col("is_first") & ~is_blank(F.col("line_text")))
+    return parse_lines(data, schema=schema, time_formats=time_formats)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Exports as rows of `export_id` (the file's path), `line_no` and `line_text`."""
-    lines = numbered_lines(load_existing(spark.read.format("text"), path))
-    return lines.withColumnRenamed("path", "export_id")
+    """The lines that `read_exports` reads, as `export_id` (the path), `line_no` and `line_text`."""
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=_name_pattern(spark, path))
+    lines = numbered_lines(load_existing(reader.format("text"), path))
+    return _without_line_ending(lines).withColumnRenamed("path", "export_id")
+
+
+def _name_pattern(spark: SparkSession, path: str) -> str:
+    """Which files at `path` are exports. One that Spark would pass over fails the read."""
+    if not is_folder(spark, path):
+        return "*"
+    if hidden := hidden_files(spark, path, "csv"):
+        raise DataTestError(f"Rename {hidden[0]}: an export's name cannot start with _ or a dot")
+    return "*.csv"
+
+
+def _without_line_ending(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
 
 def is_data_line() -> Column:
@@ -49,11 +75,16 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
 
-def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One raw row per `line_text`, as `read_exports` would give it, after the columns in `keep`."""
-    fields = F.from_csv("line_text", _times_as_text(RAW_SCHEMA).toDDL(), _DIALECT)
+def parse_lines(
+    lines: DataFrame,
+    keep: Sequence[str] = (),
+    schema: StructType = RAW_SCHEMA,
+    time_formats: Sequence[str] = ("iso",),
+) -> DataFrame:
+    """One typed row per `line_text`, after the columns in `keep`."""
+    fields = F.from_csv("line_text", _times_as_text(schema).toDDL(), _DIALECT)
     rows = lines.select(*keep, fields.alias("fields")).select(*keep, "fields.*")
-    return _parse_times(rows, RAW_SCHEMA, ("iso",))
+    return _parse_times(rows, schema, time_formats)
 
 
 def _times_as_text(schema: StructType) -> StructType:

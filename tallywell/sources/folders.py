@@ -1,13 +1,26 @@
 """Files as rows: whole when they are small, line by line when they are large."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywell.filesystem import input_files, qualified
+from tallywell.filesystem import (
+    glob,
+    input_file_table,
+    is_folder,
+    open_file,
+    qualified,
+    reads_files,
+)
 from tallywell.operators.joins import broadcast_if_small
 from tallywell.scratch import cut_lineage, stored
+from tallywell.session import session_copy
+
+# A larger file is never held as one value.
+WHOLE_FILE_BYTES = 32 << 20
 
 _SCHEME = r"^[^/]*/+"
 
@@ -18,57 +31,122 @@ def load_existing(reader: DataFrameReader, path: str) -> DataFrame:
     Given a schema, Spark reads an empty folder as an empty table, which a job that replaces
     its output would faithfully pass on.
     """
-    try:
-        rows = reader.load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"No input at {path}") from error
-    if not input_files(rows):
+    rows = _load(reader, path)
+    if not reads_files(rows):
         raise FileNotFoundError(f"No input files in {path}")
     return rows
 
 
-def read_whole_files(
-    spark: SparkSession, folder: str, pattern: str, max_bytes: int | None = None
-) -> DataFrame:
-    """One row of `file_path` and `content` for each matching file directly inside a folder.
+def whole_file_limit(spark: SparkSession) -> int:
+    """The size up to which files are read whole."""
+    return min(WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+
+
+def hidden_files(spark: SparkSession, folder: str, extension: str) -> list[str]:
+    """The files directly inside a folder that Spark's scans take for its own bookkeeping."""
+    found = glob(spark, f"{folder}/{{[_.]*,}}.{extension}")
+    names = {path: path.rpartition("/")[2] for path in found if not is_folder(spark, path)}
+    return [path for path, name in names.items() if name[0] == "." or "=" not in name]
 
-    Empty files get a row too. Spark's scans pass over them, but a check must see them.
-    Files above `max_bytes` are left out.
+
+def scan_folder(spark: SparkSession, folder: str, extension: str, max_bytes: int) -> DataFrame:
+    """One row of `file_path`, full `path` and `content` for each file directly inside a folder.
+
+    `content` is null where Spark's scan cannot give it: for a `hidden` name, or above `max_bytes`.
+    Raises `FileNotFoundError` if there is no file with this extension.
     """
-    scan = load_existing(_folder_reader(spark, "binaryFile", pattern), folder)
-    root = qualified(spark, folder)
-    filled = scan.select(_below(root, _scanned_path()), "length", "content")
-    listing = spark.createDataFrame(pa.table({"path": input_files(scan)}))
-    empty = (
-        listing.select(_below(root, F.col("path")))
-        .join(filled, "file_path", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    if max_bytes is not None:
-        filled = filled.where(F.col("length") <= max_bytes)
-    return filled.drop("length").unionByName(empty).where(~F.col("file_path").contains("/"))
+    scan = _load(_folder_reader(spark, "binaryFile", extension), folder)
+    hidden = hidden_files(spark, folder, extension)
+    if not hidden and not reads_files(scan):
+        raise FileNotFoundError(f"No input files in {folder}")
+    files = with_small_content(scan, max_bytes).unionByName(_passed_over(scan, hidden))
+    return _at_top(files, folder)
+
+
+def passed_over_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The rows of `scan_folder` for the files that no scan or stream gives: empty and hidden."""
+    scan = _load(_folder_reader(spark, "binaryFile", extension), folder)
+    return _at_top(_passed_over(scan, hidden_files(spark, folder, extension)), folder)
+
+
+def with_small_content(binary_scan: DataFrame, max_bytes: int) -> DataFrame:
+    """The `path` of each file of a scan or stream, and its `content` unless it is too large."""
+    files = binary_scan.select(_scanned_path().alias("path"), "length", "content")
+    small = F.col("length") <= max_bytes
+    both = files.where(small).union(files.where(~small).withColumn("content", F.lit(None)))
+    return both.select("path", "content", F.lit(False).alias("hidden"))
+
+
+def read_whole_files(spark: SparkSession, folder: str, extension: str, max_bytes: int) -> DataFrame:
+    """The `file_path` and `content` of the files of `scan_folder`, bar those of `read_large_files`.
+
+    A file with a hidden name cannot be read in splits, so a task opens it, whatever its size.
+    """
+    files = scan_folder(spark, folder, extension, max_bytes)
+    scanned = files.select("file_path", "content").where(F.col("content").isNotNull())
+    if not hidden_files(spark, folder, extension):
+        return scanned
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with open_file(row["path"]) as file:
+                yield pa.record_batch({"file_path": [row["file_path"]], "content": [file.read()]})
+
+    return scanned.union(files.where("hidden").mapInArrow(read, "file_path string, content binary"))
 
 
 def read_large_files(
-    spark: SparkSession, folder: str, pattern: str, above_bytes: int
+    spark: SparkSession, folder: str, extension: str, above_bytes: int
 ) -> DataFrame | None:
-    """The files that `read_whole_files` leaves out, as `file_path`, `line_no` and `line_text`.
+    """The files above a size, as rows of `file_path`, `file_bytes`, `line_no` and `line_text`.
 
-    Lines are cut at LF alone and keep any CR. Returns None if no file is that large.
+    Lines are cut at LF alone and keep any CR, and a file's byte order mark is dropped. Returns
+    None if no file is that large.
     """
     root = qualified(spark, folder)
-    scan = _folder_reader(spark, "text", pattern).option("lineSep", "\n").load(folder)
+    scan = _folder_reader(spark, "text", extension).option("lineSep", "\n").load(folder)
     at_top = ~_below(root, _scanned_path()).contains("/")
     large = scan.where(at_top & (F.col("_metadata.file_size") > above_bytes))
     if large.isEmpty():
         return None
-    return numbered_lines(large).select(_below(root, F.col("path")), "line_no", "line_text")
+    lines = numbered_lines(large)
+    return lines.select(_below(root, F.col("path")), "file_bytes", "line_no", "line_text")
+
+
+def read_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Text files cut at LF, as rows of `path`, `is_first` and `line_text`, without a shuffle.
+
+    A text scan has no line numbers. So every split gets a task of its own, and a file's first line
+    is the first row of the task that reads the file's start. Splits keep their usual size.
+    """
+
+    def scan(session: SparkSession) -> DataFrame:
+        reader = session.read.format("text").options(lineSep="\n", pathGlobFilter=pattern)
+        return load_existing(reader, path)
+
+    usual = spark._jsparkSession.sessionState().conf()
+    total_bytes = scan(spark)._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    per_core = total_bytes // spark.sparkContext.defaultParallelism + 1
+    least, most = usual.filesOpenCostInBytes(), usual.filesMaxPartitionBytes()
+    split_bytes = str(min(max(per_core, least), most))
+    unpacked = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    is_first = is_first_in_task() & (F.col("_metadata.file_block_start") == 0)
+    return scan(session_copy(spark, unpacked)).select(
+        _scanned_path().alias("path"), is_first.alias("is_first"), F.col("value").alias("line_text")
+    )
+
+
+def is_first_in_task() -> Column:
+    """Whether no row came before this one in its task, whose rows the lower 33 bits number."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
 
 
 def numbered_lines(text_scan: DataFrame) -> DataFrame:
-    """Turn a scan of text files into rows of `path`, `line_no` (from 1) and `line_text`.
+    """Turn a scan of text files into `path`, `file_bytes`, `line_no` (from 1) and `line_text`.
 
     No task sees a whole file. Each numbers the lines of its own split, and the line counts of
     the earlier splits are added afterwards. The lines are stored in between, so that both
@@ -77,6 +155,7 @@ def numbered_lines(text_scan: DataFrame) -> DataFrame:
     lines = stored(
         text_scan.select(
             _scanned_path().alias("path"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -89,18 +168,53 @@ def numbered_lines(text_scan: DataFrame) -> DataFrame:
         .select("path", "split", (so_far - F.col("last_position")).alias("shift"))
     )
     return lines.join(broadcast_if_small(shifts), ["path", "split"]).select(
-        "path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+        "path", "file_bytes", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
-def _folder_reader(spark: SparkSession, file_format: str, pattern: str) -> DataFrameReader:
+def _load(reader: DataFrameReader, path: str) -> DataFrame:
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"No input at {path}") from error
+
+
+def _folder_reader(spark: SparkSession, file_format: str, extension: str) -> DataFrameReader:
     """A reader of matching files that does not mistake subfolders for partitions."""
-    return spark.read.format(file_format).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format(file_format)
+    return reader.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+
+
+def _passed_over(binary_scan: DataFrame, hidden: list[str]) -> DataFrame:
+    """The files that a scan lists but gives no row for, as they are empty, and the hidden ones."""
+    listed = input_file_table(binary_scan).select(_decoded(F.col("uri")).alias("path"))
+    empty = listed.join(binary_scan.select("path"), _same_path(listed, binary_scan), "left_anti")
+    empty = empty.select("path", F.lit(b"").alias("content"), F.lit(False).alias("hidden"))
+    if not hidden:
+        return empty
+    unlisted = binary_scan.sparkSession.createDataFrame(pa.table({"path": hidden}))
+    empty = empty.join(unlisted, _same_path(empty, unlisted), "left_anti")
+    return empty.union(unlisted.select("path", F.lit(None), F.lit(True)))
+
+
+def _same_path(one: DataFrame, other: DataFrame) -> Column:
+    return F.regexp_replace(one.path, _SCHEME, "") == F.regexp_replace(other.path, _SCHEME, "")
+
+
+def _at_top(files: DataFrame, folder: str) -> DataFrame:
+    named = files.select(_below(qualified(files.sparkSession, folder), F.col("path")), "*")
+    return named.where(~F.col("file_path").contains("/"))
 
 
 def _scanned_path() -> Column:
     """The path of a row's file. A filter on it skips files without opening them."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _decoded(F.col("_metadata.file_path"))
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _below(root: str, path: Column) -> Column:

@@ -1,18 +1,30 @@
 """Parquet folders, above all the lake: one flat folder that holds the latest snapshot."""
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywell.filesystem import exists, require_replaceable
+from tallywell.filesystem import exists, glob, hadoop_path, qualified, require_replaceable, touch
 from tallywell.schema import RAW_SCHEMA
+from tallywell.session import session_setting
 from tallywell.sources.folders import load_existing
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder with `rows` and return what it then holds. Nothing is shuffled."""
+    """Replace a Parquet folder with `rows` and return what it then holds. Nothing is shuffled.
+
+    The earlier files go only when all new ones are complete, so a failed write leaves them be.
+    """
+    spark = rows.sparkSession
     require_replaceable(rows, path, "parquet")
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if not (exists(spark, path) and _overwrite_on_success(rows, path)):
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -21,9 +33,49 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     writer.partitionBy(column).parquet(path)
 
 
-def read_lake(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, schema: StructType | str = RAW_SCHEMA) -> DataFrame:
     """The folder's `*.parquet` files; `FileNotFoundError` if there are none, or only some yet."""
-    if exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS"):
-        raise FileNotFoundError(f"The last write to {path} has not finished")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        if exists(spark, f"{path}/_temporary") or glob(spark, _staging_prefix(spark, path) + "*"):
+            raise FileNotFoundError(f"The last write to {path} has not finished")
     reader = spark.read.format("parquet").schema(schema).option("pathGlobFilter", "*.parquet")
     return load_existing(reader, path)
+
+
+def _overwrite_on_success(rows: DataFrame, path: str) -> bool:
+    """Write beside a folder and swap the files in. False, and no change, if there are no rows.
+
+    Spark's plain overwrite empties the folder first, but a dynamic partition overwrite swaps in
+    its commit. So the folder is made the only partition of a short-lived external table.
+    """
+    spark, name = rows.sparkSession, f"replacing_{uuid.uuid4().hex}"
+    store, own_staging = hadoop_path(spark, _staging_prefix(spark, path) + name)
+    own_marker = hadoop_path(spark, f"{path}/_{name}")[1]
+    try:
+        store.mkdirs(own_staging)
+        store.createNewFile(own_marker)
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}, {name} INT) "
+            f"USING parquet PARTITIONED BY ({name}) LOCATION :folder",
+            {"folder": own_staging.toString()},
+        )
+        spark.sql(
+            f"ALTER TABLE {name} ADD PARTITION ({name} = 0) LOCATION :folder",
+            {"folder": qualified(spark, path)},
+        )
+        with session_setting(spark, OVERWRITE_MODE, "dynamic"):
+            rows.withColumn(name, F.lit(0)).write.insertInto(name, overwrite=True)
+        if store.exists(own_marker):
+            return False
+        touch(spark, f"{path}/_SUCCESS")
+        return True
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if store.delete(own_marker, False) or exists(spark, f"{path}/_SUCCESS"):
+            store.delete(own_staging, True)
+
+
+def _staging_prefix(spark: SparkSession, path: str) -> str:
+    """How the staging folders of `path` begin. One that is left tells of a swap cut short."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/_{zlib.crc32(name.encode()):08x}_"

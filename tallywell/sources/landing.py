@@ -18,15 +18,15 @@ from tallywell.functions.csv_text import (
     is_blank,
     split_fields,
     split_records,
+    without_byte_order_mark,
     without_carriage_return,
 )
 from tallywell.operators.joins import broadcast_if_small
 from tallywell.operators.running import running_count
 from tallywell.scratch import cut_lineage, stored
-from tallywell.sources.folders import read_large_files, read_whole_files
+from tallywell.sources.folders import read_large_files, read_whole_files, whole_file_limit
 
-# Above these sizes, a file in a folder is read in splits and a text in a table is spread.
-WHOLE_FILE_BYTES = 32 << 20
+# Above this size, the records of a text in a table are spread over tasks.
 LARGE_TEXT_BYTES = 4 << 20
 PAGE_RECORDS = 200
 
@@ -51,17 +51,37 @@ def survey_files(files_or_pages: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The CSV files directly inside a folder, as *files*. A file's name is its `file_id`."""
-    return read_whole_files(spark, folder, "*.csv", max_bytes).select(
+    """The CSV files directly inside a folder, as *files*, but for those of `read_large_lines`.
+
+    A file's name is its `file_id`.
+    """
+    return read_whole_files(spark, folder, "csv", max_bytes or whole_file_limit(spark)).select(
         F.col("file_path").alias("file_id"),
         "file_path",
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
+def read_large_lines(
+    spark: SparkSession, folder: str, above_bytes: int | None = None
+) -> DataFrame | None:
+    """The numbered lines of the CSV files that are too large to hold whole; None if none is."""
+    lines = read_large_files(spark, folder, "csv", above_bytes or whole_file_limit(spark))
+    return None if lines is None else lines.withColumn("file_id", F.col("file_path"))
+
+
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of any size as *files* whose text holds at least the first line."""
+    files = read_files(spark, folder)
+    if (lines := read_large_lines(spark, folder)) is None:
+        return files
+    return files.union(lines.where("line_no = 1").select("file_id", "file_path", "line_text"))
+
+
 def to_pages(files: DataFrame) -> DataFrame:
     """Each of the *files* as one page. A file without records has an empty header."""
-    split = files.select("file_id", "file_path", split_records(F.col("file_text")).alias("all"))
+    records = split_records(without_byte_order_mark(F.col("file_text")))
+    split = files.select("file_id", "file_path", records.alias("all"))
     return split.select(
         "file_id",
         "file_path",
@@ -102,12 +122,10 @@ def to_spread_pages(files: DataFrame, large_bytes: int = LARGE_TEXT_BYTES) -> Da
     return small.unionByName(pages.drop("no"))
 
 
-def read_pages(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, whole_file_bytes: int | None = None) -> DataFrame:
     """The CSV files directly inside a folder, of any size, as *pages*."""
     pages = to_pages(read_files(spark, folder, whole_file_bytes))
-    if (lines := read_large_files(spark, folder, "*.csv", whole_file_bytes)) is not None:
+    if (lines := read_large_lines(spark, folder, whole_file_bytes)) is not None:
         pages = pages.unionByName(_paginate(lines))
     return require_csv_files(pages)
 

@@ -1,4 +1,4 @@
-"""An append-only Parquet table that holds each feed message once.
+"""A Parquet table, partitioned by day of receipt, to which each feed message is appended once.
 
 A copy may arrive any time after its original, so a watermark would let duplicates through and
 streaming state without one would grow for ever. The table itself is the memory instead. Copies
@@ -7,35 +7,38 @@ first received. The same check makes it harmless to append a batch, or part of o
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywell.filesystem import exists, make_folder
-from tallywell.functions.times import period_start, utc_day
+from tallywell.functions.times import utc_day
 from tallywell.operators.joins import broadcast_if_small
 
-_DAY, _WEEK = "received_date", "received_week"
+DAY_COLUMN = "received_date"
 
 
 def append_new_messages(batch: DataFrame, folder: str) -> None:
     """Append the rows of `batch` whose `message_id` the table does not hold yet."""
     spark = batch.sparkSession
     make_folder(spark, folder)
-    day = utc_day("received_at")
-    messages = batch.withColumns({_DAY: day, _WEEK: period_start(day, "week")})
-    days = messages.select(_WEEK, _DAY).distinct().collect()
+    messages = batch.withColumn(DAY_COLUMN, utc_day("received_at"))
+    days = [day for (day,) in messages.select(DAY_COLUMN).distinct().collect()]
     if not days:
         return
-    weeks = {f"{folder}/{_WEEK}={row[_WEEK]}" for row in days}
+    if exists(spark, f"{folder}/_temporary"):
+        # Any write commits the finished task files of a killed one, so let them count as stored.
+        _append(messages.limit(0), folder)
     fresh = messages.dropDuplicates(["message_id"])
-    if stored_weeks := sorted(week for week in weeks if exists(spark, week)):
-        stored = spark.read.schema(f"message_id bigint, {_DAY} date").parquet(*stored_weeks)
-        known = stored.where(F.col(_DAY).isin([row[_DAY] for row in days])).join(
-            broadcast_if_small(batch.select("message_id").distinct()), "message_id", "left_semi"
-        )
-        fresh = fresh.join(known, "message_id", "left_anti")
-    fresh.hint("rebalance", _WEEK).write.mode("append").partitionBy(_WEEK).parquet(folder)
+    folders = sorted(f"{folder}/{DAY_COLUMN}={day}" for day in days)
+    if stored_days := [day for day in folders if exists(spark, day)]:
+        stored = spark.read.schema("message_id bigint").parquet(*stored_days)
+        ids = broadcast_if_small(batch.select("message_id").distinct())
+        fresh = fresh.join(stored.join(ids, "message_id", "left_semi"), "message_id", "left_anti")
+    _append(fresh.hint("rebalance", DAY_COLUMN), folder)
 
 
 def read_messages(spark: SparkSession, folder: str, columns: str) -> DataFrame:
     """The declared `columns` of the stored messages, of which there may be none yet."""
-    return spark.read.schema(columns).parquet(folder).drop(_WEEK)
+    return spark.read.schema(columns).parquet(folder).drop(DAY_COLUMN)
+
+
+def _append(messages: DataFrame, folder: str) -> None:
+    messages.write.mode("append").partitionBy(DAY_COLUMN).parquet(folder)

@@ -47,8 +47,10 @@ def create_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-partitioned raw table after a load of the current snapshot."""
-    return spark.table(_loaded_raw_table(spark, data_dir))
+    """The day-partitioned raw table after the current snapshot has replaced the previous one."""
+    table = _loaded_raw_table(spark, data_dir, "previous_responses")
+    warehouse.truncate_load(_raw(spark, data_dir), table)
+    return spark.table(table)
 
 
 def partition_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +89,10 @@ def _raw(spark: SparkSession, data_dir: str, name: str = "survey_responses") ->
     return as_raw(read_table(spark, data_dir, name))
 
 
-def _loaded_raw_table(spark: SparkSession, data_dir: str) -> str:
+def _loaded_raw_table(spark: SparkSession, data_dir: str, name: str = "survey_responses") -> str:
     table = f"{warehouse.scratch_database(spark)}.responses"
     warehouse.create_partitioned_table(spark, table)
-    warehouse.truncate_load(_raw(spark, data_dir), table)
+    warehouse.truncate_load(_raw(spark, data_dir, name), table)
     return table
 
 

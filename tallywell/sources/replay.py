@@ -16,35 +16,32 @@ from pyspark.sql import functions as F
 from tallywell.filesystem import list_files, make_folder, rename, replace_file
 from tallywell.schema import RAW_COLUMNS
 from tallywell.scratch import scratch_folder
+from tallywell.sources.folders import is_first_in_task
 
 DELIVERIES = 3
 
-# `monotonically_increasing_id` keeps a row's number within its task in the lower 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
-
 
 def restore_exports(lines: DataFrame, folder: str) -> str:
-    """Write numbered export lines to a new folder as headed CSV files, and return the folder.
+    """Write numbered export lines to a new folder as headed CSV files, and return their glob.
 
     Each task writes the lines that it reads under a header of its own. A huge export thus
     becomes many files, without a shuffle.
     """
     text = F.col("line_text")
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     body = F.when(F.col("line_no") != 1, text).otherwise("")
-    header = F.when(opens_file, ",".join(RAW_COLUMNS) + "\n").otherwise("")
+    header = F.when(is_first_in_task(), ",".join(RAW_COLUMNS) + "\n").otherwise("")
     lines.select(F.concat(header, body)).write.option("maxRecordsPerFile", 0).text(folder)
-    return folder
+    return f"{folder}/part-*"
 
 
 def restore_archives(archives: DataFrame, folder: str) -> str:
     """Write each archive to a download folder as `<archive_id>.zip`, and return the folder."""
-    folder_uri = make_folder(archives.sparkSession, folder)
+    target = make_folder(archives.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"], batch["zip_bytes"]):
-                replace_file(folder_uri, name.as_py(), io.BytesIO(content.as_py()))
+                replace_file(target, name.as_py(), io.BytesIO(content.as_py()))
             yield batch.select(["name"])
 
     files = archives.select(F.concat("archive_id", F.lit(".zip")).alias("name"), "zip_bytes")

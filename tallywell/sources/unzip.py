@@ -1,6 +1,7 @@
 """Unpacking ZIP archives inside a task, which Spark has no function for.
 
-Members are streamed: a task holds one compressed archive and one batch of output at a time.
+Members are streamed: a task holds one batch of output at a time, and reads a large archive from
+its file as it goes.
 """
 
 import hashlib
@@ -10,11 +11,12 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 
-from tallywell.filesystem import replace_file
+from tallywell.filesystem import open_file, replace_file
 
 OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
 
@@ -49,12 +51,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _for_each_member(batches, blocks, "text")
 
 
-def land_members(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def land_members(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each CSV member to a folder and emit the name it was given there."""
 
     def land(archive_id, name: str, member: io.BufferedIOBase) -> Iterator[str]:
         file_path = _landing_name(str(archive_id), name)
-        replace_file(folder_uri, file_path, member)
+        replace_file(folder, file_path, member)
         yield file_path
 
     return _for_each_member(batches, land, "file_path")
@@ -66,8 +68,8 @@ def _for_each_member(batches, handle, column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         schema = pa.schema([batch.schema.field("archive_id"), *((n, pa.string()) for n in names)])
         pending = []
-        for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-            for row in _unpack(archive_id, content.as_py(), handle):
+        for archive_id, content, path in zip(batch[0].to_pylist(), *batch.columns[1:]):
+            for row in _unpack(archive_id, content.as_py(), path.as_py(), handle):
                 pending.append(dict(zip(schema.names, (archive_id, *row), strict=True)))
                 if len(pending) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, schema)
@@ -75,8 +77,12 @@ def _for_each_member(batches, handle, column: str) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _unpack(archive_id, content: bytes, handle) -> Iterator[tuple]:
-    archive = _verified(content)
+def _unpack(archive_id, content: bytes | None, path: str, handle) -> Iterator[tuple]:
+    with open_file(path) if content is None else io.BytesIO(content) as file:
+        yield from _members(archive_id, _verified(file), handle)
+
+
+def _members(archive_id, archive: zipfile.ZipFile | None, handle) -> Iterator[tuple]:
     if archive is None:
         yield None, UNREADABLE, None
         return
@@ -93,10 +99,10 @@ def _unpack(archive_id, content: bytes, handle) -> Iterator[tuple]:
                 yield name, OK, value
 
 
-def _verified(content: bytes) -> zipfile.ZipFile | None:
+def _verified(file: BinaryIO) -> zipfile.ZipFile | None:
     """The archive, if every entry passes its checksum, even one hidden by a later namesake."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         for info in archive.infolist():
             with archive.open(info) as member:
                 while member.read(1 << 20):

@@ -5,42 +5,39 @@ the durable state: a session with an empty catalog attaches them again and loses
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywell.filesystem import (
-    exists,
-    list_files,
-    make_folder,
-    qualified,
-    rename,
-    require_replaceable,
-)
+from tallywell.filesystem import exists, glob, make_folder, qualified
 from tallywell.functions.times import utc_day
 from tallywell.schema import RAW_SCHEMA
 from tallywell.scratch import scratch_folder
 from tallywell.session import session_setting
+from tallywell.sources.lake import OVERWRITE_MODE, replace_parquet
 
 DAY_COLUMN = "event_date"
 TIME_COLUMN = "Timestamp"
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 
 def quoted(name: str) -> str:
     """A dotted name as a SQL identifier."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def read_named(spark: SparkSession, name: str) -> DataFrame:
-    """A table or view by name; `FileNotFoundError` if the catalog has none."""
+def require_table(spark: SparkSession, name: str) -> None:
+    """Raise `FileNotFoundError` unless the catalog has a table or view of this name."""
     if not spark.catalog.tableExists(quoted(name)):
         raise FileNotFoundError(f"There is no table {name}")
+
+
+def read_named(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view by name; `FileNotFoundError` if the catalog has none."""
+    require_table(spark, name)
     return spark.table(quoted(name))
 
 
@@ -78,6 +75,16 @@ def attach_parquet(spark: SparkSession, table: str, path: str, schema: StructTyp
     spark.catalog.createTable(quoted(table), qualified(spark, path), "parquet", schema)
 
 
+def attach_stored(spark: SparkSession, table: str) -> None:
+    """Attach a detached table, by day or not, with the columns that its files have."""
+    location = table_location(spark, table)
+    stored = spark.read.parquet(location)
+    if glob(spark, f"{location}/{DAY_COLUMN}=*"):
+        create_partitioned_table(spark, table, stored.drop(DAY_COLUMN).schema)
+    else:
+        attach_parquet(spark, table, location, stored.schema)
+
+
 def create_partitioned_table(
     spark: SparkSession, table: str, schema: StructType = RAW_SCHEMA
 ) -> None:
@@ -106,19 +113,35 @@ def _by_day(rows: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
 
 
 def truncate_load(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
-    """Replace all that a day-partitioned table holds, days that `rows` lack included."""
-    _insert_overwrite(_by_day(rows, time_column), table, "static")
+    """Replace all that a day-partitioned table holds, days that `rows` lack included.
+
+    A static overwrite empties the table before it writes. It is used only where there is nothing
+    to lose or nothing to write, so a failed load leaves the earlier rows.
+    """
+    spark = rows.sparkSession
+    day = F.substring_index("partition", "=", -1).try_cast("date")
+    held = _distinct_values(spark.sql(f"SHOW PARTITIONS {quoted(table)}").select(day))
+    if held and (loaded := _distinct_values(rows.select(utc_day(time_column)))):
+        replace_days(rows, table, time_column)
+        drop_days(spark, table, held - loaded)
+    else:
+        insert_overwrite(_by_day(rows, time_column), table, "static")
 
 
 def replace_days(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
     """Replace the days that occur in `rows` and leave the files of all other days alone."""
-    _insert_overwrite(_by_day(rows, time_column), table, "dynamic")
+    insert_overwrite(_by_day(rows, time_column), table, "dynamic")
+
 
+def _distinct_values(column: DataFrame) -> set:
+    return {value for (value,) in column.distinct().collect()}
 
-def _insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
+
+def insert_overwrite(rows: DataFrame, table: str, mode: str) -> None:
+    """Write rows with `event_date`, as they are partitioned, in `static` or `dynamic` mode."""
     spark = rows.sparkSession
     in_table_order = rows.select(*spark.table(quoted(table)).columns)
-    with session_setting(spark, _OVERWRITE_MODE, mode):
+    with session_setting(spark, OVERWRITE_MODE, mode):
         in_table_order.write.insertInto(quoted(table), overwrite=True)
 
 
@@ -130,30 +153,49 @@ def drop_days(spark: SparkSession, table: str, days: Iterable[date | None]) -> N
     """
     name = quoted(table)
     nulls = ", ".join("NULL" for column in spark.table(name).columns if column != DAY_COLUMN)
-    with session_setting(spark, _OVERWRITE_MODE, "static"):
+    with session_setting(spark, OVERWRITE_MODE, "static"):
         for day in days:
             partition = f"{DAY_COLUMN} = " + ("NULL" if day is None else f"'{day.isoformat()}'")
             spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")
 
 
-def prepare_days(rows: DataFrame, folder: str, time_column: str = TIME_COLUMN) -> None:
-    """Replace a folder with `rows`, laid out like a day-partitioned table, for `adopt_days`."""
-    writer = _by_day(rows, time_column).write.partitionBy(DAY_COLUMN)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+def append_days(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
+    """Add `rows` to a day-partitioned table, in at least one new file for each of their days."""
+    columns = rows.sparkSession.table(quoted(table)).columns
+    _by_day(rows, time_column).select(*columns).write.insertInto(quoted(table))
+
 
+def read_days_of(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> DataFrame:
+    """What a table holds on the days that occur in `rows`, with each row's `file`."""
+    days = _distinct_values(rows.select(utc_day(time_column)))
+    held = read_named(rows.sparkSession, table).where(is_on_days(days))
+    return held.withColumn("file", F.col("_metadata.file_path"))
 
-def adopt_days(spark: SparkSession, folder: str, table: str) -> None:
-    """Append to a table by moving prepared files into it, which is safe to repeat."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").collect()
-    location = {row.col_name: row.data_type for row in details}["Location"]
-    for file in list_files(spark, folder):
-        _, day, name = file.rsplit("/", 2)
-        if not exists(spark, f"{location}/{day}"):
-            rename(spark, f"{folder}/{day}", f"{location}/{day}")
-        elif not exists(spark, f"{location}/{day}/{name}"):
-            rename(spark, file, f"{location}/{day}/{name}")
-    spark.catalog.recoverPartitions(quoted(table))
+
+def is_on_days(days: Collection[date | None]) -> Column:
+    """A filter that prunes all other partitions; None is the day of the rows without a time."""
+    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day is not None) or "NULL"
+    return F.expr(f"{DAY_COLUMN} IN ({dates})") | (F.isnull(DAY_COLUMN) & F.lit(None in days))
+
+
+def complete_append(
+    rows: DataFrame,
+    table: str,
+    older_files: DataFrame | None = None,
+    time_column: str = TIME_COLUMN,
+) -> None:
+    """Append those of `rows` that a table lacks, not counting what lies in its `older_files`.
+
+    A killed write leaves finished task files behind, which the next write would commit along with
+    its own. An empty append settles those first.
+    """
+    append_days(rows.limit(0), table, time_column)
+    rows.sparkSession.catalog.recoverPartitions(quoted(table))
+    present = read_days_of(rows, table, time_column)
+    if older_files is not None:
+        present = present.join(older_files, "file", "left_anti")
+    append_days(rows.exceptAll(present.select(*rows.columns)), table, time_column)
 
 
 def read_time_range(
@@ -179,9 +221,24 @@ def materialize_view(spark: SparkSession, select_sql: str, name: str) -> DataFra
 
 
 def materialize_table(rows: DataFrame, name: str) -> DataFrame:
-    """Store a snapshot of `rows` as a table, in place of the earlier one, and return the table."""
+    """Store a snapshot of `rows` as a table and return it. If that fails, the earlier one stays."""
     spark = rows.sparkSession
     location = table_location(spark, name)
-    require_replaceable(rows, location, "parquet")
-    rows.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=location)
+    known = spark.catalog.tableExists(quoted(name))
+    if known and not _is_attached_to(spark, name, location):
+        raise FileExistsError(f"Will not replace {name}: it is no earlier snapshot")
+    schema = replace_parquet(rows, location).schema
+    if known and spark.table(quoted(name)).schema == schema:
+        spark.catalog.refreshTable(quoted(name))
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+        attach_parquet(spark, name, location, schema)
     return spark.table(quoted(name))
+
+
+def _is_attached_to(spark: SparkSession, table: str, folder: str) -> bool:
+    """Whether a table is an external one over this folder, whose files outlive its name."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").collect()
+    details = {row.col_name: row.data_type for row in described}
+    external = details.get("Type") == "EXTERNAL"
+    return external and qualified(spark, details["Location"]) == qualified(spark, folder)

@@ -2,20 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywell.filesystem import make_folder
 from tallywell.functions.answers import is_withdrawal, is_yes
 from tallywell.functions.times import utc_day
 from tallywell.learning.answer_model import AnswerModel
 from tallywell.quality.feed import arrival_status
 from tallywell.schema import as_fact
-from tallywell.scratch import stored_briefly
-from tallywell.sources.archives import rejected_archives, responses_in, unpack_text
+from tallywell.scratch import cut_lineage, stored_briefly
+from tallywell.sources.archives import as_archives, rejected_archives, responses_in, unpack_text
+from tallywell.sources.folders import hidden_files, passed_over_files
 from tallywell.sources.lake import replace_parquet
 from tallywell.sources.message_log import append_new_messages
-from tallywell.streaming.watch import start_query
+from tallywell.streaming.watch import BATCH_BYTES, start_query, watch_archives
 
 log = logging.getLogger(__name__)
 
@@ -23,26 +25,42 @@ OUTREACH_BELOW = 0.5
 
 
 def start_archive_ingest(
-    archives: DataFrame,
+    spark: SparkSession,
+    inbox: str,
     table_dir: str,
     rejected_dir: str,
     checkpoint_dir: str,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Add each new archive's responses to a table, and list the archives that give none.
+    """Add the responses of each new archive in `inbox` to a table, and list those that give none.
 
-    A batch writes a partition of its own in both folders, which a repeat of it replaces.
+    A batch writes a partition of its own in both folders, which a repeat of it replaces. A stream
+    is never shown empty files and hidden names, so each batch looks for new ones itself, and notes
+    them beside the checkpoint.
     """
+    noted_dir = make_folder(spark, f"{checkpoint_dir}/passed_over")
+    if hidden := hidden_files(spark, inbox, "zip"):
+        log.warning("%s starts no batch, because of its name; it goes with the next one", hidden[0])
+
+    def newly_passed_over(session: SparkSession, batch_no: int) -> DataFrame:
+        noted = session.read.schema("archive_id string, batch_no long").parquet(noted_dir)
+        found = as_archives(passed_over_files(session, inbox, "zip"))
+        return found.join(noted.where(noted.batch_no < batch_no), "archive_id", "left_anti")
 
     def load(batch: DataFrame, batch_no: int) -> None:
         partition = f"batch_no={batch_no}"
+        others = cut_lineage(newly_passed_over(batch.sparkSession, batch_no))
+        if not others.isEmpty():
+            replace_parquet(others.select("archive_id"), f"{noted_dir}/{partition}")
+            batch = batch.unionByName(others)
         with stored_briefly(unpack_text(batch)) as blocks:
             replace_parquet(as_fact(responses_in(blocks)), f"{table_dir}/{partition}")
             rejected = replace_parquet(rejected_archives(blocks), f"{rejected_dir}/{partition}")
         if count := rejected.count():
             log.warning("%d archives gave no responses; see %s/%s", count, rejected_dir, partition)
 
-    return start_query(archives, load, checkpoint_dir, every)
+    return start_query(watch_archives(spark, inbox, batch_bytes), load, checkpoint_dir, every)
 
 
 def mark_arrival(messages: DataFrame) -> DataFrame:

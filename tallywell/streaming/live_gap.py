@@ -1,45 +1,30 @@
 """Each country's treatment gap, kept live while responses are submitted, amended and withdrawn.
 
-Any response may change at any time, so Spark's state store remembers what each one currently
-counts for. A message that wins takes the old contribution back and adds its own. Only these
-differences leave the stateful step, so a batch costs the same however many responses there are.
+Any response may change at any time, so a narrow stored table remembers what each one counts for.
+A message that wins takes the old contribution back and adds its own, and only these differences
+reach the totals. The table is scanned for the batch's ids, but neither shuffled nor rewritten.
+
+Its folders are merged like the digits of a binary counter. After n batches there are about log n
+of them, and no row has been written more than log n times.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallywell.functions.answers import is_at_risk, is_untreated, is_withdrawal
 from tallywell.functions.measures import gap_rate, totals
+from tallywell.operators.grouping import latest_per_key
+from tallywell.operators.joins import broadcast_if_small
 from tallywell.operators.relational import filter_not_null
+from tallywell.schema import MESSAGE_ORDER
+from tallywell.scratch import stored_briefly
 from tallywell.sources.lake import replace_parquet
 from tallywell.streaming.watch import start_query
 
-# Neighbouring ids share one state entry and one Python call. A checkpoint depends on this number.
-_IDS_PER_ENTRY = 128
-
-_STANDING_SCHEMA = (
-    "response_id bigint, received bigint, message_id bigint, country string, "
-    "withdrawn boolean, at_risk boolean, untreated boolean"
-)
-_CHANGE_SCHEMA = "country string, at_risk boolean, untreated boolean, sign bigint"
-
-
-class _Standing(NamedTuple):
-    """What counts of a message. The second and third field decide which message wins."""
-
-    response_id: int
-    received: int
-    message_id: int
-    country: str | None
-    withdrawn: bool
-    at_risk: bool
-    untreated: bool
+_COUNTS = ("responses", "at_risk", "untreated")
 
 
 def start_treatment_gap(
@@ -47,80 +32,61 @@ def start_treatment_gap(
 ) -> StreamingQuery:
     """Keep each country's `responses`, `at_risk`, `untreated` and `gap_rate` in `result_dir`.
 
-    The running totals lie in `state_dir`, beside the checkpoint. Batches write two copies of them
-    in turn, so a batch that is repeated still finds those of the batch before it.
+    The standing messages and the running totals lie in `state_dir`, beside the checkpoint. A batch
+    never writes a folder there that it reads, so one that is repeated finds the same state.
     """
 
-    def totals_dir(batch_no: int) -> str:
-        return f"{state_dir}/totals/{batch_no % 2}"
-
-    def add_up(changes: DataFrame, batch_no: int) -> None:
-        sign = F.col("sign")
-        counts = changes.select(
-            "country",
-            sign.alias("responses"),
-            *(F.when(F.col(flag), sign).alias(flag) for flag in ("at_risk", "untreated")),
-        )
-        if batch_no > 0:
-            reader = changes.sparkSession.read.schema(counts.schema)
-            counts = counts.union(reader.parquet(totals_dir(batch_no - 1)))
-        summed = counts.groupBy("country").agg(*totals("responses", "at_risk", "untreated"))
-        current = replace_parquet(summed.where("responses > 0"), totals_dir(batch_no))
-        replace_parquet(current.select("*", gap_rate()), result_dir)
-
-    return start_query(_changes(feed), add_up, f"{state_dir}/checkpoint", every)
-
-
-def _changes(feed: DataFrame) -> DataFrame:
-    """A row with `sign` 1 for each response that starts to count, and -1 for each that stops."""
-    messages = filter_not_null(feed, "response_id").select(
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        def read(like: DataFrame, name: str) -> DataFrame:
+            return batch.sparkSession.read.schema(like.schema).parquet(f"{state_dir}/{name}")
+
+        def write(rows: DataFrame, name: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{state_dir}/{name}")
+
+        filled = [level for level in range(batch_no.bit_length()) if batch_no >> level & 1]
+        free = min(set(range(len(filled) + 1)) - set(filled))
+        with stored_briefly(_winners(batch)) as incoming:
+            standing = [read(incoming, f"standing/{level}") for level in filled]
+            merged = _winners(incoming, *standing[:free]) if free else incoming
+            write(merged, f"standing/{free}")
+
+            before = _challenged(standing, incoming)
+            counts = _signed(_winners(incoming, before), 1).union(_signed(before, -1))
+            if batch_no > 0:
+                counts = counts.union(read(counts, f"totals/{(batch_no - 1) % 2}"))
+            summed = counts.groupBy("country").agg(*totals(*_COUNTS))
+            write(summed.where("responses > 0"), f"totals/{batch_no % 2}")
+        replace_parquet(read(summed, f"totals/{batch_no % 2}").select("*", gap_rate()), result_dir)
+
+    return start_query(_contributions(feed), apply, f"{state_dir}/checkpoint", every)
+
+
+def _contributions(feed: DataFrame) -> DataFrame:
+    """Each message that names a response, with whether it adds to each of the counts."""
+    stands = ~is_withdrawal()
+    return filter_not_null(feed, "response_id").select(
         "response_id",
-        F.unix_micros("received_at").alias("received"),
-        "message_id",
+        *MESSAGE_ORDER,
         "country",
-        is_withdrawal().alias("withdrawn"),
-        is_at_risk().eqNullSafe(True).alias("at_risk"),
-        is_untreated().eqNullSafe(True).alias("untreated"),
-    )
-    return (
-        messages.mapInPandas(_local_winners, _STANDING_SCHEMA)
-        .withColumn("entry", F.expr(f"response_id DIV {_IDS_PER_ENTRY}"))
-        .groupBy("entry")
-        .applyInPandasWithState(
-            _update_entry,
-            _CHANGE_SCHEMA,
-            f"standing array<struct<{_STANDING_SCHEMA}>>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        stands.alias("responses"),
+        (stands & is_at_risk()).alias("at_risk"),
+        (stands & is_untreated()).alias("untreated"),
     )
 
 
-def _local_winners(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each response's last message per chunk, so a flood about one is never shuffled."""
-    for chunk in chunks:
-        in_order = chunk.sort_values(["received", "message_id"])
-        yield in_order.drop_duplicates("response_id", keep="last")
-
-
-def _update_entry(
-    _key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    before = {row[0]: _Standing(*row) for row in state.get[0]} if state.exists else {}
-    after = dict(before)
-    for chunk in chunks:
-        for message in map(_Standing, *(chunk[name].tolist() for name in _Standing._fields)):
-            rival = after.get(message.response_id)
-            if rival is None or message[1:3] > rival[1:3]:
-                after[message.response_id] = message
-    state.update(([tuple(message) for message in after.values()],))
-
-    old, new = set(before.values()), set(after.values())
-    changes = [
-        (message.country, message.at_risk, message.untreated, sign)
-        for sign, messages in ((-1, old - new), (1, new - old))
-        for message in messages
-        if not message.withdrawn
-    ]
-    if changes:
-        yield pd.DataFrame(changes, columns=["country", "at_risk", "untreated", "sign"])
+def _winners(*messages: DataFrame) -> DataFrame:
+    return latest_per_key(reduce(DataFrame.unionByName, messages), ["response_id"], MESSAGE_ORDER)
+
+
+def _challenged(standing: list[DataFrame], incoming: DataFrame) -> DataFrame:
+    """The standing message of each incoming response. Row groups of other ids are skipped."""
+    if not standing:
+        return incoming.limit(0)
+    lowest, highest = incoming.agg(F.min("response_id"), F.max("response_id")).first()
+    ids = broadcast_if_small(incoming.select("response_id"))
+    in_range = (part.where(F.col("response_id").between(lowest, highest)) for part in standing)
+    return _winners(*(part.join(ids, "response_id", "left_semi") for part in in_range))
+
+
+def _signed(messages: DataFrame, sign: int) -> DataFrame:
+    return messages.select("country", *((F.col(n).cast("bigint") * sign).alias(n) for n in _COUNTS))

@@ -16,7 +16,7 @@ from tallywell.sources.dataset import read_fact, read_table
 from tallywell.sources.message_log import read_messages
 from tallywell.sources.replay import deliver_archives, deliver_rows
 from tallywell.streaming import ingest, live_gap, monitors
-from tallywell.streaming.watch import watch_archives, watch_feed, watch_responses
+from tallywell.streaming.watch import watch_feed, watch_responses
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -29,8 +29,8 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each delivery is many files, for which Spark would otherwise start a listing task apiece.
     with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
         for _ in deliver_archives(read_table(spark, data_dir, "landing_archives"), inbox):
-            archives = watch_archives(spark, inbox)
-            ingest.start_archive_ingest(archives, table, rejected, checkpoint).awaitTermination()
+            query = ingest.start_archive_ingest(spark, inbox, table, rejected, checkpoint)
+            query.awaitTermination()
     stored = spark.read.schema(f"archive_id string, {FACT_SCHEMA.toDDL()}").parquet(table)
     return stored.select(F.col("archive_id").cast("bigint"), *FACT_COLUMNS)
 

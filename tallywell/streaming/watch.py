@@ -3,41 +3,40 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallywell.schema import FEED_SCHEMA, SNAPSHOT_SCHEMA, as_fact
-from tallywell.sources.archives import archive_id
+from tallywell.sources.archives import as_archives
+from tallywell.sources.folders import whole_file_limit, with_small_content
 
 # A backlog is worked off in batches of at most this much input, not in one go.
 BATCH_BYTES = 256 << 30
 
+# By default a stream ignores a file that is a week older than the newest, and a move keeps the age.
+_ANY_AGE = "365000d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_responses(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Responses that arrive in a folder as Parquet, under fact-table column names."""
-    return _watch_parquet(spark, folder, SNAPSHOT_SCHEMA, batch_bytes)
+    return as_fact(_watcher(spark, batch_bytes).schema(SNAPSHOT_SCHEMA).parquet(folder))
 
 
 def watch_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Feed messages that arrive in a folder as Parquet, under fact-table column names."""
-    return _watch_parquet(spark, folder, FEED_SCHEMA, batch_bytes)
+    return as_fact(_watcher(spark, batch_bytes).schema(FEED_SCHEMA).parquet(folder))
 
 
-def _watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int
-) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return as_fact(reader.parquet(folder))
+def watch_archives(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The archives that arrive in a download folder, bar empty ones and those of hidden name."""
+    reader = _watcher(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.option("pathGlobFilter", "*.zip").load(folder)
+    return as_archives(with_small_content(files, whole_file_limit(spark)))
 
 
-def watch_archives(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The `archive_id` and `zip_bytes` of archives that arrive in a download folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(pathGlobFilter="*.zip", maxBytesPerTrigger=batch_bytes).load(folder)
-    return files.select(archive_id(F.col("path")), F.col("content").alias("zip_bytes"))
+def _watcher(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def start_query(

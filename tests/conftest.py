@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+class _Datasets(dict):
+    """Only the tests that ask for the typical rows need to be told where those are."""
+
+    def __missing__(self, name):
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"typical": "sf0.001"}[name])
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Dataset folders by name: typical rows, odd rows, and no rows at all."""
-    return {
-        "typical": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "odd": write_odd_dataset(tmp_path_factory.mktemp("odd")),
-        "empty": write_odd_dataset(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+    return _Datasets(
+        odd=write_odd_dataset(tmp_path_factory.mktemp("odd")),
+        empty=write_odd_dataset(tmp_path_factory.mktemp("empty"), empty=True),
+    )
 
 
 @pytest.fixture(params=["typical", "odd", "empty"])

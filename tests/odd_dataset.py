@@ -164,6 +164,9 @@ ODD_LINES = [
     line(),
     "",
     "   ",
+    "\t",
+    "\x01",
+    line(country="lone\rreturn", occupation='"quoted\rreturn"'),
     HEADER,
     ",",
     "#no comment",
@@ -203,6 +206,7 @@ LANDING_FILES = {
     "survey late header.csv": f"\n  \n{_GOOD}",
     "survey empty.csv": "",
     "survey empty too.csv": "",
+    "mark inside.csv": "a,b\n\ufeff1,2\n3,4",
     "survey mark only.csv": "\ufeff",
     "survey blank.csv": " \n\r\n",
     "survey upper.CSV": _GOOD,

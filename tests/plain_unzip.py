@@ -46,7 +46,9 @@ def archived_responses(data_dir: str) -> list[tuple]:
 
 
 def _records(text: str) -> list[list[str]]:
-    return list(csv.reader(line for line in re.split(r"\r?\n", text) if line.strip(" ")))
+    """The csv module ends a line at a lone CR, so that is masked while it reads."""
+    lines = (line.replace("\r", "\0") for line in re.split(r"\r?\n", text) if line.strip(" "))
+    return [[field.replace("\0", "\r") for field in record] for record in csv.reader(lines)]
 
 
 def _instant(text: str) -> datetime | None:

@@ -14,7 +14,11 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywell.schema import QUESTIONS, RAW_COLUMNS, as_fact
 from tallywell.sources.dataset import TABLE_SCHEMAS, table_path
@@ -150,6 +154,18 @@ def stop_at(module: ModuleType, function: str, call: int = 1) -> Iterator[None]:
         yield
 
 
+def with_failing_row(rows: DataFrame) -> DataFrame:
+    """The rows and, in the last task, one more whose last column cannot be computed."""
+    last = rows.schema[-1]
+    fault = F.raise_error("fails on purpose").cast(last.dataType).alias(last.name)
+    return rows.unionByName(rows.sparkSession.range(1).select(fault), allowMissingColumns=True)
+
+
+def fails_on_purpose():
+    """Expect the error of `with_failing_row`."""
+    return pytest.raises((PySparkException, Py4JJavaError), match="fails on purpose")
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()

@@ -7,6 +7,7 @@ import pytest
 
 from tallywell import cli
 from tallywell.catalogue import all_queries, summary
+from tallywell.plans.erasure import read_log
 from tallywell.sources.dataset import table_path
 from tests.support import HEADER, line, write_files, zipped
 
@@ -95,6 +96,39 @@ def test_publishing_commands_build_on_the_fact_table(spark, run, work, database,
     assert spark.table(f"{database}.dashboard_cube").first().treatment_rate == 1
 
 
+def test_stored_models_are_tested_and_shown_without_a_rebuild(spark, run, work, database, capsys):
+    spark.sql("SELECT 'gender' AS question, 'No' AS answer").write.parquet(f"{work}/codebook")
+    spark.sql("SELECT 'No' AS country").write.parquet(f"{work}/countries")
+    check = "test-models --database DB --codebook @codebook --countries @countries"
+    assert run(check) == run("preview --table DB.fct_responses") == cli.MISSING_INPUT
+    write_files(work / "csv", {"survey 1.csv": "\n".join([HEADER, *[line(occupation="Cook")] * 9])})
+    assert run("full-refresh --csv @csv --lake @lake --database DB") == 0
+    assert run(check) == 0
+
+    write_files(work / "csv", {"survey 2.csv": f"{HEADER}\n{line('', gender='?', country='?')}"})
+    assert run("csv-to-lake --csv @csv --lake @lake") == 0
+    assert run("load-lake --lake @lake --table DB.raw_responses") == 0
+    assert run(f"{check} --only mart") == 0
+    capsys.readouterr()
+    assert run(check) == cli.FAILED_TEST
+    assert capsys.readouterr().out.count("|fail ") == 3
+
+    assert run("load-lake --lake @lake --table DB.forgotten") == 0
+    spark.sql(f"DROP TABLE {database}.forgotten")
+    assert run("compact --table DB.forgotten --rows-per-file 100") == 0
+    for options, shown in (("DB.fct_responses", 5), ("DB.forgotten --rows 20", 9)):
+        assert run(f"preview --table {options}") == 0
+        assert capsys.readouterr().out.count("Cook") == shown
+
+
+def test_the_streamed_log_can_be_erased(spark, run, work, datasets):
+    assert run("erase-withdrawn --messages @log") == cli.MISSING_INPUT
+    shutil.copy(table_path(datasets["odd"], "response_feed"), write_files(work / "in", {}))
+    assert run("stream-feed --inbox @in --state @state --output @log") == 0
+    assert run("erase-withdrawn --messages @log") == 0
+    assert read_log(spark, f"{work}/log").where("erased").count() > 0
+
+
 def test_missing_input_and_a_wrong_output_have_their_own_exit_status(run):
     assert run("csv-to-lake --csv @csv --lake @csv") == cli.BAD_USAGE
     assert run("build-models --database DB") == cli.MISSING_INPUT

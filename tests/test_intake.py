@@ -1,14 +1,23 @@
 """The intake jobs: what they store, and what a rerun or a stop leaves behind."""
 
 import logging
+from unittest.mock import patch
 
 import pytest
-
-from tallywell.plans import intake, queries, validated_load
+from py4j.protocol import MEMORY_COMMAND_NAME
+
+from tallywell.operators.checks import DataTestError
+from tallywell.plans import intake, queries, refresh, validated_load
+from tallywell.plans.validated_load import load_validated_files
+from tallywell.quality.exports import audit_exports
+from tallywell.quality.files import check_headers
+from tallywell.session import session_setting
 from tallywell.sources import warehouse
 from tallywell.sources.dataset import read_table
 from tallywell.sources.exports import is_data_line, read_export_lines
-from tallywell.sources.landing import read_files
+from tallywell.sources.lake import replace_parquet
+from tallywell.sources.landing import read_files, read_headers, read_large_lines
+from tests.odd_dataset import LANDING_FILES, ODD_LINES
 from tests.plain_unzip import archived_shapes
 from tests.support import (
     HEADER,
@@ -64,6 +73,23 @@ def test_the_lake_is_replaced_and_survives_missing_input(spark, work, caplog):
     assert spark.read.parquet(lake).count() == 7
 
 
+def test_a_refused_strict_load_leaves_the_lake(spark, work):
+    folder, lake = write_files(work / "in", {"a.csv": export("A")}), f"{work}/lake"
+    intake.csv_to_lake(spark, folder, lake)
+    write_files(work / "in", {"b.csv": "Country,Gender\nB,F"})
+    with pytest.raises(DataTestError):
+        intake.csv_to_lake(spark, folder, lake, strict_header=True)
+    assert tuples(spark.read.parquet(lake).select("Country")) == [("A",)]
+
+
+def test_the_lake_gets_one_row_per_line_as_the_audit_says(spark, work):
+    folder = write_files(work / "in", {"a.csv": "\r\n".join([HEADER, *ODD_LINES])})
+    (audit,) = audit_exports(read_export_lines(spark, folder)).collect()
+    filled_lines = sum(bool(text.strip(" ")) for text in ODD_LINES)
+    assert intake.csv_to_lake(spark, folder, f"{work}/lake").count() == filled_lines
+    assert audit.loaded_rows == filled_lines
+
+
 def test_every_line_is_either_loaded_or_quarantined_also_on_a_rerun(spark, datasets, work):
     lines = read_table(spark, datasets["odd"], "survey_csv_lines")
     for _ in range(2):
@@ -100,10 +126,56 @@ def test_a_validated_file_is_loaded_whole_and_once(land):
 
 
 @pytest.mark.parametrize(
-    "module, step, call", [(validated_load, "touch", 1), (warehouse, "rename", 2)]
+    "module, step, call",
+    [(validated_load, "touch", 1), (warehouse, "append_days", 1), (validated_load, "touch", 2)],
 )
 def test_a_stopped_validated_load_is_completed_by_the_next(land, module, step, call):
     land({"survey 1.csv": export("A", "B")})
     with stop_at(module, step, call), pytest.raises(Stopped):
         land({"survey 2.csv": export("C", "D", "E")})
     assert land({"survey 3.csv": export("F")}) == (["loaded"] * 3, "ABCDEF")
+
+
+def test_new_text_under_a_known_name_is_loaded_if_the_old_was_not_and_else_reported(land):
+    land({"survey 1.csv": export("A"), "survey 2.csv": export("B") + "\nragged"})
+    corrected = {"survey 1.csv": export("X"), "survey 2.csv": export("B")}
+    assert land(corrected) == land({}) == (["changed", "loaded"], "AB")
+
+
+def test_files_too_large_for_one_value_are_checked_and_loaded_alike(spark, work, database):
+    folder = write_files(work / "landing", LANDING_FILES)
+
+    def results(name):
+        small, large = read_files(spark, folder), read_large_lines(spark, folder)
+        table = f"{database}.{name}"
+        verdicts = load_validated_files(small, table, f"{work}/{name}", large)
+        headers = check_headers(read_headers(spark, folder))
+        return [tuples(rows) for rows in (verdicts, spark.table(table), headers)]
+
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "10"):
+        split = results("split")
+    for found, expected in zip(split, results("whole"), strict=True):
+        assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("job", ["verify", "archives", "validated", "overwrite"])
+def test_calls_into_the_jvm_do_not_grow_with_the_number_of_files(spark, work, database, job):
+    def calls_for(count):
+        here, table = work / str(count), f"{database}.raw_{count}"
+        texts = {f"survey {n}.csv": f"{HEADER}\n{line(f'{1900 + n}-01-01')}" for n in range(count)}
+        zips = {f"{name}.zip": zipped([(name, text)]) for name, text in texts.items()}
+        folder, out, more = write_files(here / "in", texts | zips), f"{here}/out", f"{here}/more"
+        spark.range(0, count, 1, count).write.parquet(out)
+        run = {
+            "verify": lambda: intake.verify_archives(spark, folder, more, f"{here}/report"),
+            "archives": lambda: refresh.archives_to_warehouse(spark, folder, out, table, more),
+            "validated": lambda: load_validated_files(read_files(spark, folder), table, more),
+            "overwrite": lambda: replace_parquet(spark.range(0, count, 1, count), out),
+        }
+        client = spark.sparkContext._gateway._gateway_client
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            run[job]()
+        return sum(not call.args[0].startswith(MEMORY_COMMAND_NAME) for call in sent.call_args_list)
+
+    few = calls_for(3)
+    assert calls_for(103) < few + 50

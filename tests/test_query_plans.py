@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywell.catalogue import all_queries
-from tallywell.plans.marts import standardize_answers
+from tallywell.plans.marts import publish_star, standardize_answers
 from tallywell.quality.exports import classify_lines
+from tallywell.schema import QUESTIONS
+from tallywell.session import session_copy
 from tallywell.sources.dataset import read_fact, read_table
 from tests.support import final_plan
 
@@ -101,3 +104,21 @@ def test_wide_expressions_stay_short_enough_for_the_jvm_to_compile(spark, datase
     rows.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 8000
+
+
+def test_each_answer_is_normalized_once(spark, datasets):
+    session = session_copy(spark, {"spark.sql.debug.maxToStringFields": "1000"})
+    assert final_plan(standardized(session, datasets["odd"])).count("java_method") == len(QUESTIONS)
+
+
+def test_the_star_joins_split_a_hot_combination(spark, database):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    answer = F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).otherwise("hot")
+    columns = [F.timestamp_seconds("id").alias("created_at"), *map(answer.alias, QUESTIONS)]
+    fact = session_copy(spark, scaled_down).range(12_000).select(columns)
+    assert final_plan(publish_star(fact, database).flattened()).count("skew=true") == 2

@@ -3,9 +3,8 @@
 import csv
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
+from tallywell.operators.checks import DataTestError
 from tallywell.operators.relational import literal_rows
 from tallywell.quality.files import infer_column_types, preview_files, profile_files
 from tallywell.schema import RAW_COLUMNS
@@ -42,8 +41,23 @@ def test_a_strict_read_refuses_a_reordered_header(spark, work):
     swapped = HEADER.replace("Gender,Country", "Country,Gender")
     write_files(work, {"good.csv": f"{HEADER}\n{line()}", "swapped.csv": f"{swapped}\n{line()}"})
     assert len(exports.read_exports(spark, f"{work}/good.csv", strict_header=True).collect()) == 1
-    with pytest.raises((PySparkException, Py4JJavaError), match="swapped.csv"):
-        exports.read_exports(spark, f"{work}/swapped.csv", strict_header=True).collect()
+    with pytest.raises(DataTestError, match="swapped.csv"):
+        exports.read_exports(spark, str(work), strict_header=True)
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "128m"])
+def test_only_the_first_line_of_each_export_is_its_header(spark, work, split_bytes):
+    files = {f"{n}.csv": "\r\n".join([HEADER] * (1 + n)) for n in range(40)}
+    folder = write_files(work, files | {"late.csv": f"\n{HEADER}", "readme.txt": "no\nexport"})
+    with session_setting(spark, SPLIT_BYTES, split_bytes):
+        rows = exports.read_exports(spark, folder)
+    assert tuples(rows.groupBy("care_options").count()) == [("care_options", sum(range(40)) + 1)]
+    assert spark.range(1).union(rows.selectExpr("1")).count() == sum(range(40)) + 2
+
+
+def test_an_export_that_spark_would_pass_over_fails_the_read(spark, work):
+    with pytest.raises(DataTestError, match="_b.csv"):
+        exports.read_exports(spark, write_files(work, {"a.csv": HEADER, "_b.csv": HEADER}))
 
 
 @pytest.mark.parametrize(
@@ -63,7 +77,8 @@ def test_a_landing_folder_needs_a_csv_at_its_top(spark, work):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, work):
-    texts = {name: [f"{name} {n}" * (n % 7) for n in range(1, 900)] for name in ("a+%20", "b c")}
+    names = ("a+%20.csv", "b c.csv")
+    texts = {name: [f"{name} {n}" * (n % 7) for n in range(1, 900)] for name in names}
     folder = write_files(work, {name: "\r\n".join(lines) for name, lines in texts.items()})
     with session_setting(spark, SPLIT_BYTES, "2000"):
         found = tuples(exports.read_export_lines(spark, folder))
@@ -79,6 +94,33 @@ def test_a_folder_is_profiled_file_by_file_and_empty_files_count(spark, work):
     assert_same_rows(profile, [("a 1%+.csv", 2, 2), ("b.csv", 0, 1), ("c.csv", 0, 0)])
 
 
+@pytest.mark.parametrize("names", [["a", "_b", ".c", "_metadata", "_d=1", ""], ["_alone"]])
+def test_no_name_hides_a_landed_file_or_an_archive(spark, work, names):
+    files = {f"{name}.csv": "x\n1" for name in names}
+    folder = write_files(work, files | {f"{n}.zip": zipped([("a.csv", "x\n1")]) for n in names})
+    profile = profile_files(landing.read_pages(spark, folder)).drop("file_id")
+    assert_same_rows(profile, [(name, 1, 1) for name in files])
+    unpacked = archives.unpack_text(archives.read_archives(spark, folder))
+    assert_same_rows(unpacked.select("archive_id", "text"), [(name, "1") for name in names])
+
+
+def test_an_archive_too_large_for_one_value_is_read_from_its_file(spark, work):
+    large = zipped([("a.csv", f"{HEADER}\n{line()}")])
+    folder = write_files(work, {"größer+%41.zip": large, "cut.zip": large[:-30]})
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "100"):
+        unpacked = archives.unpack_text(archives.read_archives(spark, folder)).drop("file_name")
+        assert_same_rows(unpacked, [("größer+%41", "ok", line()), ("cut", "unreadable", None)])
+
+
+def test_a_folder_gives_the_same_reports_as_a_table_of_its_files(spark, work):
+    rows = [(name, name, text) for name, text in LANDING_FILES.items()]
+    table = literal_rows(spark, rows, "file_id string, file_path string, file_text string")
+    from_table = landing.to_pages(landing.csv_files(table))
+    from_folder = landing.read_pages(spark, write_files(work, LANDING_FILES))
+    for report in (profile_files, preview_files, infer_column_types):
+        assert_same_rows(report(from_folder), report(from_table))
+
+
 def test_files_in_subfolders_are_never_opened(spark, work):
     folder = write_files(work, {"a.csv": "x", "old/too long to read.csv": "x" * 100})
     with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "10"):

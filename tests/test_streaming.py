@@ -1,5 +1,7 @@
 """The streams: late rows, redelivery, and batches that a restart repeats."""
 
+import os
+import time
 from datetime import date
 
 import pyarrow as pa
@@ -9,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallywell.learning.treatment import fit_treatment_model
 from tallywell.operators.relational import literal_rows
+from tallywell.session import session_setting
+from tallywell.sources.lake import replace_parquet
 from tallywell.streaming import ingest, live_gap, monitors, queries
-from tallywell.streaming.watch import watch_archives, watch_feed, watch_responses
+from tallywell.streaming.watch import watch_feed, watch_responses
 from tests.baselines import (
     assert_follows_from_the_other_answers,
     baseline_chances,
@@ -31,6 +35,7 @@ from tests.support import (
     stop_at,
     stored_rows,
     tuples,
+    with_failing_row,
     write_files,
     zipped,
 )
@@ -57,9 +62,9 @@ def test_streamed_archives_give_the_rows_that_a_plain_unzip_does(spark, data_dir
 
 def test_a_repeated_batch_loads_no_archive_twice(spark, work):
     def run(downloads):
-        archives = watch_archives(spark, write_files(work / "inbox", downloads), batch_bytes=1)
+        inbox = write_files(work / "inbox", downloads)
         folders = f"{work}/out", f"{work}/rejected", f"{work}/state"
-        ingest.start_archive_ingest(archives, *folders).awaitTermination()
+        ingest.start_archive_ingest(spark, inbox, *folders, batch_bytes=1).awaitTermination()
 
     good = zipped([("a.csv", f"{HEADER}\n{line()}")])
     run({"a b.zip": good, "b.zip": good})
@@ -72,6 +77,81 @@ def test_a_repeated_batch_loads_no_archive_twice(spark, work):
     assert tuples(rejected) == [("bad", "unreadable")]
 
 
+def backdate(file) -> None:
+    """Make a file a year old, as one is that was written long ago and is moved in only now."""
+    os.utime(file, (time.time() - 365 * 86_400,) * 2)
+
+
+def test_old_empty_hidden_and_oversized_archives_each_count_once(spark, work):
+    def run(downloads, old=()):
+        inbox = write_files(work / "inbox", downloads)
+        for name in old:
+            backdate(work / "inbox" / name)
+        folders = f"{work}/out", f"{work}/rejected", f"{work}/state"
+        with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", str(len(good))):
+            ingest.start_archive_ingest(spark, inbox, *folders).awaitTermination()
+
+    good = zipped([("a.csv", f"{HEADER}\n{line()}")])
+    run({"new.zip": good, "_hidden.zip": good})
+    run({"empty.zip": b""})
+    forget_last_commit(work / "state")
+    run({"old.zip": good, "large.zip": b"padding" + good}, old=["old.zip"])
+    stored = spark.read.parquet(f"{work}/out").select("archive_id")
+    assert_same_rows(stored, [("new",), ("_hidden",), ("old",), ("large",)])
+    rejected = spark.read.parquet(f"{work}/rejected").drop("batch_no")
+    assert tuples(rejected) == [("empty", "unreadable")]
+
+
+@pytest.mark.parametrize(
+    "job, measure",
+    [
+        ("log", "count(*)"),
+        ("scores", "count(*)"),
+        ("gap", "sum(responses)"),
+        ("monitor", "sum(responses)"),
+        ("alerts", "max(answered)"),
+    ],
+)
+def test_a_year_old_file_that_arrives_after_a_restart_counts_once(spark, work, job, measure):
+    inbox, model, folders = f"{work}/inbox", f"{work}/model", (f"{work}/out", f"{work}/state")
+    calm = fact_of(spark, [response(country="A", growing_stress="No", treatment="No")])
+    if job == "scores":
+        fit_treatment_model(calm).save(spark, model)
+    start = {
+        "log": lambda: ingest.start_feed_ingest(watch_feed(spark, inbox), *folders),
+        "scores": lambda: ingest.start_treatment_scoring(watch_feed(spark, inbox), model, *folders),
+        "gap": lambda: live_gap.start_treatment_gap(watch_feed(spark, inbox), *folders),
+        "monitor": lambda: monitors.start_stress_monitor(watch_responses(spark, inbox), *folders),
+        "alerts": lambda: monitors.start_stress_alerts(
+            watch_responses(spark, inbox), monitors.stress_baselines(calm), *folders
+        ),
+    }[job]
+    answers = {"time": "2025-03-01", "country": "A", "growing_stress": "Yes"}
+    messages = [message(n, n, "2025-03-01", **answers) for n in range(11)]
+    deliver(work, MESSAGE, *messages[:10])
+    start().awaitTermination()
+    deliver(work, MESSAGE, messages[10])
+    backdate(work / "inbox" / "1.parquet")
+    for _ in range(2):
+        start().awaitTermination()
+    assert tuples(spark.read.parquet(f"{work}/out").selectExpr(measure)) == [(11,)]
+
+
+def test_a_failed_batch_leaves_the_monitor_s_last_result(spark, work, monkeypatch):
+    def run():
+        responses = watch_responses(spark, deliver(work, RESPONSE, response()))
+        monitors.start_stress_monitor(responses, f"{work}/out", f"{work}/state").awaitTermination()
+
+    def failing(rows, path):
+        return replace_parquet(with_failing_row(rows), path)
+
+    run()
+    monkeypatch.setattr(monitors, "replace_parquet", failing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert tuples(spark.read.parquet(f"{work}/out").select("responses")) == [(1,)]
+
+
 def test_feed_messages_and_their_scores_are_stored_once_across_restarts(spark, work):
     fit_treatment_model(fact_of(spark, [response(treatment="No")])).save(spark, f"{work}/model")
     first = message(1, 1, "2020-01-01", growing_stress="Yes")
@@ -192,10 +272,10 @@ def test_the_live_gap_follows_moves_and_withdrawals(gap_after):
     assert gap_after(untreated(2, far, "A")) == {"B": (1, 1)}
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_the_live_gap_recovers_from_a_stop_before_either_write(gap_after, write):
+@pytest.mark.parametrize("step", ["stored_briefly", "_challenged", "replace_parquet"])
+def test_the_live_gap_recovers_from_a_stop_before_any_of_its_writes(gap_after, step):
     gap_after(untreated(1, 1, "A"))
-    with stop_at(live_gap, "replace_parquet", write), pytest.raises(StreamingQueryException):
+    with stop_at(live_gap, step), pytest.raises(StreamingQueryException):
         gap_after(untreated(2, 1, "B"))
     assert gap_after(untreated(3, 2, None)) == {"B": (1, 1), None: (1, 1)}
 

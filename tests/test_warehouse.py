@@ -5,8 +5,18 @@ from datetime import date, datetime
 import pytest
 
 from tallywell.schema import as_raw
+from tallywell.scratch import cut_lineage
 from tallywell.sources import warehouse
-from tests.support import assert_same_rows, at, fact_of, response, tuples
+from tallywell.sources.lake import replace_parquet
+from tests.support import (
+    assert_same_rows,
+    at,
+    fact_of,
+    fails_on_purpose,
+    response,
+    tuples,
+    with_failing_row,
+)
 
 DAYS = ["2025-03-01 23:59:59", "2025-03-02", "2025-03-02", "2025-03-03", None]
 
@@ -59,14 +69,55 @@ def test_dropped_days_do_not_return_when_the_table_is_attached_again(spark, tabl
     assert_same_rows(times_in(spark, table), instants([DAYS[0], DAYS[3]]))
 
 
-def test_adopting_prepared_days_twice_appends_them_once(spark, table, work):
-    added = ["2025-03-02 08:00", "2025-03-09", None]
-    warehouse.prepare_days(raw(spark, added), f"{work}/prepared")
+@pytest.mark.parametrize("appended", [0, 2, 4])
+def test_an_append_that_was_cut_short_is_completed_once(spark, table, appended):
+    added = ["2025-03-02", "2025-03-09", None, "2025-03-02"]
+    older_files = cut_lineage(warehouse.read_days_of(raw(spark, added), table).select("file"))
+    warehouse.append_days(raw(spark, added[:appended]), table)
     for _ in range(2):
-        warehouse.adopt_days(spark, f"{work}/prepared", table)
+        warehouse.complete_append(raw(spark, added), table, older_files)
         assert_same_rows(times_in(spark, table), instants(DAYS + added))
 
 
+def test_task_files_that_a_killed_append_left_are_not_doubled(spark, table, work):
+    added = raw(spark, ["2025-03-09"])
+    task = "_temporary/0/task_202503090000000000000000000000000_0001_m_000000"
+    added.write.parquet(f"{work}/database/responses/{task}/event_date=2025-03-09")
+    warehouse.complete_append(added.union(raw(spark, ["2025-03-10"])), table)
+    spark.catalog.recoverPartitions(table)
+    assert_same_rows(times_in(spark, table), instants([*DAYS, "2025-03-09", "2025-03-10"]))
+
+
+def test_a_failed_write_leaves_the_last_good_copy_and_no_file_of_its_own(spark, table, work):
+    lake, snapshot, new = f"{work}/lake", f"{table}_kept", raw(spark, ["2025-04-01"])
+    writes = {
+        lake: replace_parquet,
+        table: warehouse.truncate_load,
+        snapshot: warehouse.materialize_table,
+    }
+    for target, write in writes.items():
+        read = spark.read.parquet if target == lake else spark.table
+        write(raw(spark, DAYS), target)
+        files = set(work.rglob("*.parquet"))
+        with fails_on_purpose():
+            write(with_failing_row(new), target)
+        assert_same_rows(read(target).select("Timestamp"), instants(DAYS))
+        assert set(work.rglob("*.parquet")) == files
+        for rows in (new, new.limit(0)):
+            write(rows, target)
+            assert_same_rows(read(target).select("Timestamp"), rows.select("Timestamp"))
+
+
+def test_a_snapshot_may_change_its_columns_but_not_take_a_foreign_table_s_name(spark, database):
+    warehouse.materialize_table(spark.range(2), f"{database}.kept")
+    renamed = warehouse.materialize_table(spark.range(1).toDF("n"), f"{database}.kept")
+    assert renamed.columns == ["n"]
+    spark.range(3).write.saveAsTable(f"{database}.foreign")
+    with pytest.raises(FileExistsError):
+        warehouse.materialize_table(spark.range(1), f"{database}.foreign")
+    assert spark.table(f"{database}.foreign").count() == 3
+
+
 def test_a_time_range_opens_no_file_of_another_day(spark, table, work):
     for day in ("2025-03-01", "2025-03-03", "__HIVE_DEFAULT_PARTITION__"):
         (file,) = (work / "database" / "responses" / f"event_date={day}").glob("*.parquet")
