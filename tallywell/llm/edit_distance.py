@@ -2,6 +2,7 @@
 
 import operator
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from tallywell.llm.frames import let
 # The band of 2 * edits + 1 diagonals and a carry must fit in a signed long.
 MAX_EDITS = 30
 
+# A string is cut into pieces of this length, or into this many longer ones.
+_PIECE_LENGTH = 3
+_PIECES = 64
+
 
 def segment_probes(text: Column, length: Column, edits: int) -> list[Column]:
     """Keys such that of two strings within `edits`, one has a key among the other's segments.
@@ -20,20 +25,37 @@ def segment_probes(text: Column, length: Column, edits: int) -> list[Column]:
     segment can move no further than the edits before it, and those after it, allow (Li, Deng, Wang
     and Feng, 2011).
     """
+    return [
+        _key(text, length - less, F.lit(segment), F.lit(edits + 1), shift)
+        for less, shift in _moves(edits)
+        for segment in range(edits + 1)
+        if abs(shift) <= segment and abs(shift - less) <= edits - segment
+    ]
 
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        other = length - shorter_by
-        start, end = ((other * float(n) / (edits + 1)).cast("int") for n in (segment, segment + 1))
-        return F.xxhash64(other, F.lit(segment), F.substring(text, start + shift + 1, end - start))
 
-    moved = [
-        key(shorter_by, segment, shift)
-        for shorter_by in range(edits + 1)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - shorter_by) <= edits - segment and (shorter_by or shift)
+def piece_count(length: Column, edits: int) -> Column:
+    """Into how many short pieces a string is cut. The edits cannot spoil `edits + 1` of them."""
+    return F.greatest(F.least(F.floor(length / _PIECE_LENGTH), F.lit(_PIECES)), F.lit(edits + 1))
+
+
+def piece_probes(text: Column, length: Column, piece: Column, edits: int) -> list[Column]:
+    """The key of one piece, and then of the substrings that could be that piece of another."""
+    return [
+        _key(text, length - less, piece, piece_count(length - less, edits), shift)
+        for less, shift in _moves(edits)
     ]
-    return [key(0, segment, 0) for segment in range(edits + 1)] + moved
+
+
+def _moves(edits: int) -> list[tuple[int, int]]:
+    """By how much the other string can be shorter, and an intact part shifted; (0, 0) is first."""
+    pairs = product(range(edits + 1), sorted(range(-edits, edits + 1), key=abs))
+    return [(less, shift) for less, shift in pairs if abs(shift) + abs(shift - less) <= edits]
+
+
+def _key(text: Column, length: Column, part: Column, parts: Column, shift: int) -> Column:
+    """The hash of what `text` has where a string of `length` has one of its equal parts."""
+    start, end = ((length.cast("long") * n / parts).cast("int") for n in (part, part + 1))
+    return F.xxhash64(length, parts, part, F.substring(text, start + shift + 1, end - start))
 
 
 def pair_sketch(text: Column) -> Column:

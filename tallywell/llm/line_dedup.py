@@ -4,9 +4,10 @@ Near copies are found by a segment-partition edit join, wholly in Spark SQL. Equ
 first. Each distinct line then probes an index of segments, keyed by line length and segment number,
 and only lines that meet another under some key have their text fetched and verified.
 
-No pairs are ever listed, since one earlier partner settles a line. A line is first compared with
-the earliest line of its bucket, which settles a large group of close copies in linear time. What
-remains is semi-joined to the rest of the bucket, cut into tiles, with a sketch test in front.
+Lines made from one template all share a segment. Those of such a crowded bucket are indexed again,
+by the rarest of many short pieces, which are the parts that vary. No pairs are ever listed, since
+one earlier partner settles a line: buckets are cut into tiles, and a line is semi-joined to more
+and more of them until it is settled. So a large group of close copies takes linear time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from tallywell.llm.edit_distance import (
     MAX_EDITS,
     edit_distance,
     pair_sketch,
+    piece_count,
+    piece_probes,
     segment_probes,
     sketches_allow,
 )
@@ -25,6 +28,9 @@ from tallywell.llm.workspace import Store, numbered, store, workspace
 
 _PADDING = " \t\v\f\r"
 
+# Each pass takes the unsettled lines this many times as far through their buckets.
+_WIDENING = 16
+
 
 def remove_repeated_lines(
     docs: DataFrame, edits: int = 2, min_length: int = 20, tile_lines: int = 2048
@@ -46,7 +52,7 @@ def remove_repeated_lines(
     with workspace(docs.sparkSession) as keep:
         distinct = keep(_distinct_lines(lines, edits, min_length))
         candidates = keep(_candidates(distinct, lines, edits, keep))
-        near = _near_earlier_lines(candidates, edits, tile_lines, keep)
+        near = _near_earlier_lines(_tiled_members(candidates, edits, tile_lines, keep), edits, keep)
         verdicts = keep(
             distinct.join(near.withColumn("near", F.lit(True)), "id", "left")
             .where(F.col("near") | (F.col("copies") > 1))
@@ -102,55 +108,93 @@ def _distinct_lines(lines: DataFrame, edits: int, min_length: int) -> DataFrame:
     return numbered(merged, "id")
 
 
-def _candidates(distinct: DataFrame, lines: DataFrame, edits: int, keep: Store) -> DataFrame:
-    """The lines that meet another in the index: `id`, `own` place, text and sketch, `buckets`."""
-    segments = distinct.select("id", F.explode(F.slice("probes", 1, edits + 1)).alias("bucket"))
+def _meetings(segments: DataFrame, probes: DataFrame, keep: Store) -> DataFrame:
+    """Each `id` that meets another, with the `buckets` in which it does."""
     index = segments.groupBy("bucket").agg(F.min("id").alias("owner"), F.count("*").alias("size"))
-    hits = (
-        distinct.select("id", F.explode("probes").alias("bucket"))
-        .join(keep(index), "bucket")
-        .where((F.col("size") > 1) | (F.col("id") != F.col("owner")))
-        .select("bucket", F.explode(F.array("id", "owner")).alias("id"))
-        .groupBy("id")
-        .agg(F.collect_set("bucket").alias("buckets"))
-    )
-    placed = keep(hits.join(distinct.select("id", "place"), "id"))
+    hits = probes.join(keep(index), "bucket").where("size > 1 OR id != owner")
+    both = hits.select("bucket", F.explode(F.array("id", "owner")).alias("id"))
+    return both.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+
+
+def _candidates(distinct: DataFrame, lines: DataFrame, edits: int, keep: Store) -> DataFrame:
+    """The lines that meet another: `id`, `own` place, text and sketch, `segments`, `buckets`."""
+    distinct = distinct.withColumn("segments", F.slice("probes", 1, edits + 1))
+    met = _meetings(_each(distinct, "segments"), _each(distinct, "probes"), keep)
+    placed = keep(met.join(distinct.select("id", "place", "segments"), "id"))
     fetched = lines.select("place", "line").join(placed, "place").dropDuplicates(["id"])
     own = F.struct("place", "line", pair_sketch(F.col("line")).alias("sketch"))
-    return fetched.select("id", own.alias("own"), "buckets")
+    return fetched.select("id", own.alias("own"), "segments", "buckets")
 
 
-def _near_earlier_lines(
-    candidates: DataFrame, edits: int, tile_lines: int, keep: Store
-) -> DataFrame:
+def _by_rare_pieces(candidates: DataFrame, edits: int, keep: Store) -> DataFrame:
+    """Like `_candidates`, among these lines, with each one's rarest pieces as its `segments`."""
+    lines = candidates.select("id", "own.line", F.length("own.line").alias("length"))
+    numbers = F.sequence(F.lit(0), piece_count(F.col("length"), edits) - 1)
+    probes = piece_probes(F.col("line"), F.col("length"), F.col("piece"), edits)
+    cut = lines.withColumn("piece", F.explode(numbers))
+    pieces = cut.select("id", probes[0].alias("bucket"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
+    counted = pieces.join(keep(pieces.groupBy("bucket").count()), "bucket").groupBy("id")
+    chosen = keep(counted.agg(F.slice(rarest_first, 1, edits + 1).alias("segments")))
+    met = _meetings(_each(chosen, "segments"), _each(cut, F.array(probes)), keep)
+    return keep(candidates.select("id", "own").join(chosen, "id").join(met, "id"))
+
+
+def _each(lines: DataFrame, keys: str | Column) -> DataFrame:
+    return lines.select("id", F.explode(keys).alias("bucket"))
+
+
+def _tiled_members(candidates: DataFrame, edits: int, tile_lines: int, keep: Store) -> DataFrame:
+    """One row per line and `bucket`, with its `tile` and how many tiles it has to `search`.
+
+    The lines indexed under a bucket fill its first tiles. Those that only probe it search no more.
+    """
+
+    def members(lines: DataFrame) -> DataFrame:
+        rows = lines.select("id", "own", "segments", F.explode("buckets").alias("bucket"))
+        indexed = F.array_contains("segments", F.col("bucket"))
+        front, back = (F.ceil(F.count_if(side) / tile_lines) for side in (indexed, ~indexed))
+        sizes = rows.groupBy("bucket").agg(front.alias("front"), back.alias("back"))
+        front, back = F.col("front"), F.col("back")
+        tile = F.when(indexed, tile_of("id", front)).otherwise(front + tile_of("id", back))
+        search = F.when(indexed, front + back).otherwise(front)
+        layout = {"tile": tile, "search": search, "crowded": F.greatest(front, back) > 1}
+        placed = rows.join(keep(sizes), "bucket").withColumns(layout)
+        return keep(placed.select("id", "own", "bucket", *layout))
+
+    coarse = members(candidates)
+    if coarse.where("crowded").isEmpty():
+        return coarse
+    crowded = keep(candidates.join(coarse.where("crowded"), "id", "semi"))
+    return coarse.where("NOT crowded").union(members(_by_rare_pieces(crowded, edits, keep)))
+
+
+def _near_earlier_lines(members: DataFrame, edits: int, keep: Store) -> DataFrame:
     """The `id` of each line that is within `edits` of an earlier line in one of its buckets."""
     own, other = F.col("own"), F.col("other")
     plausible = sketches_allow(own.sketch, other.sketch, edits) & (other.place < own.place)
     verified = edit_distance(own.line, other.line, edits) <= edits
-    follows_other = F.when(plausible, verified).otherwise(False)
-
-    members = candidates.select("id", "own", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min(own).alias("other"), F.count("*").alias("size"))
-    tried = members.join(keep(leaders), "bucket").where(own.place != other.place)
-    tried = keep(tried.select("id", "own", "bucket", "size", follows_other.alias("settled")))
-    settled = tried.where("settled").select("id")
-
-    crowded = tried.where(F.col("size") > 2)
-    tiles = F.ceil(F.col("size") / tile_lines)
-    tiled = crowded.select("bucket", tile_of("id", tiles).alias("tile"), own.alias("other"))
-    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("part")
-    unsettled = crowded.join(settled, "id", "anti")
-    asking = unsettled.select("id", "own", F.col("bucket").alias("asked"), each_tile)
-    same_tile = (F.col("asked") == F.col("bucket")) & (F.col("part") == F.col("tile"))
-    later = asking.join(tiled, same_tile & follows_other, "semi").select("id")
-    return settled.union(later).distinct()
+    same_tile = (F.col("bucket") == F.col("of")) & (F.col("searched") == F.col("other_tile"))
+    settles = same_tile & F.when(plausible, verified).otherwise(False)
+
+    settled, done = members.select("id").limit(0), 0
+    most_tiles = members.agg(F.max("search")).first()[0] or 0
+    while done < most_tiles:
+        until = max(done * _WIDENING, 2)
+        tiles = members.where(F.col("tile").between(done, until - 1))
+        tiles = tiles.select("own", "bucket", "tile").toDF("other", "of", "other_tile")
+        searched = F.explode(F.sequence(F.lit(done), F.least("search", F.lit(until)) - 1))
+        unsettled = members.where(F.col("search") > done).join(settled, "id", "anti")
+        found = unsettled.withColumn("searched", searched).join(tiles, settles, "semi")
+        settled, done = settled.union(keep(found.select("id").distinct())), until
+    return settled
 
 
 def _without(text: Column, removed: Column) -> Column:
-    """The text less the lines with these ascending numbers."""
+    """The text less the lines with these numbers."""
 
-    def gaps(lines: Column) -> Column:
-        after, before = F.array_prepend(removed, -1), F.array_append(removed, F.size(lines))
-        return F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1))
+    def others(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.transform(numbers, lambda number: lines[number])
 
-    return F.array_join(F.flatten(let(F.split(text, "\n"), gaps)), "\n")
+    return F.array_join(let(F.split(text, "\n"), others), "\n")

@@ -3,6 +3,8 @@
 import random
 import re
 from collections import defaultdict
+from contextlib import nullcontext
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -69,6 +71,18 @@ def test_crowded_buckets_are_tiled_without_losing_a_match(spark, edits):
     assert_same_rows(found, plain_dedup(docs, edits))
 
 
+def test_lines_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    draw = random.Random(0)
+    lines = [f"Your order {draw.getrandbits(48):012x} is on its way." for _ in range(3000)]
+    docs = documents_of(spark, [*lines, "+" + lines[7].replace("its", "it")])
+    step = Mock(wraps=line_dedup._near_earlier_lines)
+    monkeypatch.setattr(line_dedup, "_near_earlier_lines", step)
+    monkeypatch.setattr(line_dedup, "workspace", lambda _: nullcontext(workspace.store))
+    cleaned = remove_repeated_lines(docs, tile_lines=100)
+    assert_same_rows(cleaned.where("n_near > 0").select("doc_id"), [(3000,)])
+    assert step.call_args.args[0].groupBy("bucket").count().where("count > 30").isEmpty()
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2, 4])
 def test_the_distance_is_exact_and_no_filter_loses_a_close_pair(spark, edits):
     draw = random.Random(edits)
