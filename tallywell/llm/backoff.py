@@ -21,6 +21,7 @@ from tallywell.llm.gram_counts import (
     BLOCK_BYTES,
     Block,
     Grams,
+    all_grams,
     bucket_count,
     count_table,
     key_field,
@@ -58,7 +59,7 @@ def score_by_backoff(
         corpus_words = total_words(counted)
         all_words = corpus_words if leave_out else corpus_words + total_words(blocks)
         buckets = bucket_count(all_words, block_bytes)
-        levels = [_ngrams(width, buckets) for width in range(1, order + 1)]
+        levels = [all_grams(width, buckets) for width in range(1, order + 1)]
         answered = blocks
         for grams in reversed(levels):
             if leave_out:
@@ -81,10 +82,6 @@ def score_by_backoff(
     return attach(docs, document_key(), found, results)
 
 
-def _ngrams(width: int, buckets: int) -> Grams:
-    return Grams(f"grams_{width}", width, buckets, lambda _, w: np.flatnonzero(w.fits(width)))
-
-
 def _counts_by_last_word(grams: Grams, block: Block, words: Words, leave_out: bool) -> np.ndarray:
     """For each word, the count of the n-gram that ends in it, or 0 if none fits."""
     starts, counts = grams.counts_in(block, words)

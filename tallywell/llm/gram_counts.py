@@ -151,6 +151,11 @@ class Grams:
         return keys, places, bucket, np.argsort(bucket, kind="stable")
 
 
+def all_grams(width: int, buckets: int) -> Grams:
+    """Every run of `width` words."""
+    return Grams(f"grams_{width}", width, buckets, lambda _, w: np.flatnonzero(w.fits(width)))
+
+
 def count_table(exploded: DataFrame, at_least: int = 1) -> DataFrame:
     """One row per bucket, with the runs that occur `at_least` times and their counts."""
 

@@ -7,10 +7,12 @@ no other document has cannot be part of a shared key, and most documents form no
 Documents that share a key are candidates, and are verified on their full shingle sets. Buckets
 with the same leading document are verified together, so that a text travels a few times and not
 once per table, and a task returns a spanning forest, never pairs. A large group is cut into tiles
-that share one central document. Members that reach it are not compared with each other again, so
-only the stragglers of a large group of copies cost more than linear time.
+that share one central document. Members that reach it are not compared with each other again, and
+those with too many shingles of their own, as in a group that merely shares a passage, with nobody.
+Only the remaining stragglers cost more than linear time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -32,8 +34,17 @@ from tallywell.llm.arrays import (
 )
 from tallywell.llm.components import by_vertex, component_roots, vertex
 from tallywell.llm.frames import attach, fingerprint, type_of, with_text_results
+from tallywell.llm.gram_counts import (
+    BLOCK_BYTES,
+    Block,
+    all_grams,
+    bucket_count,
+    map_blocks,
+    total_words,
+    word_blocks,
+)
 from tallywell.llm.tiles import TILE_PAIR, pair_tiles, sides, tile_of
-from tallywell.llm.words import split_words
+from tallywell.llm.words import Words, split_words
 from tallywell.llm.workspace import Store, numbered, store, workspace
 
 # A short document loads its tile as if it had this many shingles, which bounds a tile's rows.
@@ -59,6 +70,11 @@ class MinHash:
         if not (enough and 0 < self.threshold <= 1):
             raise ValueError("MinHash needs words, rows, two bands and a threshold up to 1")
 
+    def reached_by(self, shared, union):
+        """Whether these sizes, arrays or columns, reach the threshold, in exact arithmetic."""
+        needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return out_of * shared >= needed * union
+
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the texts' distinct shingles, end to end, and how many each text has."""
         words = split_words(pc.ascii_lower(texts))
@@ -94,7 +110,6 @@ class MinHash:
         hashes, sizes = self.shingles(rows["text"].combine_chunks())
         vocabulary, shingles = dictionary(hashes)
         sets = np.split(shingles.astype(np.intp), bounds_of(sizes)[1:-1])
-        needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         root, in_own = np.arange(len(rows)), np.zeros(len(vocabulary), bool)
         for own, wanted in zip(left, candidates, strict=True):
             others = right[wanted & (root[right] != root[own])]
@@ -103,7 +118,7 @@ class MinHash:
                 marks = in_own[np.concatenate([sets[other] for other in others])]
                 in_own[sets[own]] = False
                 shared = group_sums(marks, bounds_of(sizes[others]))
-                linked = others[out_of * shared >= needed * (sizes[own] + sizes[others] - shared)]
+                linked = others[self.reached_by(shared, sizes[own] + sizes[others] - shared)]
                 joined = root[np.append(linked, own)]
                 root[np.isin(root, joined)] = joined.min()
         return root
@@ -221,11 +236,14 @@ def _verified_links(
     tried = keep(tiled.groupBy("group", "tile").applyInArrow(within_tile, schema))
     links = tried.select("vertex", "root")
 
-    stragglers = tried.where((F.col("tiles") > 1) & ~F.col("central"))
-    if stragglers.isEmpty():
+    split = tried.where("tiles > 1").select("group", "node", "n_shingles", "central")
+    if split.where("NOT central").isEmpty():
         return links
-    open_groups = keep(stragglers.groupBy("group").agg(tiles.alias("open_tiles")))
-    standing = keep(tried.select("group", "node", "central").join(open_groups, "group"))
+    size = F.col("n_shingles")
+    linkable = split.join(_unshared_shingles(members.where("tiles > 1"), rule, keep), "node")
+    linkable = keep(linkable.where(rule.reached_by(size - F.col("unshared"), size)))
+    open_groups = linkable.where("NOT central").groupBy("group").agg(tiles.alias("open_tiles"))
+    standing = keep(linkable.select("group", "node", "central").join(keep(open_groups), "group"))
     central, open_tiles = F.col("central"), F.col("open_tiles")
     paired = pair_tiles(
         members.join(standing, ["group", "node"]),
@@ -233,3 +251,19 @@ def _verified_links(
         partners=F.when(central, open_tiles).otherwise(open_tiles + F.col("tiles")),
     )
     return links.union(paired.groupBy("group", *TILE_PAIR).applyInArrow(across_tiles, link_schema))
+
+
+def _unshared_shingles(members: DataFrame, rule: MinHash, keep: Store) -> DataFrame:
+    """Per `node`, the number of shingles that occur just once in all of `members`."""
+    texts = members.select(F.col("node").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    blocks = keep(word_blocks(texts, BLOCK_BYTES, pc.ascii_lower))
+    shingles = all_grams(rule.shingle_words, bucket_count(total_words(blocks), BLOCK_BYTES))
+
+    def count(block: Block, words: Words) -> Iterator[pa.RecordBatch]:
+        starts, repeats = shingles.counts_in(block, words)
+        nodes = block["keys"].flatten().field("doc_id")
+        unshared = np.bincount(words.row[starts[repeats == 0]], minlength=len(nodes))
+        yield pa.record_batch({"node": nodes, "unshared": unshared})
+
+    answered = blocks.join(keep(shingles.repeats(blocks)), "block", "left")
+    return map_blocks(answered, count, "node long, unshared long")

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from tallywell.llm import queries
+from tallywell.llm import minhash, queries
 from tallywell.llm.minhash import MinHash, group_near_duplicates
+from tallywell.llm.tiles import pair_tiles
 from tests.llm.made_up import documents_of, prose, substituted
 from tests.llm.plain import (
     ascii_lower,
@@ -55,6 +56,21 @@ def test_a_group_over_many_tiles_loses_no_link(spark):
     assert_same_rows(grouped.drop("text"), plain_groups(list(enumerate(texts)), 5))
 
 
+def test_documents_that_merely_share_a_passage_are_not_paired_across_tiles(spark, monkeypatch):
+    paired = set()
+
+    def recording(members, **layout):
+        paired.update(row.id for row in members.select("vertex.id").collect())
+        return pair_tiles(members, **layout)
+
+    monkeypatch.setattr(minhash, "pair_tiles", recording)
+    texts = [f"{prose(0, 100)} {prose(n, 40)}" for n in range(1, 201)]
+    docs = documents_of(spark, [*texts, texts[9] + "!"])
+    grouped = group_near_duplicates(docs, tile_shingles=3000)
+    assert_same_rows(grouped.where("NOT kept").select("doc_id", "component_id"), [(200, 9)])
+    assert paired == {9, 200}
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     sizes = [(100, 80 - pair % 2) for pair in range(200)]
     texts = [numbered_words(pair, size) for pair, both in enumerate(sizes) for size in both]
