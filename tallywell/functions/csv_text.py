@@ -40,9 +40,13 @@ def split_lines(text: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def split_records(text: Column) -> Column:
-    """The records of a CSV file. Quoted line breaks stay inside theirs; blank lines are none."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def split_records(text: Column, opens_file: bool = True) -> Column:
+    """The records of CSV text. Quoted line breaks stay inside theirs; blank lines are none.
+
+    A leading byte order mark is dropped only from text that `opens_file`; elsewhere it is data.
+    """
+    content = without_byte_order_mark(text) if opens_file else text
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:

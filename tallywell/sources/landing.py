@@ -18,7 +18,6 @@ from tallywell.functions.csv_text import (
     is_blank,
     split_fields,
     split_records,
-    without_byte_order_mark,
     without_carriage_return,
 )
 from tallywell.operators.joins import broadcast_if_small
@@ -80,8 +79,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_pages(files: DataFrame) -> DataFrame:
     """Each of the *files* as one page. A file without records has an empty header."""
-    records = split_records(without_byte_order_mark(F.col("file_text")))
-    split = files.select("file_id", "file_path", records.alias("all"))
+    split = files.select("file_id", "file_path", split_records(F.col("file_text")).alias("all"))
     return split.select(
         "file_id",
         "file_path",
@@ -138,7 +136,8 @@ def _paginate(lines: DataFrame) -> DataFrame:
         _number_records(lines)
         .groupBy("file_path", page_no.alias("page_no"))
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-        .select("file_path", "page_no", split_records(F.col("text")).alias("records"))
+        .withColumn("records", split_records(F.col("text"), opens_file=False))
+        .drop("text")
     )
     is_header = F.col("page_no") < 0
     headers = pages.where(is_header).select("file_path", _header_fields(F.get("records", 0)))
