@@ -18,9 +18,9 @@ def vertex(least_id: str, key: Column) -> Column:
 def component_roots(links: DataFrame, keep: Store) -> DataFrame:
     """Each `vertex` that reaches a smaller one, with the smallest as `root`; links are two columns.
 
-    In each round every vertex takes its smallest neighbour as parent. The link to a parent moves
+    In each pass every vertex takes its smallest neighbour as parent. The link to a parent moves
     on to the grandparent, and any other link moves to the parents of its ends, until only stars
-    are left (after Liu and Tarjan, 2019). Paths halve each round, and links never multiply.
+    are left (after Liu and Tarjan, 2019). Paths halve each time, and links never multiply.
     """
     edges = keep(_edges(links, *map(F.col, links.columns), F.lit(True)))
     while True:

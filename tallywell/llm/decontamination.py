@@ -85,9 +85,7 @@ def find_contamination(
             .withColumn("end", F.col("start") + F.size("words") - 1)
         )
         found = store(
-            overlaps.hint("rebalance", "key")
-            .groupBy("key")
-            .agg(
+            overlaps.groupBy("key").agg(
                 F.count_distinct("start", "end").alias("n_overlaps"),
                 F.min("start").alias("first_word"),
                 F.max("end").alias("last_word"),

@@ -18,7 +18,7 @@ from tallywell.llm.arrays import packed, unpacked
 from tallywell.llm.components import by_vertex, component_roots, local_roots, vertex
 from tallywell.llm.frames import attach, fingerprint, type_of
 from tallywell.llm.subspaces import Subspaces, unit_vectors
-from tallywell.llm.tiles import TILE_PAIR, pair_tiles, sides, tile_of
+from tallywell.llm.tiles import TILE_PAIR, for_each_tile, pair_tiles, sides, tile_of
 from tallywell.llm.workspace import Store, numbered, store, workspace
 
 Geometry = Callable[[int], Subspaces]
@@ -157,8 +157,7 @@ def _range_join(placed: DataFrame, geometry: Geometry, tile_vectors: int, keep:
         due &= geometry(rows["dims"][0].as_py()).in_range(points[left], points[right])
         return rows.drop("part").take(np.union1d(left[due.any(axis=1)], right[due.any(axis=0)]))
 
-    tasks = paired.groupBy(*_CELL, *TILE_PAIR)
-    return tasks.applyInArrow(with_candidates, paired.drop("part").schema)
+    return for_each_tile(paired, _CELL + TILE_PAIR, with_candidates, paired.drop("part").schema)
 
 
 def _verify(candidates: DataFrame, geometry: Geometry) -> DataFrame:
@@ -182,5 +181,5 @@ def _verify(candidates: DataFrame, geometry: Geometry) -> DataFrame:
         return pa.table({"vertex": rows["vertex"], "root": root, "links": links}).filter(links > 0)
 
     vertex_type = type_of(candidates, "vertex")
-    tasks = candidates.groupBy(*_CELL, *TILE_PAIR)
-    return tasks.applyInArrow(verified, f"vertex {vertex_type}, root {vertex_type}, links long")
+    schema = f"vertex {vertex_type}, root {vertex_type}, links long"
+    return for_each_tile(candidates, _CELL + TILE_PAIR, verified, schema)

@@ -43,7 +43,7 @@ from tallywell.llm.gram_counts import (
     total_words,
     word_blocks,
 )
-from tallywell.llm.tiles import TILE_PAIR, pair_tiles, sides, tile_of
+from tallywell.llm.tiles import TILE_PAIR, for_each_tile, pair_tiles, sides, tile_of
 from tallywell.llm.words import Words, split_words
 from tallywell.llm.workspace import Store, numbered, store, workspace
 
@@ -233,7 +233,7 @@ def _verified_links(
     every_tile = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), F.col("tiles") - 1))
     tiled = members.withColumn("tile", F.explode(every_tile.otherwise(F.array(own_tile))))
     schema = f"group long, node long, n_shingles long, tiles long, {link_schema}, central boolean"
-    tried = keep(tiled.groupBy("group", "tile").applyInArrow(within_tile, schema))
+    tried = keep(for_each_tile(tiled, ["group", "tile"], within_tile, schema))
     links = tried.select("vertex", "root")
 
     split = tried.where("tiles > 1").select("group", "node", "n_shingles", "central")
@@ -250,7 +250,7 @@ def _verified_links(
         tile=F.when(central, open_tiles + own_tile).otherwise(tile_of("node", open_tiles)),
         partners=F.when(central, open_tiles).otherwise(open_tiles + F.col("tiles")),
     )
-    return links.union(paired.groupBy("group", *TILE_PAIR).applyInArrow(across_tiles, link_schema))
+    return links.union(for_each_tile(paired, ["group", *TILE_PAIR], across_tiles, link_schema))
 
 
 def _unshared_shingles(members: DataFrame, rule: MinHash, keep: Store) -> DataFrame:

@@ -1,9 +1,12 @@
 """Compare the members of a group in bounded tasks: cut it into tiles, and pair the tiles."""
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TILE_PAIR = ("low_tile", "high_tile")
 
@@ -22,6 +25,20 @@ def pair_tiles(members: DataFrame, tile: Column, partners: Column) -> DataFrame:
     return met.withColumns(pair).drop("partner")
 
 
+def for_each_tile(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], pa.Table],
+    schema: str | StructType,
+) -> DataFrame:
+    """Apply `compute` to each group of `keys`, dealt to tasks by all of them.
+
+    A plain grouping would be content with rows that a join has dealt by only some of the keys,
+    and would leave all tiles of a large group in one task.
+    """
+    return rows.repartition(*keys).groupBy(*keys).applyInArrow(compute, schema)
+
+
 def sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For one pair of tiles: the rows of each, and which of their pairs no other task compares."""
     tile = rows["tile"].to_numpy()

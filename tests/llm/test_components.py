@@ -14,7 +14,7 @@ from tallywell.llm.workspace import workspace
 from tests.llm.plain import assert_same_rows, smallest_reachable
 
 
-def test_long_paths_take_few_rounds_and_the_workspace_is_removed(spark):
+def test_long_paths_take_few_passes_and_the_workspace_is_removed(spark):
     shuffled = random.Random(0).sample(range(200, 400), 200)
     star = [(499, n) for n in range(400, 500)]
     links = [*pairwise(range(200)), *pairwise(shuffled), *star, (1, 0)]
