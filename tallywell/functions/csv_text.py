@@ -12,7 +12,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 # Possessive repeats keep matching linear and off the call stack, however long the text is.
 _QUOTED = r'"[^"]*+"'
 _FIELD = rf'((?:[^",]++|{_QUOTED}|")*+)'
-_RECORD = rf'(?<![^\n])(?! *+(?:\r?\n|\z))(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
+_RECORD_TEXT = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
+_RECORD = rf"(?<![^\n])(?! *+(?:\r?\n|\z)){_RECORD_TEXT}"
 
 
 def is_blank(line: Column) -> Column:
@@ -49,6 +50,12 @@ def split_records(text: Column, opens_file: bool = True) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def text_of_first_records(text: Column, count: int) -> Column:
+    """The start of a CSV file, up to the end of its first `count` records."""
+    pattern = rf"\A{_BYTE_ORDER_MARK}?+(?:(?: *+\r?\n)*+{_RECORD_TEXT}){{0,{count}}}+"
+    return F.regexp_extract(text, pattern, 0)
+
+
 def split_fields(record: Column) -> Column:
     """All fields of a record, unquoted. An empty field is the empty string."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD + ","), 1)

@@ -1,7 +1,9 @@
 """The audits and profiles, each run on a dataset folder with its usual parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallywell.functions.csv_text import text_of_first_records
 from tallywell.quality import exports, feed, files, responses
 from tallywell.sources.dataset import read_fact, read_table
 from tallywell.sources.landing import (
@@ -20,7 +22,9 @@ def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of each CSV in the landing folder."""
-    return files.preview_files(to_pages(csv_files(_landed(spark, data_dir))))
+    head = text_of_first_records(F.col("file_text"), 1 + files.PREVIEW_RECORDS)
+    heads = csv_files(_landed(spark, data_dir)).withColumn("file_text", head)
+    return files.preview_files(to_pages(heads))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
