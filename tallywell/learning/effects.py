@@ -117,8 +117,11 @@ def fit_ridge_logistic(
         reach = np.abs(design @ step).max()
         coefficients -= step / max(reach, 1.0)
         if reach < 1e-10:
-            return coefficients
-    raise ArithmeticError(f"The fit did not converge in {_MAX_NEWTON_STEPS} steps")
+            break
+    # With huge counts, rounding alone keeps the steps above that bound, but far below this one.
+    if not reach < 1e-4:
+        raise ArithmeticError(f"The fit did not converge in {_MAX_NEWTON_STEPS} steps")
+    return coefficients
 
 
 def _pattern_counts(

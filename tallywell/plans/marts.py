@@ -46,7 +46,8 @@ def standardize_answers(fact: DataFrame, codebook: DataFrame) -> DataFrame:
 def _spelling_and_fallback(question: str) -> tuple[Column, Column]:
     """The spelling to look up, null for a standard answer, and the result if it is not listed."""
     standard, tidy = F.col(f"{question}_entry"), F.col(question)
-    fallback = F.coalesce(standard, F.when(~F.lower(tidy).isin(*NO_ANSWER), tidy))
+    is_answer = ~F.array_contains(F.lit(list(NO_ANSWER)), F.lower(tidy))
+    fallback = F.when(is_answer, tidy).otherwise(standard)
     return F.lower(tidy).alias(question), fallback.alias(f"{question}_fallback")
 
 
