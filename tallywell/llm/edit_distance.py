@@ -17,31 +17,40 @@ _PIECE_LENGTH = 3
 _PIECES = 64
 
 
-def segment_probes(text: Column, length: Column, edits: int) -> list[Column]:
+def fixed_width(text: Column) -> Column:
+    """The text as four bytes per character, from which a part can be cut without counting."""
+    return F.encode(text, "UTF-32")
+
+
+def segment_probes(wide: Column, edits: int) -> list[Column]:
     """Keys such that of two strings within `edits`, one has a key among the other's segments.
 
     The first `edits + 1` keys are the string's own segments; the edits cannot spoil them all. The
     rest are its substrings that could be the intact segment of a string no longer than itself. A
     segment can move no further than the edits before it, and those after it, allow (Li, Deng, Wang
-    and Feng, 2011).
+    and Feng, 2011). The string is given in `fixed_width`.
     """
     return [
-        _key(text, length - less, F.lit(segment), F.lit(edits + 1), shift)
+        _key(wide, _length(wide) - less, F.lit(segment), F.lit(edits + 1), shift)
         for less, shift in _moves(edits)
         for segment in range(edits + 1)
         if abs(shift) <= segment and abs(shift - less) <= edits - segment
     ]
 
 
-def piece_count(length: Column, edits: int) -> Column:
-    """Into how many short pieces a string is cut. The edits cannot spoil `edits + 1` of them."""
-    return F.greatest(F.least(F.floor(length / _PIECE_LENGTH), F.lit(_PIECES)), F.lit(edits + 1))
+def piece_count(wide: Column, edits: int, less: int = 0) -> Column:
+    """Into how many pieces a string is cut, or one that is `less` characters shorter."""
+    short_pieces = F.floor((_length(wide) - less) / _PIECE_LENGTH)
+    return F.greatest(F.least(short_pieces, F.lit(_PIECES)), F.lit(edits + 1))
+
 
+def piece_probes(wide: Column, piece: Column, edits: int) -> list[Column]:
+    """The key of one piece, and then of the substrings that could be that piece of another.
 
-def piece_probes(text: Column, length: Column, piece: Column, edits: int) -> list[Column]:
-    """The key of one piece, and then of the substrings that could be that piece of another."""
+    Any `edits + 1` pieces can serve as a string's segments.
+    """
     return [
-        _key(text, length - less, piece, piece_count(length - less, edits), shift)
+        _key(wide, _length(wide) - less, piece, piece_count(wide, edits, less), shift)
         for less, shift in _moves(edits)
     ]
 
@@ -52,10 +61,15 @@ def _moves(edits: int) -> list[tuple[int, int]]:
     return [(less, shift) for less, shift in pairs if abs(shift) + abs(shift - less) <= edits]
 
 
-def _key(text: Column, length: Column, part: Column, parts: Column, shift: int) -> Column:
-    """The hash of what `text` has where a string of `length` has one of its equal parts."""
+def _length(wide: Column) -> Column:
+    return F.shiftright(F.length(wide), 2)
+
+
+def _key(wide: Column, length: Column, part: Column, parts: Column, shift: int) -> Column:
+    """The hash of what `wide` has where a string of `length` has one of its equal parts."""
     start, end = ((length.cast("long") * n / parts).cast("int") for n in (part, part + 1))
-    return F.xxhash64(length, parts, part, F.substring(text, start + shift + 1, end - start))
+    cut = F.substring(wide, 4 * (start + shift) + 1, 4 * (end - start))
+    return F.xxhash64(length, parts, part, cut)
 
 
 def pair_sketch(text: Column) -> Column:

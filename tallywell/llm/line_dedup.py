@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallywell.llm.edit_distance import (
     MAX_EDITS,
     edit_distance,
+    fixed_width,
     pair_sketch,
     piece_count,
     piece_probes,
@@ -97,9 +98,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _distinct_lines(lines: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Each distinct line's `id`, first `place`, `copies` and `probes`, but not its text."""
-    probes = F.array(segment_probes(F.col("line"), F.col("length"), edits))
-    probed = lines.withColumn("length", F.length("line"))
-    probed = probed.withColumn("probes", F.when(F.col("length") >= min_length, probes))
+    probes = segment_probes(F.col("wide"), edits)
+    # Inside a `when` the keys would share no work, and be too much code for the JVM to compile.
+    wanted = F.when(F.length("line") >= min_length, len(probes)).otherwise(0)
+    probed = lines.withColumn("wide", fixed_width(F.col("line")))
+    probed = probed.withColumn("probes", F.slice(F.array(probes), 1, wanted))
     merged = probed.groupBy("fingerprint").agg(
         F.min("place").alias("place"),
         F.count("*").alias("copies"),
@@ -128,19 +131,20 @@ def _candidates(distinct: DataFrame, lines: DataFrame, edits: int, keep: Store)
 
 def _by_rare_pieces(candidates: DataFrame, edits: int, keep: Store) -> DataFrame:
     """Like `_candidates`, among these lines, with each one's rarest pieces as its `segments`."""
-    lines = candidates.select("id", "own.line", F.length("own.line").alias("length"))
-    numbers = F.sequence(F.lit(0), piece_count(F.col("length"), edits) - 1)
-    probes = piece_probes(F.col("line"), F.col("length"), F.col("piece"), edits)
+    lines = candidates.select("id", fixed_width(F.col("own.line")).alias("wide"))
+    numbers = F.sequence(F.lit(0), piece_count(F.col("wide"), edits) - 1)
+    probes = piece_probes(F.col("wide"), F.col("piece"), edits)
     cut = lines.withColumn("piece", F.explode(numbers))
     pieces = cut.select("id", probes[0].alias("bucket"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
     counted = pieces.join(keep(pieces.groupBy("bucket").count()), "bucket").groupBy("id")
     chosen = keep(counted.agg(F.slice(rarest_first, 1, edits + 1).alias("segments")))
-    met = _meetings(_each(chosen, "segments"), _each(cut, F.array(probes)), keep)
+    probing = cut.withColumn("probes", F.array(probes))
+    met = _meetings(_each(chosen, "segments"), _each(probing, "probes"), keep)
     return keep(candidates.select("id", "own").join(chosen, "id").join(met, "id"))
 
 
-def _each(lines: DataFrame, keys: str | Column) -> DataFrame:
+def _each(lines: DataFrame, keys: str) -> DataFrame:
     return lines.select("id", F.explode(keys).alias("bucket"))
 
 

@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywell.llm import line_dedup, queries, workspace
-from tallywell.llm.edit_distance import edit_distance, pair_sketch, segment_probes, sketches_allow
+from tallywell.llm.edit_distance import (
+    edit_distance,
+    fixed_width,
+    pair_sketch,
+    segment_probes,
+    sketches_allow,
+)
 from tallywell.llm.line_dedup import remove_repeated_lines
 from tests.llm.made_up import documents_of, prose
 from tests.llm.plain import assert_same_rows, levenshtein
@@ -89,7 +95,7 @@ def test_the_distance_is_exact_and_no_filter_loses_a_close_pair(spark, edits):
     ones = ["".join(draw.choices("ab😀", k=draw.randint(0, 24))) for _ in range(1500)]
     others = [edited(one, draw.randint(0, edits + 2), draw, "ab😀") for one in ones]
     one, other = F.col("one"), F.col("other")
-    probes = [F.array(segment_probes(text, F.length(text), edits)) for text in (one, other)]
+    probes = [F.array(segment_probes(fixed_width(text), edits)) for text in (one, other)]
     meet = [F.arrays_overlap(a, F.slice(b, 1, edits + 1)) for a, b in (probes, probes[::-1])]
     passes = (meet[0] | meet[1]) & sketches_allow(pair_sketch(one), pair_sketch(other), edits)
     pairs = spark.createDataFrame(pa.table({"one": ones, "other": others}))
