@@ -21,6 +21,9 @@ _LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A local file is cheap to open, so even one of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Generated code is compiled once, and not again for every stream and every later query.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A local disk lists a year of day folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
