@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm.arrays import (
@@ -50,6 +50,9 @@ from tallywell.llm.workspace import Store, numbered, store, workspace
 # A short document loads its tile as if it had this many shingles, which bounds a tile's rows.
 _LEAST_LOAD = 256
 
+# Groups under this share of a tile are batched up to about that size.
+_BATCH_LOAD = 0.125
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -205,14 +208,30 @@ def _candidate_groups(keys: DataFrame, keep: Store) -> DataFrame:
     return members.groupBy("node").agg(groups.alias("groups"))
 
 
+def _load(tile_shingles: int) -> Column:
+    """Aggregate: how many tiles the documents fill."""
+    return F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))) / tile_shingles
+
+
+def _layout(members: DataFrame, tile_shingles: int, keep: Store) -> DataFrame:
+    """Per `group`: its `tiles`, the `centre` that they share, and its `batch`.
+
+    Most groups are tiny. Those are verified many to a batch, which costs far less than a call
+    for each and finds the same links.
+    """
+    centre = F.max_by("node", "collisions").alias("centre")
+    groups = keep(members.groupBy("group").agg(_load(tile_shingles).alias("load"), centre))
+    tiny = F.col("load") < _BATCH_LOAD
+    batches = groups.where(tiny).agg(F.ceil(F.sum("load") / _BATCH_LOAD)).first()[0] or 1
+    batch = F.when(tiny, -1 - tile_of("group", F.lit(batches))).otherwise(F.col("group"))
+    return groups.select("group", F.ceil("load").alias("tiles"), "centre", batch.alias("batch"))
+
+
 def _verified_links(
     members: DataFrame, rule: MinHash, tile_shingles: int, keep: Store
 ) -> DataFrame:
     """Pairs of vertices that connect whatever the verified candidates of each group connect."""
-    tiles = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))) / tile_shingles)
-    centre = F.max_by("node", "collisions").alias("centre")
-    groups = keep(members.groupBy("group").agg(tiles.alias("tiles"), centre))
-    members = members.join(groups, "group")
+    members = members.join(_layout(members, tile_shingles, keep), "group")
     link_schema = f"vertex {type_of(members, 'vertex')}, root {type_of(members, 'vertex')}"
 
     def within_tile(rows: pa.Table) -> pa.Table:
@@ -233,7 +252,7 @@ def _verified_links(
     every_tile = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), F.col("tiles") - 1))
     tiled = members.withColumn("tile", F.explode(every_tile.otherwise(F.array(own_tile))))
     schema = f"group long, node long, n_shingles long, tiles long, {link_schema}, central boolean"
-    tried = keep(for_each_tile(tiled, ["group", "tile"], within_tile, schema))
+    tried = keep(for_each_tile(tiled, ["batch", "tile"], within_tile, schema))
     links = tried.select("vertex", "root")
 
     split = tried.where("tiles > 1").select("group", "node", "n_shingles", "central")
@@ -242,7 +261,8 @@ def _verified_links(
     size = F.col("n_shingles")
     linkable = split.join(_unshared_shingles(members.where("tiles > 1"), rule, keep), "node")
     linkable = keep(linkable.where(rule.reached_by(size - F.col("unshared"), size)))
-    open_groups = linkable.where("NOT central").groupBy("group").agg(tiles.alias("open_tiles"))
+    tiles_needed = F.ceil(_load(tile_shingles)).alias("open_tiles")
+    open_groups = linkable.where("NOT central").groupBy("group").agg(tiles_needed)
     standing = keep(linkable.select("group", "node", "central").join(keep(open_groups), "group"))
     central, open_tiles = F.col("central"), F.col("open_tiles")
     paired = pair_tiles(
