@@ -54,7 +54,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that `read_exports` reads, as `export_id` (the path), `line_no` and `line_text`."""
     reader = spark.read.options(lineSep="\n", pathGlobFilter=_name_pattern(spark, path))
     lines = numbered_lines(load_existing(reader.format("text"), path))
-    return _without_line_ending(lines).withColumnRenamed("path", "export_id")
+    return _without_line_ending(lines).selectExpr("path AS export_id", "line_no", "line_text")
 
 
 def _name_pattern(spark: SparkSession, path: str) -> str:
