@@ -1,5 +1,6 @@
 """Spark sessions. The settings here affect speed only: jobs give the same rows in any session."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -27,6 +28,9 @@ _LOCAL_SETTINGS = {
     # A local disk lists a year of day folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a `chmod` process for every file and folder.
+    _LOCAL_SETTINGS["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
