@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tallywell.filesystem import is_folder, require_replaceable
+from tallywell.filesystem import is_folder
 from tallywell.functions.csv_text import (
     column_names,
     is_blank,
@@ -22,6 +22,7 @@ from tallywell.functions.times import parse_timestamp
 from tallywell.operators.checks import DataTestError
 from tallywell.schema import RAW_SCHEMA
 from tallywell.sources.folders import hidden_files, load_existing, numbered_lines, read_lines
+from tallywell.sources.lake import replace_folder
 
 # RFC 4180 doubles a quote, where Spark would expect a backslash before it.
 _DIALECT = {"escape": '"'}
@@ -99,12 +100,9 @@ def _parse_times(rows: DataFrame, schema: StructType, formats: Sequence[str]) ->
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder with headed RFC 4180 CSV files, leaving every value's text as it is."""
-    require_replaceable(rows, path, "csv")
-    rows.write.mode("overwrite").csv(
-        path,
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+    """Replace a folder with headed RFC 4180 CSV files, leaving every value's text as it is.
+
+    A failed write leaves the earlier files.
+    """
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    replace_folder(rows, path, "csv", header="true", **untrimmed, **_DIALECT)

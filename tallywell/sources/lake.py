@@ -2,6 +2,7 @@
 
 import uuid
 import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,20 @@ OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder with `rows` and return what it then holds. Nothing is shuffled.
+    """Replace a Parquet folder with `rows`, as `replace_folder` does, and return what it holds."""
+    replace_folder(rows, path, "parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_folder(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Replace a folder's files with `rows`. Nothing is shuffled.
 
     The earlier files go only when all new ones are complete, so a failed write leaves them be.
     """
-    spark = rows.sparkSession
-    require_replaceable(rows, path, "parquet")
-    if not (exists(spark, path) and _overwrite_on_success(rows, path)):
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    require_replaceable(rows, path, file_format)
+    was_there = exists(rows.sparkSession, path)
+    if not (was_there and _overwrite_on_success(rows, path, file_format, options)):
+        rows.write.save(path, file_format, "overwrite", **options)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -42,7 +48,9 @@ def read_lake(spark: SparkSession, path: str, schema: StructType | str = RAW_SCH
     return load_existing(reader, path)
 
 
-def _overwrite_on_success(rows: DataFrame, path: str) -> bool:
+def _overwrite_on_success(
+    rows: DataFrame, path: str, file_format: str, options: Mapping[str, str]
+) -> bool:
     """Write beside a folder and swap the files in. False, and no change, if there are no rows.
 
     Spark's plain overwrite empties the folder first, but a dynamic partition overwrite swaps in
@@ -51,13 +59,16 @@ def _overwrite_on_success(rows: DataFrame, path: str) -> bool:
     spark, name = rows.sparkSession, f"replacing_{uuid.uuid4().hex}"
     store, own_staging = hadoop_path(spark, _staging_prefix(spark, path) + name)
     own_marker = hadoop_path(spark, f"{path}/_{name}")[1]
+    markers = ", ".join(f"'{option}' = :{option}_value" for option in options)
+    values = {f"{option}_value": value for option, value in options.items()}
+    source = f"{file_format} OPTIONS ({markers})" if options else file_format
     try:
         store.mkdirs(own_staging)
         store.createNewFile(own_marker)
         spark.sql(
             f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}, {name} INT) "
-            f"USING parquet PARTITIONED BY ({name}) LOCATION :folder",
-            {"folder": own_staging.toString()},
+            f"USING {source} PARTITIONED BY ({name}) LOCATION :folder",
+            {"folder": own_staging.toString(), **values},
         )
         spark.sql(
             f"ALTER TABLE {name} ADD PARTITION ({name} = 0) LOCATION :folder",

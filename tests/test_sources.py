@@ -13,7 +13,17 @@ from tallywell.sources import archives, exports, landing, queries
 from tallywell.sources.lake import read_lake, replace_parquet
 from tests.odd_dataset import LANDING_FILES
 from tests.plain_unzip import archived_responses
-from tests.support import HEADER, assert_same_rows, at, line, tuples, write_files, zipped
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    at,
+    fails_on_purpose,
+    line,
+    tuples,
+    with_failing_row,
+    write_files,
+    zipped,
+)
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -175,11 +185,24 @@ def test_a_folder_is_not_replaced_if_it_holds_the_input_or_foreign_files(spark,
     assert rows.count() == 3 and (work / "mine" / "export.csv").exists()
 
 
+def csv_records(folder):
+    return [row for part in folder.glob("*.csv") for row in csv.DictReader(part.open(newline=""))]
+
+
 def test_written_csv_reads_back_unchanged(spark, work):
     values = [" padded ", 'a "b", c', "two\nlines", "back\\slash"]
-    exports.write_csv(spark.createDataFrame([values], list("abcd")), str(work))
-    written = [row for part in work.glob("*.csv") for row in csv.DictReader(part.open(newline=""))]
-    assert tuples(written) == [tuple(values)]
+    for names in ("abcd", "Wxyz"):
+        exports.write_csv(spark.createDataFrame([values], list(names)), str(work))
+        assert csv_records(work) == [dict(zip(names, values))]
+
+
+def test_a_failed_csv_write_leaves_the_earlier_files(spark, work):
+    exports.write_csv(spark.range(1), str(work))
+    with fails_on_purpose():
+        exports.write_csv(with_failing_row(spark.range(5, 9)), str(work))
+    assert csv_records(work) == [{"id": "0"}]
+    exports.write_csv(spark.range(0), str(work))
+    assert csv_records(work) == []
 
 
 def test_a_large_member_is_cut_into_blocks_of_whole_lines(spark, work):
