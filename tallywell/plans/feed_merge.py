@@ -5,7 +5,8 @@ So the table does not depend on how messages are batched, ordered or repeated.
 
 The table is partitioned into ranges of ids, and a merge rewrites only the ranges that its batch
 touches. They are written aside in full before they replace the old ones, and the next merge
-completes a replacement that was cut short.
+completes a replacement that was cut short. A batch whose ranges hold nothing yet has nothing to
+lose, and is written in place.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,9 @@ def merge_feed(
     incoming = messages.withColumn("id_range", _id_range(messages, table_dir, rows_per_range))
     touched = [row.id_range for row in incoming.select("id_range").distinct().collect()]
     stored = _read(spark, table_dir).where(F.col("id_range").isin(touched))
+    if stored.isEmpty():
+        replace_partitions(_winners(incoming), table_dir, "id_range")
+        return
     replace_parquet(_merged(stored, incoming), f"{table_dir}/{_PENDING}")
     touch(spark, f"{table_dir}/{_PENDING}/_COMPLETE")
     _apply_pending(spark, table_dir)
@@ -63,18 +67,15 @@ def _read(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(folder)
 
 
-def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored rows that no message challenges are copied; a small batch spares them the shuffle."""
+def _winners(messages: DataFrame) -> DataFrame:
+    return latest_per_key(messages, ["response_id"], MESSAGE_ORDER).hint("rebalance", "id_range")
 
-    def winners(messages: DataFrame) -> DataFrame:
-        latest = latest_per_key(messages, ["response_id"], MESSAGE_ORDER)
-        return latest.hint("rebalance", "id_range")
 
-    if stored.isEmpty():
-        return winners(incoming)
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows that no message challenges are copied; a small batch spares them the shuffle."""
     ids = broadcast_if_small(incoming.select("response_id").distinct())
     contenders = incoming.unionByName(stored.join(ids, "response_id", "left_semi"))
-    return stored.join(ids, "response_id", "left_anti").unionByName(winners(contenders))
+    return stored.join(ids, "response_id", "left_anti").unionByName(_winners(contenders))
 
 
 def _id_range(messages: DataFrame, table_dir: str, rows_per_range: int) -> Column:

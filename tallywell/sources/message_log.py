@@ -10,28 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.filesystem import exists, make_folder
 from tallywell.functions.times import utc_day
-from tallywell.operators.joins import broadcast_if_small
+from tallywell.operators.joins import MAX_BROADCAST_BYTES
 
 DAY_COLUMN = "received_date"
 
+# A row of one id takes 16 bytes, and as much again in a hash table.
+MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // 32
 
-def append_new_messages(batch: DataFrame, folder: str) -> None:
-    """Append the rows of `batch` whose `message_id` the table does not hold yet."""
+
+def append_new_messages(
+    batch: DataFrame, folder: str, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> None:
+    """Append the rows of `batch` whose `message_id` the table does not hold yet.
+
+    The ids of a small batch are broadcast, which spares the other stored ids the shuffle.
+    """
     spark = batch.sparkSession
     make_folder(spark, folder)
     messages = batch.withColumn(DAY_COLUMN, utc_day("received_at"))
-    days = [day for (day,) in messages.select(DAY_COLUMN).distinct().collect()]
-    if not days:
+    rows_per_day = dict(messages.groupBy(DAY_COLUMN).count().collect())
+    if not rows_per_day:
         return
     if exists(spark, f"{folder}/_temporary"):
         # Any write commits the finished task files of a killed one, so let them count as stored.
         _append(messages.limit(0), folder)
     fresh = messages.dropDuplicates(["message_id"])
-    folders = sorted(f"{folder}/{DAY_COLUMN}={day}" for day in days)
+    folders = sorted(f"{folder}/{DAY_COLUMN}={day}" for day in rows_per_day)
     if stored_days := [day for day in folders if exists(spark, day)]:
         stored = spark.read.schema("message_id bigint").parquet(*stored_days)
-        ids = broadcast_if_small(batch.select("message_id").distinct())
-        fresh = fresh.join(stored.join(ids, "message_id", "left_semi"), "message_id", "left_anti")
+        if sum(rows_per_day.values()) <= max_broadcast_ids:
+            stored = stored.join(batch.select("message_id").hint("broadcast"), "message_id", "semi")
+        fresh = fresh.join(stored, "message_id", "left_anti")
     _append(fresh.hint("rebalance", DAY_COLUMN), folder)
 
 

@@ -83,10 +83,17 @@ def test_a_range_lost_in_the_middle_of_its_replacement_is_restored(merge, work):
     assert standing(merge(message(3, FAR, "2025-03-05"))) == {1: 1, 2: 2, FAR: 3}
 
 
-def test_the_log_takes_each_message_once_however_old_its_original(spark, work):
+def test_ranges_that_hold_nothing_yet_are_written_only_once(merge, work):
+    merge(message(1, 1, "2025-03-05"))
+    assert standing(merge(message(2, FAR, "2025-03-06"))) == {1: 1, FAR: 2}
+    assert not (work / "table" / "_merge" / "pending").exists()
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
+def test_the_log_takes_each_message_once_however_old_its_original(spark, work, max_broadcast_ids):
     old, new = message(1, 1, "2024-01-01 23:59:59"), message(2, 1, "2025-03-05")
     for batch in ([old, old], [], [new], [message(3, 1, "2024-01-01"), new, old]):
-        append_new_messages(feed_of(spark, batch), str(work))
+        append_new_messages(feed_of(spark, batch), str(work), max_broadcast_ids)
     assert_same_rows(read_messages(spark, str(work), "message_id bigint"), [(1,), (2,), (3,)])
 
 
