@@ -4,12 +4,13 @@ MLlib fits the model. What is kept is just a weight per answer, so a stored mode
 and scoring is a plain column expression, the same in a batch and in a stream.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from tallywell.functions.statistics import logistic
 from tallywell.operators.relational import literal_rows
 from tallywell.operators.vocabulary import answer_code, frequent_answers
 from tallywell.schema import FACT_COLUMNS, questions_except
-from tallywell.scratch import cut_lineage
+from tallywell.scratch import cut_lineage, stored_briefly
 from tallywell.sources.lake import replace_parquet
 
 # A question's commonest answers get a weight each, if this many rows give them. All others are
@@ -116,27 +117,39 @@ def fit_answer_model(
     weights = np.zeros((len(labels), _slot_count(vocabulary)))
     seen = [index for index, label in enumerate(labels) if label in counts]
     if len(seen) > 1:
-        fitted = LogisticRegression(
+        regression = LogisticRegression(
             family="multinomial",
             weightCol="count",
             regParam=_PENALTY / rows,
             standardization=False,
             tol=_TOLERANCE,
-        ).fit(_examples(labelled, target, [labels[index] for index in seen], vocabulary))
+        )
+        with _examples(labelled, target, [labels[index] for index in seen], vocabulary) as examples:
+            fitted = regression.fit(examples)
         intercepts[seen] = fitted.interceptVector.toArray()
         weights[seen] = fitted.coefficientMatrix.toArray()
     return AnswerModel(list(labels), vocabulary, intercepts.tolist(), weights.tolist())
 
 
+@contextmanager
 def _examples(
     labelled: DataFrame, target: str, labels: Sequence[str], vocabulary: Vocabulary
-) -> DataFrame:
-    """One weighted example per distinct pattern, so copies cost nothing in the fitting passes."""
+) -> Iterator[DataFrame]:
+    """One weighted example per distinct pattern, so copies cost nothing in the fitting passes.
+
+    SQL cannot make a sparse vector, but it can write one as MLlib stores it in Parquet.
+    """
     label = answer_code(target, labels).alias("label")
-    patterns = cut_lineage(labelled.groupBy(label, _slots(vocabulary).alias("slots")).count())
-    slot_names = [str(slot) for slot in range(_slot_count(vocabulary))]
-    one_hot = CountVectorizerModel.from_vocabulary(slot_names, "slots", "features")
-    return one_hot.transform(patterns.withColumn("slots", F.col("slots").cast("array<string>")))
+    patterns = labelled.groupBy(label, _slots(vocabulary).alias("slots")).count()
+    one_hot = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(_slot_count(vocabulary)).alias("size"),
+        F.col("slots").alias("indices"),
+        F.array_repeat(F.lit(1.0), len(vocabulary)).alias("values"),
+    )
+    written = patterns.select("label", "count", one_hot.alias("features"))
+    with stored_briefly(written, written.schema[:2].add("features", VectorUDT())) as examples:
+        yield examples
 
 
 def _slots(vocabulary: Vocabulary) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywell.filesystem import hadoop_path
 
@@ -44,22 +45,22 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once, now, into a new Parquet table.
+def stored(rows: DataFrame, path: str | None = None, schema: StructType | None = None) -> DataFrame:
+    """Compute `rows` once, now, into a new Parquet table, to be read as `schema` or as they are.
 
     For large results this beats a checkpoint: readers prune columns and split large files.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+def stored_briefly(rows: DataFrame, schema: StructType | None = None) -> Iterator[DataFrame]:
     """Like `stored`, but the table is removed when the block ends."""
     store, own_folder = hadoop_path(rows.sparkSession, scratch_folder(rows.sparkSession))
     try:
-        yield stored(rows, own_folder.toString())
+        yield stored(rows, own_folder.toString(), schema)
     finally:
         store.delete(own_folder, True)
