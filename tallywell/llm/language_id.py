@@ -65,14 +65,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn a context tree for each non-null `lang`, from contexts of up to `order` bytes.
 
-    Each language is fitted on about `sample_documents` whole texts, drawn by a hash of `doc_id`,
-    and on no more once they reach `sample_bytes`. Null and empty texts teach nothing, and a
-    repeated row counts once. Every task gets the model, so one of over `max_grams` is refused.
+    Each language is fitted on about `sample_documents` whole, distinct texts, drawn by their hash,
+    and on no more once they reach `sample_bytes`. Null and empty texts teach nothing, copies count
+    once, and ids play no part. Every task gets the model, so one of over `max_grams` is refused.
     """
     if not 0 <= order <= 7:
         raise ValueError("order must be from 0 to 7")
     rows = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    rates = rows.groupBy("lang").agg((sample_documents / F.count("*")).alias("rate"))
+    rate = sample_documents / F.approx_count_distinct("text")
+    rates, draw = rows.groupBy("lang").agg(rate.alias("rate")), uniform_draw("text")
 
     def count_grams(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
@@ -82,8 +83,8 @@ def fit_languages(
             yield pa.record_batch({"lang": langs, "gram": grams.view(np.int64), "n": counts})
 
     with workspace(labelled.sparkSession) as keep:
-        rated = rows.select("doc_id", "lang", "text").join(broadcast_if_small(keep(rates)), "lang")
-        sample = within_bytes(rated.where(uniform_draw() < F.col("rate")), "lang", sample_bytes)
+        rated = rows.select("lang", "text").join(broadcast_if_small(keep(rates)), "lang")
+        sample = within_bytes(rated.where(draw < F.col("rate")), "lang", draw, sample_bytes)
         partial = map_text_chunks(sample, count_grams, "lang string, gram long, n long")
         counts = keep(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         if counts.count() > max_grams:

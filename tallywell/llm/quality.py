@@ -60,9 +60,11 @@ def fit_quality(
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("target")).dropna()
     targets = known.groupBy("doc_id").agg(F.avg("target").alias("target"))
-    drawn = targets.orderBy(uniform_draw(), "doc_id").limit(sample_documents)
+    draw = uniform_draw("doc_id")
+    drawn = targets.orderBy(draw, "doc_id").limit(sample_documents)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = within_bytes(rows.withColumn("good", F.col("target") >= 0.5), "good", sample_bytes)
+    rows = rows.withColumn("good", F.col("target") >= 0.5)
+    sample = within_bytes(rows, "good", draw, sample_bytes)
 
     def encode(texts: pa.Array) -> pa.StructArray:
         features, sizes = describe_passages(texts, passage_words)

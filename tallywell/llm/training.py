@@ -9,18 +9,18 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def uniform_draw() -> Column:
-    """A number from 0 up to 1 that depends on `doc_id` alone."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+def uniform_draw(by: str) -> Column:
+    """A number from 0 up to 1 that depends on this column alone."""
+    return F.shiftrightunsigned(F.xxhash64(by), 11) / float(1 << 53)
 
 
-def within_bytes(sample: DataFrame, group: str, max_bytes: int) -> DataFrame:
-    """Take each group's distinct rows in random order until their text reaches `max_bytes`.
+def within_bytes(sample: DataFrame, group: str, draw: Column, max_bytes: int) -> DataFrame:
+    """Take each group's distinct rows in order of `draw` until their text reaches `max_bytes`.
 
     Texts stay whole, so the last one may cross the bound. A group is ordered in one task: thin
     the rows to a bounded number first.
     """
-    earlier = Window.partitionBy(group).orderBy(uniform_draw(), "text")
+    earlier = Window.partitionBy(group).orderBy(draw, "text")
     used = F.sum(F.octet_length("text")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     measured = sample.distinct().withColumn("used", F.coalesce(used, F.lit(0)))
     return measured.where(F.col("used") < max_bytes).drop("used")

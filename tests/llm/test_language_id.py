@@ -77,6 +77,20 @@ def test_the_fit_is_bounded(spark):
         fit_languages(docs, max_grams=10)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_sample_keeps_its_size_where_ids_are_missing_or_shared(spark, doc_id):
+    docs = documents_of(spark, [prose(n, 50)[:100] for n in range(1000)])
+    docs = docs.withColumns({"doc_id": F.lit(doc_id).cast("long"), "lang": F.lit("ka")})
+    (sampled_bytes,) = fit_languages(docs, sample_documents=50).trees["ka"][0].totals
+    assert 25 <= sampled_bytes / 100 <= 80
+
+
+def test_a_much_copied_text_teaches_no_more_than_any_other(spark):
+    texts = [prose(n, 50)[:100] for n in range(5)]
+    docs = documents_of(spark, texts + texts[:1] * 3000).withColumn("lang", F.lit("ka"))
+    assert fit_languages(docs, sample_documents=10).trees["ka"][0].totals.tolist() == [500]
+
+
 def test_held_out_languages_are_never_learned(spark, odd_corpus, tmp_path):
     docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
     marked = docs.withColumn("lang", F.when(held_out(), "secret").otherwise(docs.lang))
