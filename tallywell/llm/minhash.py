@@ -44,7 +44,7 @@ from tallywell.llm.gram_counts import (
     word_blocks,
 )
 from tallywell.llm.tiles import TILE_PAIR, for_each_tile, pair_tiles, sides, tile_of
-from tallywell.llm.words import Words, split_words
+from tallywell.llm.words import WHITE_SPACE, Words, split_words
 from tallywell.llm.workspace import Store, numbered, store, workspace
 
 # A short document loads its tile as if it had this many shingles, which bounds a tile's rows.
@@ -156,13 +156,17 @@ def drop_near_duplicates(
 
     Of different texts with the smallest id, a hash chooses one. Wordless texts all stay, once
     for each id and text.
+
+    The rows are shuffled once for this, by id and text together. So the copies of a text are
+    spread over all tasks, and the repeats of a row merge before they travel.
     """
-    found = _text_roots(docs, rule, tile_shingles).where(F.col("root.key") == F.col("key"))
-    chosen = F.col("input.doc_id").eqNullSafe(F.col("found.root.id"))
-    same_text = fingerprint("input.text") == F.col("found.key")
-    stays = same_text & (chosen | (F.col("found.n_shingles") == 0))
-    kept = docs.alias("input").join(found.alias("found"), stays, "semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    roots = _text_roots(docs, rule, tile_shingles).where(F.col("root.key") == F.col("key"))
+    chosen = roots.select(fingerprint("root.id", "key").alias("document"))
+    document = fingerprint("doc_id", fingerprint("text")).alias("document")
+    distinct = docs.select(document, F.struct("*").alias("input")).dropDuplicates(["document"])
+    marked = distinct.join(chosen.withColumn("chosen", F.lit(True)), "document", "left")
+    has_words = F.coalesce("input.text", F.lit("")).rlike(f"[^{WHITE_SPACE}]")
+    return marked.where(F.col("chosen") | ~has_words).select("input.*")
 
 
 def _text_roots(docs: DataFrame, rule: MinHash, tile_shingles: int) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from tallywell.llm import minhash, queries
-from tallywell.llm.minhash import MinHash, group_near_duplicates
+from tallywell.llm.minhash import MinHash, drop_near_duplicates, group_near_duplicates
 from tallywell.llm.tiles import pair_tiles
+from tallywell.session import session_copy
 from tests.llm.made_up import documents_of, prose, substituted
 from tests.llm.plain import (
     ascii_lower,
@@ -18,6 +19,7 @@ from tests.llm.plain import (
     smallest_reachable,
     words_of,
 )
+from tests.support import final_plan
 
 
 def plain_groups(docs, width):
@@ -71,6 +73,15 @@ def test_documents_that_merely_share_a_passage_are_not_paired_across_tiles(spark
     assert paired == {9, 200}
 
 
+def test_dropping_shuffles_the_rows_once_and_by_id_as_well_as_text(spark):
+    session = session_copy(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents_of(session, [prose(1, 40)] * 50 + [None, "", " \n", "", prose(2, 40)])
+    kept = drop_near_duplicates(docs.union(docs))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in (0, *range(50, 55))])
+    shuffles = [step for step in final_plan(kept).splitlines() if "Exchange" in step]
+    assert len(shuffles) == 2 and all("hashpartitioning(document#" in step for step in shuffles)
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     sizes = [(100, 80 - pair % 2) for pair in range(200)]
     texts = [numbered_words(pair, size) for pair, both in enumerate(sizes) for size in both]
