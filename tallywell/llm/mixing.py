@@ -142,18 +142,35 @@ def _plan_sources(
     )
 
 
+def _laid_out(planned: DataFrame, seed: int) -> DataFrame:
+    """Add `first`: the words that come before each row in its source's random order.
+
+    That is a running sum in three steps: over a source's stretches, a stretch's runs and a run's
+    rows. Rows with the same id and size tie in the order, and are cut into runs of bounded length.
+    """
+    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
+    piece = F.expr(f"row div {_STRETCH_DOCUMENTS}")
+    run = F.struct(draw.alias("draw"), "doc_id", piece.alias("piece"))
+    placed = planned.withColumns({"stretch": F.pmod(draw, "stretches"), "run": run})
+
+    def words_before(*keys: str) -> Column:
+        *within, order = keys
+        return F.sum("size").over(Window.partitionBy(within).orderBy(order)) - F.col("size")
+
+    def offsets(keys: list[str], name: str) -> DataFrame:
+        totals = placed.groupBy(keys).agg(F.sum("size").alias("size"))
+        return totals.select(*keys, words_before(*keys).alias(name))
+
+    of_stretch, of_run = ["source_no", "stretch"], ["source_no", "stretch", "run"]
+    runs = offsets(of_run, "in_stretch").join(offsets(of_stretch, "in_source"), of_stretch)
+    first = F.col("in_source") + F.col("in_stretch") + words_before(*of_run, "row")
+    return placed.join(runs, of_run).withColumn("first", first)
+
+
 def _uses(planned: DataFrame, seed: int) -> DataFrame:
     """One row per use of a document, with its `start` in its source's stream and words `taken`."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
-    placed = planned.where(F.col("size") > 0).withColumn("stretch", F.pmod(draw, "stretches"))
-    stretch = ["source_no", "stretch"]
-    before_stretch = F.sum("words").over(Window.partitionBy("source_no").orderBy("stretch"))
-    stretches = placed.groupBy(stretch).agg(F.sum("size").alias("words"))
-    offsets = stretches.select(*stretch, (before_stretch - F.col("words")).alias("offset"))
-    up_to_row = F.sum("size").over(Window.partitionBy(stretch).orderBy(draw, "doc_id", "row"))
     return (
-        placed.join(offsets, stretch)
-        .withColumn("first", F.col("offset") + up_to_row - F.col("size"))
+        _laid_out(planned.where(F.col("size") > 0), seed)
         .where(F.col("first") < F.col("quota"))
         .withColumn("epoch", F.explode(F.expr("sequence(0, (quota - first - 1) div source_size)")))
         .withColumn("start", F.col("first") + F.col("epoch") * F.col("source_size"))

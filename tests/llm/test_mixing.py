@@ -70,6 +70,23 @@ def test_shards_are_even_mixed_and_the_same_however_the_input_is_split(spark):
     assert set(mixed(docs, seed=1).rows.collect()) != set(rows)
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_thousands_of_copies_of_a_row_are_each_a_document(spark, shared_id):
+    copy = F.col("id") % 3 > 0
+    docs = spark.range(15_000, numPartitions=1).select(
+        F.when(copy, F.lit(shared_id)).otherwise(F.col("id")).alias("doc_id"),
+        F.lit("web").alias("source"),
+        F.lit(4).alias("size"),
+    )
+
+    def mixed(docs):
+        return mix_sources(docs, {"web": 1}, share=1.5, shard_words=20_000)
+
+    mix = mixed(docs)
+    assert_same_rows(mix.usage.groupBy("taken").count(), [(4, 7500), (8, 7500)])
+    assert_same_rows(mixed(docs.repartition(5)).rows, mix.rows.collect())
+
+
 def test_the_tree_deals_every_block_once_and_as_a_global_shuffle_would():
     quotas, shards = np.array([5000, 0, 3, 14_997]), 200
     skipped, counts = np.stack([shard_share(quotas, n, shards, 0) for n in range(shards)], axis=1)
