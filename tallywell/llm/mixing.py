@@ -99,7 +99,9 @@ def mix_sources(
     same_source = F.col("source").eqNullSafe(F.col("name"))
     planned = sized.join(F.broadcast(spark.createDataFrame(sources)), same_source)
     uses = _uses(planned, seed).withColumn("block", F.expr(f"start div {block_words}"))
-    dealt = uses.join(deal_blocks(spark, blocks, shards, seed), ["source_no", "block"])
+    # Spark would take this for one row per shard, not per block, and broadcast it.
+    slots = deal_blocks(spark, blocks, shards, seed).hint("merge")
+    dealt = uses.join(slots, ["source_no", "block"])
 
     in_shard = Window.partitionBy("shard").orderBy("slot", "start")
     rows = sized.select("row", "input").join(dealt, "row")

@@ -87,6 +87,14 @@ def test_thousands_of_copies_of_a_row_are_each_a_document(spark, shared_id):
     assert_same_rows(mixed(docs.repartition(5)).rows, mix.rows.collect())
 
 
+def test_the_dealt_blocks_are_never_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "web", 5)], "doc_id long, source string, size long")
+    mix_sources(docs, {"web": 1}).rows.explain()
+    plan = capsys.readouterr().out.splitlines()
+    [join] = [step for step in plan if "Join" in step and "block#" in step]
+    assert "SortMergeJoin" in join
+
+
 def test_the_tree_deals_every_block_once_and_as_a_global_shuffle_would():
     quotas, shards = np.array([5000, 0, 3, 14_997]), 200
     skipped, counts = np.stack([shard_share(quotas, n, shards, 0) for n in range(shards)], axis=1)
