@@ -11,16 +11,19 @@ from tallywell.functions.hashing import row_hash
 from tallywell.functions.measures import response_count, totals
 from tallywell.functions.times import utc_day, utc_month
 from tallywell.operators.grouping import answer_counts, subtotals
+from tallywell.operators.packing import with_packed_texts
 from tallywell.operators.relational import filter_not_null, literal_rows
 from tallywell.schema import QUESTIONS, questions_except
 from tallywell.scratch import cut_lineage
 
 BASELINE_DAYS = 7
+ROWS_PER_TASK = 500_000
 SHEET_QUESTIONS = questions_except("gender", "country", "occupation")
 
 # 2^14 registers: a standard error below 1% from 16 KB per month.
 _SKETCH_PRECISION = 14
 _SHEET_BUCKETS = 16_384
+_ROW_BUCKETS = 16_384
 
 
 def column_profile(fact: DataFrame, questions: Sequence[str] = QUESTIONS) -> DataFrame:
@@ -47,9 +50,31 @@ def column_profile(fact: DataFrame, questions: Sequence[str] = QUESTIONS) -> Dat
     )
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """The distinct rows that occur more than once, with their number of `copies`."""
-    return rows.groupBy(*rows.columns).agg(response_count("copies")).where(F.col("copies") > 1)
+def repeated_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The distinct rows that occur more than once, with their number of `copies`.
+
+    Most rows are distinct, so a task that merged copies as it read would hold its whole split.
+    Rows are therefore dealt out first, to tasks of up to about `rows_per_task`. A first pass finds
+    the hash buckets whose copies would swamp a task, and only those are merged before the shuffle.
+    """
+    if rows_per_task < 1:
+        raise ValueError("A task must be allowed at least one row")
+    bucket = F.pmod(row_hash(rows.columns), F.lit(_ROW_BUCKETS))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    total = sum(counts.values())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / rows_per_task))
+    most = total / _ROW_BUCKETS + total / tasks
+    crowded = bucket.isin([number for number, count in counts.items() if count > most])
+
+    def count_copies(some: DataFrame) -> DataFrame:
+        return some.groupBy(*some.columns).agg(response_count("copies")).where(F.col("copies") > 1)
+
+    def deal_and_count(some: DataFrame) -> DataFrame:
+        return count_copies(some.repartition(tasks, *some.columns))
+
+    dealt = with_packed_texts(rows.where(~crowded), deal_and_count)
+    return dealt.union(count_copies(rows.where(crowded)))
 
 
 def daily_volume(fact: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -172,6 +173,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of each stage that it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages.extend(map(engine.statusStore().lastStageAttempt, numbers))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -4,8 +4,10 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from tallywell.quality import queries, responses
-from tests.support import fact_of, response, stored_rows, tuples
+from tests.support import assert_same_rows, fact_of, recorded_stages, response, stored_rows, tuples
 
 
 def test_estimated_profiles_are_close_to_the_exact_numbers(spark, data_dir):
@@ -47,6 +49,24 @@ def test_a_sheet_exactly_at_the_threshold_is_common(spark):
     assert tuples(common.select("treatment", "responses")) == [("three", 3)]
 
 
+def test_distinct_rows_are_grouped_only_in_tasks_of_bounded_size(spark):
+    rows = spark.range(0, 20_000, 1, 1).select((F.col("id") % 19_998).cast("string").alias("text"))
+    repeated = responses.repeated_rows(rows, rows_per_task=200)
+    with recorded_stages(spark) as stages:
+        assert_same_rows(repeated, [("0", 2), ("1", 2)])
+    assert [stage.peakExecutionMemory() for stage in stages if stage.inputRecords()] == [0]
+    (grouping,) = [stage for stage in stages if stage.shuffleReadRecords()]
+    assert grouping.numTasks() >= 100
+
+
+def test_the_copies_of_a_very_common_row_are_merged_before_the_shuffle(spark):
+    text = F.when(F.col("id") < 1000, F.col("id") % 999).cast("string")
+    repeated = responses.repeated_rows(spark.range(0, 20_000, 1, 4).select(text.alias("text")), 500)
+    with recorded_stages(spark) as stages:
+        assert_same_rows(repeated, [("0", 2), (None, 19_000)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= 1000 + 4
+
+
 def test_a_volume_must_pass_twice_or_half_the_baseline(spark):
     volumes = [4] * 7 + [8, 2, 9, 1, 0, 4]
     rows = [response(f"2025-03-{day:02}") for day, n in enumerate(volumes, 1) for _ in range(n)]
