@@ -15,6 +15,8 @@ from tallywell.sources.folders import load_existing
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder with `rows`, as `replace_folder` does, and return what it holds."""
@@ -55,6 +57,7 @@ def _overwrite_on_success(
 
     Spark's plain overwrite empties the folder first, but a dynamic partition overwrite swaps in
     its commit. So the folder is made the only partition of a short-lived external table.
+    Allowing a task more open files than that one keeps Spark from sorting the rows by partition.
     """
     spark, name = rows.sparkSession, f"replacing_{uuid.uuid4().hex}"
     store, own_staging = hadoop_path(spark, _staging_prefix(spark, path) + name)
@@ -74,7 +77,10 @@ def _overwrite_on_success(
             f"ALTER TABLE {name} ADD PARTITION ({name} = 0) LOCATION :folder",
             {"folder": qualified(spark, path)},
         )
-        with session_setting(spark, OVERWRITE_MODE, "dynamic"):
+        with (
+            session_setting(spark, OVERWRITE_MODE, "dynamic"),
+            session_setting(spark, _OPEN_WRITERS, "2"),
+        ):
             rows.withColumn(name, F.lit(0)).write.insertInto(name, overwrite=True)
         if store.exists(own_marker):
             return False

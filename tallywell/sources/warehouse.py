@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallywell.filesystem import exists, glob, make_folder, qualified
 from tallywell.functions.times import utc_day
+from tallywell.operators.packing import with_packed_texts
 from tallywell.schema import RAW_SCHEMA
 from tallywell.scratch import scratch_folder
 from tallywell.session import session_setting
@@ -103,13 +104,18 @@ def create_partitioned_table(
         spark.catalog.recoverPartitions(quoted(table))
 
 
-def _by_day(rows: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
-    """Add `event_date` and arrange the rows for a partitioned write.
+def _by_day(rows: DataFrame, table: str, time_column: str) -> DataFrame:
+    """Add `event_date` and arrange the rows, in the table's columns, for a partitioned write.
 
     Rebalancing gathers each day's rows, so that tasks do not all write to all days, and splits a
-    day that is too large for one task.
+    day that is too large for one task. The rows are packed for that shuffle and for the sort by
+    day, which the write would otherwise do at their full width.
     """
-    return rows.withColumn(DAY_COLUMN, utc_day(time_column)).hint("rebalance", DAY_COLUMN)
+    columns = rows.sparkSession.table(quoted(table)).columns
+    dated = rows.withColumn(DAY_COLUMN, utc_day(time_column)).select(*columns)
+    return with_packed_texts(
+        dated, lambda packed: packed.hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN)
+    )
 
 
 def truncate_load(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
@@ -125,12 +131,12 @@ def truncate_load(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -
         replace_days(rows, table, time_column)
         drop_days(spark, table, held - loaded)
     else:
-        insert_overwrite(_by_day(rows, time_column), table, "static")
+        insert_overwrite(_by_day(rows, table, time_column), table, "static")
 
 
 def replace_days(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
     """Replace the days that occur in `rows` and leave the files of all other days alone."""
-    insert_overwrite(_by_day(rows, time_column), table, "dynamic")
+    insert_overwrite(_by_day(rows, table, time_column), table, "dynamic")
 
 
 def _distinct_values(column: DataFrame) -> set:
@@ -162,8 +168,7 @@ def drop_days(spark: SparkSession, table: str, days: Iterable[date | None]) -> N
 
 def append_days(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> None:
     """Add `rows` to a day-partitioned table, in at least one new file for each of their days."""
-    columns = rows.sparkSession.table(quoted(table)).columns
-    _by_day(rows, time_column).select(*columns).write.insertInto(quoted(table))
+    _by_day(rows, table, time_column).write.insertInto(quoted(table))
 
 
 def read_days_of(rows: DataFrame, table: str, time_column: str = TIME_COLUMN) -> DataFrame:

@@ -3,8 +3,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallywell.schema import as_raw
+from tallywell.schema import RAW_COLUMNS, as_raw
 from tallywell.scratch import cut_lineage
 from tallywell.sources import warehouse
 from tallywell.sources.lake import replace_parquet
@@ -13,6 +14,7 @@ from tests.support import (
     at,
     fact_of,
     fails_on_purpose,
+    recorded_stages,
     response,
     tuples,
     with_failing_row,
@@ -108,6 +110,31 @@ def test_a_failed_write_leaves_the_last_good_copy_and_no_file_of_its_own(spark,
             assert_same_rows(read(target).select("Timestamp"), rows.select("Timestamp"))
 
 
+def test_replacing_a_folder_does_not_sort_its_rows(spark, work):
+    rows = spark.range(100).union(spark.range(100, 200))
+    replace_parquet(spark.range(1), f"{work}/lake")
+    with recorded_stages(spark) as stages:
+        stored = replace_parquet(rows, f"{work}/lake")
+    assert_same_rows(stored, rows)
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
+
+
+@pytest.mark.parametrize("load", [warehouse.truncate_load, warehouse.append_days])
+def test_a_load_shuffles_less_than_half_the_bytes_of_its_rows(spark, table, load):
+    time, *questions = RAW_COLUMNS
+    options = F.lit(["Yes", "No", "Maybe"])
+    answers = [options[F.pmod(F.xxhash64("id", F.lit(q)), 3)].alias(q) for q in questions]
+    rows = spark.range(0, 20_000, 1, 1).select(F.timestamp_seconds("id").alias(time), *answers)
+    with recorded_stages(spark) as plain:
+        rows.repartition(1).write.format("noop").mode("overwrite").save()
+    with recorded_stages(spark) as loading:
+        load(rows, table)
+    loaded = spark.table(table).where("event_date = '1970-01-01'")
+    assert_same_rows(loaded.select(*RAW_COLUMNS), rows)
+    used, whole = (sum(stage.shuffleWriteBytes() for stage in run) for run in (loading, plain))
+    assert 0 < used < whole / 2
+
+
 def test_a_snapshot_may_change_its_columns_but_not_take_a_foreign_table_s_name(spark, database):
     warehouse.materialize_table(spark.range(2), f"{database}.kept")
     renamed = warehouse.materialize_table(spark.range(1).toDF("n"), f"{database}.kept")
